@@ -26,7 +26,9 @@ from aidledger.functions import (
 )
 from aidledger.schemas import FEED_LEDGER_COLUMNS, MONEY
 
-_ZERO = F.lit(0).cast(MONEY)
+
+def _zero() -> Column:
+    return F.lit(0).cast(MONEY)
 
 
 def _null(dtype: str = "string") -> Column:
@@ -109,7 +111,7 @@ def voucher_to_ledger(feed: DataFrame) -> DataFrame:
         "value": parse_amount("value"),
         "delivery_method": F.lit(config.VOUCHER_DELIVERY),
         "postcode": _null(),
-        "admin_cost": _ZERO,
+        "admin_cost": _zero(),
     }
     award = {
         "seq": block_seq("seq", config.VOUCHER_AWARD_BLOCK),
@@ -163,7 +165,7 @@ def referral_to_ledger(feed: DataFrame) -> DataFrame:
         parse_amount("award_value").alias("value"),
         "delivery_method",
         "postcode",
-        _ZERO.alias("admin_cost"),
+        _zero().alias("admin_cost"),
     )
 
 

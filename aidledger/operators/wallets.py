@@ -122,7 +122,9 @@ def allocate_funds(
         F.col("_early"),
         F.when(F.col("seq") == F.col("_first"), F.lit("accepted")).otherwise(F.lit("duplicate_code")),
     )
-    full = decided.withColumn("status", status)
+    # Statuses feed three outputs (statuses, new rows, balance changes):
+    # decide once and cut the lineage there.
+    full = decided.withColumn("status", status).drop("_early", "_held", "_code", "_first").checkpoint(eager=True)
     status_df = full.select("seq", "txn_code", "recipient", "type", "value", "status")
 
     accepted = full.where(F.col("status") == "accepted")
@@ -187,7 +189,7 @@ def reverse_allocations(
     with that key; extra requests are 'no_match' and move nothing.
     """
     keys = ["recipient", "type", "sender", "currency", "date", "time"]
-    matched = match_kth(reversals, ledger, keys, ["seq", "value"])
+    matched = match_kth(reversals, ledger, keys, ["seq", "value"]).checkpoint(eager=True)
     status_df = matched.select(
         "seq",
         F.when(F.col("removed_seq").isNotNull(), F.lit("reversed")).otherwise(F.lit("no_match")).alias("status"),
@@ -302,12 +304,17 @@ def open_funder_wallets(wallets: DataFrame, wallet_requests: DataFrame) -> Upkee
     )
     staged = flagged.withColumn("_static", static)
     firsts = staged.where(F.col("_static").isNull()).groupBy(F.col("urn").alias("_f_urn")).agg(F.min("seq").alias("_first"))
-    decided = staged.join(firsts, F.col("urn") == F.col("_f_urn"), "left").withColumn(
-        "status",
-        F.coalesce(
-            F.col("_static"),
-            F.when(F.col("seq") == F.col("_first"), F.lit("opened")).otherwise(F.lit("urn_exists")),
-        ),
+    decided = (
+        staged.join(firsts, F.col("urn") == F.col("_f_urn"), "left")
+        .withColumn(
+            "status",
+            F.coalesce(
+                F.col("_static"),
+                F.when(F.col("seq") == F.col("_first"), F.lit("opened")).otherwise(F.lit("urn_exists")),
+            ),
+        )
+        .drop("_urn", "_static", "_f_urn", "_first")
+        .checkpoint(eager=True)
     )
     opened = decided.where(F.col("status") == "opened").select(
         "seq", "urn", "date", "balance", "comments"
@@ -382,7 +389,7 @@ def record_donations(donations: DataFrame, wallets: DataFrame, requests: DataFra
         .when(F.col("_fb").isNull(), F.lit("no_wallet"))
         .otherwise(F.lit("recorded"))
     )
-    decided = joined.withColumn("status", status)
+    decided = joined.withColumn("status", status).drop("_fw", "_fb").checkpoint(eager=True)
     recorded = decided.where(F.col("status") == "recorded")
     new_rows = append_after(donations, recorded.select(*donations.columns)).select(*donations.columns)
     deltas = recorded.select(F.col("funded_by").alias("urn"), F.col("value").alias("delta"))
@@ -397,7 +404,7 @@ def reverse_donations(donations: DataFrame, wallets: DataFrame, requests: DataFr
     """Undo donations by exact match and lower the funder's balance by what was removed."""
     keys = ["date", "time", "funded_by", "value", "currency"]
     reverses = requests.where(F.col("action") == "reverse").select("seq", *keys)
-    matched = match_kth(reverses, donations, keys, ["seq", "value"])
+    matched = match_kth(reverses, donations, keys, ["seq", "value"]).checkpoint(eager=True)
     status_df = matched.select(
         "seq",
         F.when(F.col("removed_seq").isNotNull(), F.lit("reversed")).otherwise(F.lit("no_match")).alias("status"),
@@ -438,7 +445,7 @@ def remove_vouchers(feed: DataFrame, requests: DataFrame) -> Upkeep:
     removes = requests.where(F.col("action") == "remove").select("seq", "voucher_code")
     matched = match_kth(
         removes.where(F.col("voucher_code").isNotNull()), feed.where(F.col("voucher_code").isNotNull()), ["voucher_code"], ["seq"]
-    )
+    ).checkpoint(eager=True)
     numbered = removes.join(matched.select("seq", "removed_seq"), "seq", "left")
     status_df = numbered.select(
         "seq",

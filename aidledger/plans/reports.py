@@ -87,24 +87,18 @@ def ledger_view(spark: SparkSession, base: str) -> DataFrame:
 
 
 def client_statements_export(spark: SparkSession, base: str) -> DataFrame:
-    """Every client's statement with a running total, exported as CSV in one
-    folder per recipient.
-
-    Rows are range-partitioned on (recipient, date, seq) before writing, so
-    a very active client's statement is written by several tasks as ordered
-    part files inside its folder instead of by one task.
+    """Every client's statement with a running total, exported as CSV.
+
+    The export is one CSV dataset ordered by (recipient, date, seq): each
+    client's statement is a contiguous, ordered run of rows, and its part
+    files split the clients into ranges of similar size, so a very active
+    client is spread over several tasks.  A file per client would mean one
+    small file per client, which does not hold at millions of clients; use
+    `aidledger.sources.export_csv_per_key` for that layout on small data.
     """
     run = Run(spark, "client_statements_export")
     rows = run.table(statements.client_statements(Tables(spark, base).ledger()), "statements")
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (
-        rows.repartitionByRange(n, "recipient", "date", "seq")
-        .sortWithinPartitions("recipient", "date", "seq")
-        .write.option("header", True)
-        .option("encoding", "UTF-8")
-        .partitionBy("recipient")
-        .csv(run.path("client_statements.csv"))
-    )
+    run.csv(rows, "client_statements", ["recipient", "date", "seq"])
     return rows
 
 
@@ -196,7 +190,7 @@ def staff_audit_report(spark: SparkSession, base: str) -> DataFrame:
     counts = {}
     for name, (df, order) in tables.items():
         written = run.table(df, name)
-        run.csv(written, name, order)
+        run.csv(written, name, order if name == "papdale_receipts" else ())
         counts[name] = written
     totals = run.table(audits.net_balance(audits.total_income(_funding(t)), audits.total_spend(ledger)), "totals")
     summary = None

@@ -3,6 +3,7 @@
 from aidledger.sources.sinks import (
     csv_ready,
     export_csv,
+    export_csv_per_key,
     is_published,
     latest_version,
     publish_versions,
@@ -28,6 +29,7 @@ __all__ = [
     "conform",
     "csv_ready",
     "export_csv",
+    "export_csv_per_key",
     "is_published",
     "latest_version",
     "publish_versions",

@@ -48,6 +48,29 @@ def export_csv(df: DataFrame, path: str, order_by: Iterable[str | Column] = ())
     return path
 
 
+def export_csv_per_key(df: DataFrame, path: str, key: str, order_by: Iterable[str] = ()) -> str:
+    """Write one CSV folder per value of `key`, rows ordered within it.
+
+    Rows are range-partitioned on (key, order) first, so a large key is
+    written by several tasks as ordered part files.  Every key value costs
+    at least one file: meant for tens of thousands of keys, not millions.
+    """
+    order = list(order_by)
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (
+        csv_ready(df)
+        .repartitionByRange(n, key, *order)
+        .sortWithinPartitions(key, *order)
+        .write.option("header", True)
+        .option("encoding", "UTF-8")
+        .option("escape", '"')
+        .partitionBy(key)
+        .mode("errorifexists")
+        .csv(path)
+    )
+    return path
+
+
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write a table snapshot (or append to one with mode='append') as Parquet."""
     df.write.mode(mode).parquet(path)
