@@ -116,3 +116,13 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order_col: str = "seq") ->
     best = F.min_by(F.struct(*[F.col(f"`{c}`") for c in others]), F.col(order_col))
     picked = df.groupBy(*keys).agg(best.alias("_first"))
     return picked.select(*[F.col(f"`{c}`") for c in keys], "_first.*").select(*df.columns)
+
+
+def sort_by_date(df: DataFrame) -> DataFrame:
+    """Ascending date with undated rows last, ties in arrival (seq) order."""
+    return df.orderBy(F.col("date").asc_nulls_last(), F.col("seq").asc())
+
+
+def sort_by_count(df: DataFrame, count: str, key: str) -> DataFrame:
+    """Highest count first, ties broken by key."""
+    return df.orderBy(F.col(count).desc(), F.col(key).asc())

@@ -195,3 +195,14 @@ def store_receipts(
     firsts = first_per_key(cleaned, ["txn_code"])
     rows = transactions_between(firsts.where(F.col("recipient") == store), start, end)
     return _statement(rows, ["seq", "date", "txn_code", "sender", "type", "value"])
+
+
+def filter_values(df: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
+    """Rows whose `column` exactly equals one of `values` (case-sensitive).
+
+    An empty list selects nothing.
+    """
+    values = list(values)
+    if not values:
+        return df.where(F.lit(False))
+    return df.where(F.col(column).isin(values))
