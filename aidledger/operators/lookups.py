@@ -126,24 +126,38 @@ def transactions_on_day(reversals: DataFrame, ledger: DataFrame) -> DataFrame:
     """For each undo request, what its client sent and received on its date.
 
     The two lists are independent: either may be empty, and a self-transfer
-    appears in both.
+    appears in both.  The ledger is scanned once: each row becomes a 'sent'
+    leg keyed by its sender and a 'received' leg keyed by its recipient, and
+    the legs are joined to the requests on (party, date).
     """
     reqs = reversals.where(F.col("recipient").isNotNull() & F.col("date").isNotNull()).select(
         F.col("seq").alias("request_seq"), F.col("recipient").alias("_party"), F.col("date").alias("_day")
     )
-    rows = ledger.select("seq", *REPORT_COLUMNS)
+    roles = F.array(
+        F.struct(F.col("sender").alias("_leg_party"), F.lit("sent").alias("role")),
+        F.struct(F.col("recipient").alias("_leg_party"), F.lit("received").alias("role")),
+    )
+    legs = ledger.select("seq", *REPORT_COLUMNS, F.inline(roles)).where(F.col("_leg_party").isNotNull())
+    matched = reqs.join(legs, (legs["_leg_party"] == reqs["_party"]) & (legs["date"] == reqs["_day"]))
+    return matched.select("request_seq", "role", "seq", *REPORT_COLUMNS)
+
 
-    def role(column: str, name: str) -> DataFrame:
-        matched = reqs.join(rows, (rows[column] == reqs["_party"]) & (rows["date"] == reqs["_day"]))
-        return matched.select("request_seq", F.lit(name).alias("role"), "seq", *REPORT_COLUMNS)
+def codes_held(ledger: DataFrame, requests: DataFrame, column: str = "txn_code") -> DataFrame:
+    """Distinct codes of `requests` that the ledger already holds, as `_held`.
 
-    return role("sender", "sent").unionByName(role("recipient", "received"))
+    The ledger is cut to the requested codes first, with a semi join against
+    the much smaller request table, so no distinct or shuffle runs over the
+    whole ledger.
+    """
+    wanted = requests.select(F.col(column).alias("_want")).where(F.col("_want").isNotNull()).distinct()
+    held = ledger.select(F.col(column).alias("_held")).join(wanted, F.col("_held") == F.col("_want"), "left_semi")
+    return held.distinct()
 
 
 def unused_codes(requests: DataFrame, ledger: DataFrame) -> DataFrame:
     """Requests whose code is null or not yet in the ledger."""
-    codes = ledger.select(F.col("txn_code").alias("_code")).where(F.col("_code").isNotNull())
-    fresh = requests.join(codes, requests["txn_code"] == codes["_code"], "left_anti")
+    held = codes_held(ledger, requests)
+    fresh = requests.join(held, requests["txn_code"] == held["_held"], "left_anti")
     return fresh.select("seq", "txn_code", "recipient", "value")
 
 

@@ -37,10 +37,11 @@ def _slices(df: DataFrame, keys: Sequence[str | Column], num_slices: int | None)
     checkpoint folder): both passes read the same slices, and the lineage is
     cut, so a lost executor cannot re-slice differently.
     """
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    n = num_slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *keys).withColumn(_SLICE, F.spark_partition_id()).checkpoint(eager=True)
+    checkpoint_dir(df.sparkSession)
+    # Without an explicit count the cut follows spark.sql.shuffle.partitions
+    # and AQE may merge neighbouring small slices, which keeps them in order.
+    ranged = df.repartitionByRange(num_slices, *keys) if num_slices else df.repartitionByRange(*keys)
+    return ranged.withColumn(_SLICE, F.spark_partition_id()).checkpoint(eager=True)
 
 
 def running_sum(

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aidledger import config
-from aidledger.operators.lookups import attach_balance, null_safe_keys, party_wallets, type_balances
+from aidledger.operators.lookups import attach_balance, codes_held, null_safe_keys, party_wallets, type_balances
 from aidledger.operators.ordering import row_number_by
 from aidledger.schemas import LEDGER, MONEY, TOTAL, VOUCHER_FEED, WALLETS
 
@@ -85,17 +85,6 @@ def apply_balance_deltas(wallets: DataFrame, deltas: DataFrame) -> DataFrame:
     ).select(*wallets.columns)
 
 
-def _codes_in(ledger: DataFrame, requests: DataFrame, column: str = "txn_code") -> DataFrame:
-    """Distinct codes of `requests` that the ledger already holds.
-
-    The ledger is cut to the requested codes first (a semi join against the
-    much smaller request table), so no distinct runs over the whole ledger.
-    """
-    wanted = requests.select(F.col(column).alias("_want")).where(F.col("_want").isNotNull()).distinct()
-    held = ledger.select(F.col(column).alias("_held")).join(wanted, F.col("_held") == F.col("_want"), "left_semi")
-    return held.distinct()
-
-
 def allocate_funds(
     ledger: DataFrame, wallets: DataFrame, requests: DataFrame, house: str = config.HOUSE
 ) -> Upkeep:
@@ -113,7 +102,7 @@ def allocate_funds(
         .when(~F.coalesce(F.col("type").isin(types), F.lit(False)), F.lit("invalid_type"))
         .when(F.col("recipient_balance").isNull() | F.col("house_balance").isNull(), F.lit("no_wallet"))
     )
-    held = _codes_in(ledger, requests)
+    held = codes_held(ledger, requests)
     flagged = req.withColumn("_early", early).join(held, F.col("txn_code") == F.col("_held"), "left")
     eligible = flagged.where(F.col("_early").isNull() & F.col("txn_code").isNotNull() & F.col("_held").isNull())
     winners = eligible.groupBy(F.col("txn_code").alias("_code")).agg(F.min("seq").alias("_first"))

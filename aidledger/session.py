@@ -19,7 +19,7 @@ BASE_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-OUTPUT_DIR_CONF = "aidledger.output.dir"
+OUTPUT_DIR_CONF = "spark.aidledger.outputDir"
 
 
 def build_session(
@@ -69,7 +69,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def output_root(spark: SparkSession) -> str:
     """Folder under which jobs write their tables and reports.
 
-    `aidledger.output.dir` when set, otherwise a folder inside the shared
+    `spark.aidledger.outputDir` when set, otherwise a folder inside the shared
     checkpoint folder.
     """
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)

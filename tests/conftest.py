@@ -37,7 +37,7 @@ def spark():
         shuffle_partitions=8,
         conf={
             "spark.checkpoint.dir": f"{scratch}/checkpoints",
-            "aidledger.output.dir": f"{scratch}/output",
+            "spark.aidledger.outputDir": f"{scratch}/output",
             "spark.sql.adaptive.enabled": "true",
         },
     )
