@@ -180,6 +180,11 @@ def harmonised_ledger(voucher_feed: DataFrame, provider_feed: DataFrame, referra
     return legs.withColumns({"txn_type": _null(), "currency": _null()})
 
 
+def full_ledger(voucher_feed: DataFrame, provider_feed: DataFrame, referral_feed: DataFrame) -> DataFrame:
+    """Voucher, provider and referral legs in one ledger (see `harmonised_ledger`)."""
+    return harmonised_ledger(voucher_feed, provider_feed, referral_feed)
+
+
 def outer_merge(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
     """Full outer join on `on` in which null keys match each other.
 

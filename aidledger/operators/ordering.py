@@ -127,3 +127,19 @@ def sort_by_date(df: DataFrame) -> DataFrame:
 def sort_by_count(df: DataFrame, count: str, key: str) -> DataFrame:
     """Highest count first, ties broken by key."""
     return df.orderBy(F.col(count).desc(), F.col(key).asc())
+
+
+def running_total(
+    df: DataFrame,
+    value: str | Column,
+    order_by: Sequence[str | Column],
+    partition_by: Sequence[str] = (),
+    out: str = "cumulative_total",
+) -> DataFrame:
+    """Row-by-row cumulative sum of a statement; see `running_sum`."""
+    return running_sum(df, value, order_by, partition_by, out)
+
+
+def first_match(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The row a find-one picks for each key: the lowest seq."""
+    return first_per_key(df, keys, "seq")

@@ -206,3 +206,8 @@ def filter_values(df: DataFrame, column: str, values: Sequence[str]) -> DataFram
     if not values:
         return df.where(F.lit(False))
     return df.where(F.col(column).isin(values))
+
+
+def drop_missing(df: DataFrame, columns: Sequence[str] = ("value",)) -> DataFrame:
+    """Rows with a value in every one of `columns`."""
+    return df.dropna(subset=list(columns))
