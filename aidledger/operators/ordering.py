@@ -33,15 +33,16 @@ def _slices(df: DataFrame, keys: Sequence[str | Column], num_slices: int | None)
     """Range-partition on `keys` and number the slices in key order.
 
     The slice numbers are only meaningful if every consumer sees the same
-    cut, so the sliced rows are checkpointed (written to the shared
-    checkpoint folder): both passes read the same slices, and the lineage is
-    cut, so a lost executor cannot re-slice differently.
+    cut, so the sliced rows are checkpointed: both passes read one fixed RDD
+    (its range bounds are sampled once), and once the first job has run it
+    is written to the shared checkpoint folder and the lineage is cut.  The
+    checkpoint is lazy, which spares a separate counting pass.
     """
     checkpoint_dir(df.sparkSession)
     # Without an explicit count the cut follows spark.sql.shuffle.partitions
     # and AQE may merge neighbouring small slices, which keeps them in order.
     ranged = df.repartitionByRange(num_slices, *keys) if num_slices else df.repartitionByRange(*keys)
-    return ranged.withColumn(_SLICE, F.spark_partition_id()).checkpoint(eager=True)
+    return ranged.withColumn(_SLICE, F.spark_partition_id()).checkpoint(eager=False)
 
 
 def running_sum(

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +34,22 @@ class Run:
         path = write_table(df, self.path(name))
         return self.spark.read.parquet(path)
 
+    def tables(self, frames: Mapping[str, DataFrame], threads: int = 4) -> dict[str, DataFrame]:
+        """Write several independent tables at once and read each back.
+
+        The writes are separate Spark jobs submitted from a few threads, so
+        small tables do not leave the cluster idle while they run one by one.
+        """
+        with ThreadPoolExecutor(max_workers=max(1, min(threads, len(frames)))) as pool:
+            futures = {name: pool.submit(self.table, df, name) for name, df in frames.items()}
+            return {name: f.result() for name, f in futures.items()}
+
+    def csvs(self, frames: Mapping[str, tuple[DataFrame, Sequence[str]]], threads: int = 4) -> dict[str, str]:
+        """Export several tables as CSV at once; values are (frame, order)."""
+        with ThreadPoolExecutor(max_workers=max(1, min(threads, len(frames)))) as pool:
+            futures = {name: pool.submit(self.csv, df, name, order) for name, (df, order) in frames.items()}
+            return {name: f.result() for name, f in futures.items()}
+
     def csv(self, df: DataFrame, name: str, order_by=()) -> str:
         return export_csv(df, self.path(f"{name}.csv"), order_by)
 

@@ -187,11 +187,9 @@ def staff_audit_report(spark: SparkSession, base: str) -> DataFrame:
         "unknown_stores": (audits.unknown_stores(ledger), ["seq"]),
         "papdale_receipts": (statements.store_receipts(ledger), ["date", "seq"]),
     }
-    counts = {}
-    for name, (df, order) in tables.items():
-        written = run.table(df, name)
-        run.csv(written, name, order if name == "papdale_receipts" else ())
-        counts[name] = written
+    written = run.tables({name: df for name, (df, _) in tables.items()})
+    run.csvs({name: (written[name], order if name == "papdale_receipts" else ()) for name, (_, order) in tables.items()})
+    counts = written
     totals = run.table(audits.net_balance(audits.total_income(_funding(t)), audits.total_spend(ledger)), "totals")
     summary = None
     for name, df in counts.items():
@@ -280,8 +278,8 @@ def public_dashboard_refresh(spark: SparkSession, base: str) -> DataFrame:
     """
     t = Tables(spark, base)
     run = Run(spark, "public_dashboard_refresh")
-    spend = run.table(analytics.store_spend(t.ledger(), include_postcode=True), "store_spend")
-    funding = run.table(_funding(t), "funding")
+    base_tables = run.tables({"store_spend": analytics.store_spend(t.ledger()), "funding": _funding(t)})
+    spend, funding = base_tables["store_spend"], base_tables["funding"]
     ledger = t.ledger()
     stats = run.table(analytics.monthly_box_stats(spend), "monthly_box_stats")
     charts = {
@@ -296,8 +294,7 @@ def public_dashboard_refresh(spark: SparkSession, base: str) -> DataFrame:
         "funding_vs_awards": analytics.funding_vs_awards(funding, ledger),
     }
     written = {"store_spend": spend, "funding": funding, "monthly_box_stats": stats}
-    for name, df in charts.items():
-        written[name] = run.table(df, name)
+    written.update(run.tables(charts))
     parts = [
         df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("chart"), "rows", F.lit(run.path(name)).alias("path"))
         for name, df in written.items()
