@@ -113,7 +113,7 @@ def allocate_funds(
     )
     # Statuses feed three outputs (statuses, new rows, balance changes):
     # decide once and cut the lineage there.
-    full = decided.withColumn("status", status).drop("_early", "_held", "_code", "_first").checkpoint(eager=True)
+    full = decided.withColumn("status", status).drop("_early", "_held", "_code", "_first").checkpoint(eager=False)
     status_df = full.select("seq", "txn_code", "recipient", "type", "value", "status")
 
     accepted = full.where(F.col("status") == "accepted")
@@ -178,7 +178,7 @@ def reverse_allocations(
     with that key; extra requests are 'no_match' and move nothing.
     """
     keys = ["recipient", "type", "sender", "currency", "date", "time"]
-    matched = match_kth(reversals, ledger, keys, ["seq", "value"]).checkpoint(eager=True)
+    matched = match_kth(reversals, ledger, keys, ["seq", "value"]).checkpoint(eager=False)
     status_df = matched.select(
         "seq",
         F.when(F.col("removed_seq").isNotNull(), F.lit("reversed")).otherwise(F.lit("no_match")).alias("status"),
@@ -229,7 +229,7 @@ def open_wallets(wallets: DataFrame, wallet_requests: DataFrame, max_rounds: int
         .when(F.col("_urn").isNotNull(), F.lit("urn_exists"))
         .when(F.col("_name").isNotNull(), F.lit("username_taken"))
     )
-    checked = flagged.withColumn("_static", static).drop("_urn", "_name").checkpoint(eager=True)
+    checked = flagged.withColumn("_static", static).drop("_urn", "_name").checkpoint(eager=False)
     decisions = [checked.where(F.col("_static").isNotNull()).select("seq", F.col("_static").alias("status"))]
 
     undecided = checked.where(F.col("_static").isNull()).select("seq", "urn", "username")
@@ -248,7 +248,7 @@ def open_wallets(wallets: DataFrame, wallet_requests: DataFrame, max_rounds: int
             first_name, F.col("username") == F.col("_fn_name"), "left"
         )
         is_winner = (F.col("seq") == F.col("_fu")) & (F.col("username").isNull() | (F.col("seq") == F.col("_fn")))
-        marked = tagged.withColumn("_win", is_winner).select("seq", "urn", "username", "_win").checkpoint(eager=True)
+        marked = tagged.withColumn("_win", is_winner).select("seq", "urn", "username", "_win").checkpoint(eager=False)
         winners = marked.where("_win")
         won_urns = winners.select(F.col("urn").alias("_wu"))
         won_names = winners.where(F.col("username").isNotNull()).select(F.col("username").alias("_wn"))
@@ -303,7 +303,7 @@ def open_funder_wallets(wallets: DataFrame, wallet_requests: DataFrame) -> Upkee
             ),
         )
         .drop("_urn", "_static", "_f_urn", "_first")
-        .checkpoint(eager=True)
+        .checkpoint(eager=False)
     )
     opened = decided.where(F.col("status") == "opened").select(
         "seq", "urn", "date", "balance", "comments"
@@ -378,7 +378,7 @@ def record_donations(donations: DataFrame, wallets: DataFrame, requests: DataFra
         .when(F.col("_fb").isNull(), F.lit("no_wallet"))
         .otherwise(F.lit("recorded"))
     )
-    decided = joined.withColumn("status", status).drop("_fw", "_fb").checkpoint(eager=True)
+    decided = joined.withColumn("status", status).drop("_fw", "_fb").checkpoint(eager=False)
     recorded = decided.where(F.col("status") == "recorded")
     new_rows = append_after(donations, recorded.select(*donations.columns)).select(*donations.columns)
     deltas = recorded.select(F.col("funded_by").alias("urn"), F.col("value").alias("delta"))
@@ -393,7 +393,7 @@ def reverse_donations(donations: DataFrame, wallets: DataFrame, requests: DataFr
     """Undo donations by exact match and lower the funder's balance by what was removed."""
     keys = ["date", "time", "funded_by", "value", "currency"]
     reverses = requests.where(F.col("action") == "reverse").select("seq", *keys)
-    matched = match_kth(reverses, donations, keys, ["seq", "value"]).checkpoint(eager=True)
+    matched = match_kth(reverses, donations, keys, ["seq", "value"]).checkpoint(eager=False)
     status_df = matched.select(
         "seq",
         F.when(F.col("removed_seq").isNotNull(), F.lit("reversed")).otherwise(F.lit("no_match")).alias("status"),
@@ -434,7 +434,7 @@ def remove_vouchers(feed: DataFrame, requests: DataFrame) -> Upkeep:
     removes = requests.where(F.col("action") == "remove").select("seq", "voucher_code")
     matched = match_kth(
         removes.where(F.col("voucher_code").isNotNull()), feed.where(F.col("voucher_code").isNotNull()), ["voucher_code"], ["seq"]
-    ).checkpoint(eager=True)
+    ).checkpoint(eager=False)
     numbered = removes.join(matched.select("seq", "removed_seq"), "seq", "left")
     status_df = numbered.select(
         "seq",
