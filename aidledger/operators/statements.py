@@ -167,6 +167,17 @@ def client_statements(
     return _statement(rows, ["seq", *REPORT_COLUMNS], ["recipient"])
 
 
+def sender_statements(
+    ledger: DataFrame,
+    senders: Sequence[str] = config.OUTFLOW_FUNDERS,
+    start: str = config.REPORT_START,
+    end: str = config.REPORT_END,
+) -> DataFrame:
+    """The sender statement of every listed party at once, one running total each."""
+    rows = transactions_between(ledger.where(F.col("sender").isin(list(senders))), start, end)
+    return _statement(rows, ["seq", *REPORT_COLUMNS], ["sender"])
+
+
 def funding_statement(
     funding: DataFrame,
     funders: Sequence[str] = config.STATEMENT_FUNDERS,

@@ -71,6 +71,13 @@ def transaction_type_statement(spark: SparkSession, base: str) -> DataFrame:
     return report
 
 
+def funder_statements(spark: SparkSession, base: str) -> DataFrame:
+    """Each funder's sent transactions in the report range, with a running
+    total in whole pounds per funder (the sender statement for every funder
+    at once)."""
+    return statements.sender_statements(Tables(spark, base).ledger())
+
+
 def funding_statement(spark: SparkSession, base: str) -> DataFrame:
     """Funding from the default funders in range with one running total."""
     return statements.funding_statement(_funding(Tables(spark, base)))
@@ -261,6 +268,22 @@ def tagged_flows(spark: SparkSession, base: str) -> DataFrame:
     return analytics.tagged_flows(t.ledger(), _funding(t))
 
 
+def spend_by_type(spark: SparkSession, base: str) -> DataFrame:
+    """Bar-chart table: total store spend by voucher type (null type its own bar)."""
+    return analytics.spend_by(_spend(Tables(spark, base)), "type")
+
+
+def funding_by_date(spark: SparkSession, base: str) -> DataFrame:
+    """Bar-chart table: total funding received per date (undated rows their own bar)."""
+    return analytics.funding_by(_funding(Tables(spark, base)), "date")
+
+
+def spend_by_month_year(spark: SparkSession, base: str) -> DataFrame:
+    """Store spend by month of the year, split by calendar year."""
+    spend = _spend(Tables(spark, base)).withColumn("year", F.year("date").cast("int"))
+    return analytics.spend_by_month(spend, "year")
+
+
 def approx_monthly_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return analytics.approx_monthly_quantiles(_spend(Tables(spark, base)))
 
