@@ -220,4 +220,16 @@ def outer_merge_funding(a: DataFrame, b: DataFrame, c: DataFrame) -> DataFrame:
 
     ab = merge(counted(a, "_a"), counted(b, "_b"), "_a", "_b", "_ab")
     abc = merge(ab, counted(c, "_c"), "_ab", "_c", "_n")
-    return abc.select(*keys, F.explode(F.sequence(F.lit(1), F.col("_n").cast("int")))).select(*keys)
+    # A triple can stand for a product of two large counts.  Expand in two
+    # steps -- first into chunks of at most `chunk` copies, spread over the
+    # cluster, then each chunk into its copies -- so no task generates an
+    # unbounded number of rows from one input row.
+    chunk = 10_000
+    chunks = abc.select(
+        *keys,
+        F.col("_n").cast("long").alias("_n"),
+        F.explode(F.sequence(F.lit(0).cast("long"), ((F.col("_n") - 1) / chunk).cast("long"))).alias("_chunk"),
+    )
+    size = F.least(F.lit(chunk).cast("long"), F.col("_n") - F.col("_chunk") * chunk)
+    spread = chunks.repartition("_chunk", *keys)
+    return spread.select(*keys, F.explode(F.sequence(F.lit(1).cast("long"), size))).select(*keys)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from aidledger.functions import parse_amount, parse_feed_date, product_delivery
@@ -98,3 +99,31 @@ def test_outer_merge_multiplies_equal_rows(spark):
     got = feeds.outer_merge_funding(a, b, c).groupBy("funded_by").count().collect()
     # X: 2*3 = 6 (absent from c); Y: (1*1)*2 = 2; Z: 1.
     assert {r.funded_by: r["count"] for r in got} == {"X": 6, "Y": 2, "Z": 1}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_outer_merge_funding_matches_brute_force(spark, data_root, folder):
+    import collections
+
+    from aidledger.plans import reports
+    from aidledger.sources import Tables
+
+    t = Tables(spark, str(data_root / folder))
+    trip = ["date", "value", "funded_by"]
+    counts = [
+        collections.Counter(tuple(r) for r in frame_.select(*trip).collect())
+        for frame_ in (
+            feeds.voucher_funding(t.voucher_feed()),
+            feeds.provider_funding(t.provider_feed()),
+            feeds.referral_funding(t.referral_feed()),
+        )
+    ]
+
+    def merged(x, y):
+        return x * y if x > 0 and y > 0 else x + y
+
+    expected = collections.Counter()
+    for key in set().union(*counts):
+        expected[key] = merged(merged(counts[0][key], counts[1][key]), counts[2][key])
+    got = collections.Counter(tuple(r) for r in reports.outer_merge_funding(spark, str(data_root / folder)).collect())
+    assert got == +expected
