@@ -213,3 +213,38 @@ def test_vouchers_add_and_remove(spark):
     assert [r.seq for r in removed.tables["voucher_feed"].collect()] == [3]
     (added,) = ops.add_vouchers(feed, reqs).appended["voucher_feed"].collect()
     assert (added.seq, added.type, added.value, added.store) == (4, "Electricity", "0", "papale")
+
+
+def _open_wallets_one_by_one(wallet_rows, request_rows):
+    """The forms' behaviour: requests checked one at a time in seq order."""
+    urns = {w.urn for w in wallet_rows if w.urn is not None}
+    names = {w.username for w in wallet_rows if w.username is not None}
+    out = {}
+    for r in sorted(request_rows, key=lambda r: r.seq):
+        if r.action != "open" or (r.username is None and r.balance is not None):
+            continue
+        if r.urn is None:
+            out[r.seq] = "invalid_urn"
+        elif any(v is not None and v < 0 for v in (r.electricity, r.food, r.cash, r.misc)):
+            out[r.seq] = "invalid_value"
+        elif r.urn in urns:
+            out[r.seq] = "urn_exists"
+        elif r.username is not None and r.username in names:
+            out[r.seq] = "username_taken"
+        else:
+            out[r.seq] = "opened"
+            urns.add(r.urn)
+            if r.username is not None:
+                names.add(r.username)
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_open_wallets_matches_one_by_one_checks(spark, data_root, folder):
+    from aidledger.sources import Tables
+
+    t = Tables(spark, str(data_root / folder))
+    wallets, requests = t.wallets(), t.table("wallet_requests")
+    expected = _open_wallets_one_by_one(wallets.collect(), requests.collect())
+    got = {r.seq: r.status for r in ops.open_wallets(wallets, requests).status.collect()}
+    assert got == expected
