@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from aidledger.operators import wallets as ops
 from aidledger.plans.outputs import Run
 from aidledger.session import new_run_id, output_root
-from aidledger.sources import Tables, publish_versions, read_ledger, read_table, read_wallets
+from aidledger.sources import Tables, publish_versions, read_ledger, read_table, read_wallets, write_ledger
 
 
 def tables_root(spark: SparkSession) -> str:
@@ -44,10 +44,12 @@ def ingest_ledger(spark: SparkSession, base: str, fmt: str = "parquet") -> DataF
     """Load the transaction export into the typed ledger table.
 
     Nothing is dropped or changed except a missing admin cost, which becomes
-    0.00.  Writes the table and records the null counts staff check first.
+    0.00.  The table is written clustered by date (see `write_ledger`), and
+    the null counts staff check first are recorded beside it.
     """
     run = Run(spark, "ingest_ledger")
-    ledger = run.table(read_ledger(spark, f"{base}/ledger.{fmt}", fmt, fill_admin_cost=True), "ledger")
+    path = write_ledger(read_ledger(spark, f"{base}/ledger.{fmt}", fmt, fill_admin_cost=True), run.path("ledger"))
+    ledger = read_ledger(spark, path)
     nulls = ledger.agg(
         *[F.count(F.when(F.col(c).isNull(), F.lit(1))).alias(f"null_{c}") for c in ("txn_code", "date", "value", "recipient")],
         F.count(F.lit(1)).alias("rows"),

@@ -9,6 +9,7 @@ from aidledger.sources.sinks import (
     publish_versions,
     published_tables,
     published_versions,
+    write_ledger,
     write_table,
 )
 from aidledger.sources.tables import (
@@ -43,5 +44,6 @@ __all__ = [
     "read_voucher_feed",
     "read_wallets",
     "wallet_shape",
+    "write_ledger",
     "write_table",
 ]

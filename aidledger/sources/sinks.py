@@ -71,6 +71,24 @@ def export_csv_per_key(df: DataFrame, path: str, key: str, order_by: Iterable[st
     return path
 
 
+def write_ledger(df: DataFrame, path: str, by_date_folders: bool = False, mode: str = "errorifexists") -> str:
+    """Write ledger rows clustered by business date.
+
+    Rows are range-partitioned on (date, seq) and sorted inside each file, so
+    every file covers its own run of days and the Parquet min/max statistics
+    let date filters skip whole files and row groups; a day with very many
+    rows is split over several files instead of one task.  With
+    `by_date_folders` the table is also partitioned into one folder per
+    date, so date filters prune folders without opening any file -- the
+    layout for very large ledgers, too many small folders for small ones.
+    """
+    clustered = df.repartitionByRange("date", "seq").sortWithinPartitions("date", "seq").write.mode(mode)
+    if by_date_folders:
+        clustered = clustered.partitionBy("date")
+    clustered.parquet(path)
+    return path
+
+
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write a table snapshot (or append to one with mode='append') as Parquet."""
     df.write.mode(mode).parquet(path)

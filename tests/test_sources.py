@@ -89,3 +89,19 @@ def test_unpublished_attempt_is_left_in_place(spark):
     paths = publish_versions(spark, root, "000001", {"a": spark.createDataFrame([(1,)], "x int")})
     assert paths["a"].endswith("-attempt1")
     assert [r.x for r in spark.read.parquet(published_tables(spark, root, "000001")["a"]).collect()] == [1]
+
+
+def test_date_partitioned_ledger_prunes_and_round_trips(spark, sf_small):
+    from aidledger.operators.statements import transactions_between
+    from aidledger.sources import write_ledger
+    from tests.helpers import multiset
+
+    original = read_ledger(spark, f"{sf_small}/ledger.parquet")
+    path = write_ledger(original, f"{tempfile.mkdtemp(prefix='ledger-by-date-')}/ledger", by_date_folders=True)
+    stored = read_ledger(spark, path)
+    assert stored.columns == original.columns
+    assert multiset(stored.collect()) == multiset(original.collect())
+    ranged = transactions_between(stored, "2022-01-01", "2022-03-31")
+    plan = ranged._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(date" in plan
+    assert ranged.count() == transactions_between(original, "2022-01-01", "2022-03-31").count()
