@@ -1,6 +1,6 @@
-"""Every job that has reference SQL beside it must return the same rows as
-DuckDB running that SQL over the same tables (compared as multisets, with
-column names and order)."""
+"""Every job with SQL beside it (stating what the job returns) must give the
+same rows as DuckDB running that SQL over the same tables, compared as
+multisets, with the same column names in the same order."""
 
 from __future__ import annotations
 
@@ -34,7 +34,7 @@ def tables(request, data_root):
 
 
 @pytest.mark.parametrize("name", BATCH_JOBS)
-def test_job_matches_reference_sql(spark, tables, name):
+def test_job_matches_its_sql(spark, tables, name):
     folder, con = tables
     rel = con.sql((SQL_DIR / f"{name}.sql").read_text())
     expected_cols, expected = rel.columns, multiset(rel.fetchall())
