@@ -229,7 +229,8 @@ def approx_monthly_quantiles(
     `percentile_approx` keeps a mergeable sketch per group, so the work is
     one pass with map-side combine; rank error is about 1/accuracy of n.
     """
-    names = ["q1", "median", "q3", "p90", "p99"]
+    named = {0.25: "q1", 0.5: "median", 0.75: "q3"}
+    names = [named.get(p, f"p{round(p * 100):g}") for p in percentiles]
     rows = spend.where(F.col("date").isNotNull() & F.col("value").isNotNull())
     grouped = rows.groupBy(F.year("date").cast("int").alias("year"), F.month("date").cast("int").alias("month")).agg(
         F.count(F.lit(1)).alias("n"),
