@@ -23,6 +23,7 @@ _SLICE = "_slice"
 _LOCAL = "_local_sum"
 _OFFSET = "_slice_offset"
 _TOTAL = "_slice_total"
+_KEY = "_slice_key"
 
 
 def _names(cols: Sequence[str]) -> list[str]:
@@ -62,31 +63,25 @@ def running_sum(
     """
     keys = _names(partition_by)
     value_col = F.col(value) if isinstance(value, str) else value
+    # The partition key travels as one struct column: a struct is never null
+    # and compares null fields as equal, so nulls form one key and the joins
+    # below are plain equi-joins on the same columns the window is clustered
+    # by (no re-shuffle of the large side).
+    group = [_SLICE, _KEY] if keys else [_SLICE]
     staged = df.withColumn("_value", value_col)
+    if keys:
+        staged = staged.withColumn(_KEY, F.struct(*[F.col(k) for k in keys]))
     sliced = _slices(staged, [*keys, *order_by], num_slices)
 
-    within = (
-        Window.partitionBy(_SLICE, *keys)
-        .orderBy(*order_by)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    within = Window.partitionBy(*group).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = sliced.withColumn(_LOCAL, F.sum("_value").over(within))
 
-    totals = sliced.groupBy(_SLICE, *keys).agg(F.sum("_value").alias(_TOTAL))
-    earlier = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    # Fresh names on the small side keep the self-join unambiguous.
-    key_alias = {k: f"_offset_key{i}" for i, k in enumerate(keys)}
-    offsets = totals.select(
-        F.col(_SLICE).alias("_offset_slice"),
-        *[F.col(k).alias(a) for k, a in key_alias.items()],
-        F.coalesce(F.sum(_TOTAL).over(earlier), F.lit(0)).alias(_OFFSET),
-    )
+    totals = sliced.groupBy(*group).agg(F.sum("_value").alias(_TOTAL))
+    earlier = Window.partitionBy(*group[1:]).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*group, F.coalesce(F.sum(_TOTAL).over(earlier), F.lit(0)).alias(_OFFSET))
 
-    cond = [F.col(_SLICE) == F.col("_offset_slice")] + [
-        F.col(k).eqNullSafe(F.col(a)) for k, a in key_alias.items()
-    ]
-    joined = local.join(offsets, cond, "inner").select(
-        *[F.col(f"`{c}`") for c in staged.columns if c != "_value"],
+    joined = local.join(offsets, group, "inner").select(
+        *[F.col(f"`{c}`") for c in df.columns],
         (F.coalesce(F.col(_LOCAL), F.lit(0)) + F.col(_OFFSET)).alias(out),
     )
     return joined
