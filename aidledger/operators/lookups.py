@@ -25,11 +25,22 @@ def null_safe_keys(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str,
     return cond
 
 
-def party_wallets(wallets: DataFrame) -> DataFrame:
-    """A party's wallet: the lowest-seq wallets row for each urn."""
+def party_wallets(wallets: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """A party's wallet: the lowest-seq wallets row for each urn.
+
+    Pass `columns` to carry only those fields through the shuffle (wallet
+    comments can run to thousands of words).
+    """
+    if columns is not None:
+        wallets = wallets.select("seq", "urn", *[c for c in columns if c not in ("seq", "urn")])
     return first_per_key(wallets, ["urn"])
 
 
+def party_wallet_seq(wallets: DataFrame) -> DataFrame:
+    """(urn, _target): the seq of each party's wallet, a plain min aggregate."""
+    return wallets.groupBy("urn").agg(F.min("seq").alias("_target"))
+
+
 def type_balances(wallets: DataFrame, columns: dict[str, str] = config.BALANCE_COLUMNS) -> DataFrame:
     """(urn, type, balance, wallet_seq) for every party wallet and voucher type.
 
@@ -41,7 +52,7 @@ def type_balances(wallets: DataFrame, columns: dict[str, str] = config.BALANCE_C
             for t, c in columns.items()
         ]
     )
-    return party_wallets(wallets).select("urn", F.col("seq").alias("wallet_seq"), F.inline(legs))
+    return party_wallets(wallets, list(columns.values())).select("urn", F.col("seq").alias("wallet_seq"), F.inline(legs))
 
 
 def wallet_balances(wallets: DataFrame, fields: dict[str, str] = config.WALLET_FIELDS) -> DataFrame:

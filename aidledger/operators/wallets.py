@@ -20,7 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aidledger import config
-from aidledger.operators.lookups import attach_balance, codes_held, null_safe_keys, party_wallets, type_balances
+from aidledger.operators.lookups import (
+    attach_balance,
+    codes_held,
+    null_safe_keys,
+    party_wallet_seq,
+    party_wallets,
+    type_balances,
+)
 from aidledger.operators.ordering import row_number_by
 from aidledger.schemas import LEDGER, MONEY, TOTAL, VOUCHER_FEED, WALLETS
 
@@ -64,7 +71,7 @@ def apply_type_deltas(
     types = list(columns)
     pivoted = deltas.where(F.col("type").isin(types)).groupBy("urn").pivot("type", types).agg(F.sum("delta"))
     per_urn = pivoted.select("urn", *[F.col(f"`{t}`").alias(f"_d{i}") for i, t in enumerate(types)])
-    targets = party_wallets(wallets).select("urn", F.col("seq").alias("_target"))
+    targets = party_wallet_seq(wallets)
     by_seq = per_urn.join(targets, "urn").drop("urn")
     joined = wallets.join(by_seq, wallets["seq"] == by_seq["_target"], "left")
     updates = {
@@ -77,7 +84,7 @@ def apply_type_deltas(
 def apply_balance_deltas(wallets: DataFrame, deltas: DataFrame) -> DataFrame:
     """Add summed (urn, delta) changes to each party wallet's single balance."""
     per_urn = deltas.groupBy("urn").agg(F.sum("delta").alias("_delta"))
-    targets = party_wallets(wallets).select("urn", F.col("seq").alias("_target"))
+    targets = party_wallet_seq(wallets)
     by_seq = per_urn.join(targets, "urn").drop("urn")
     joined = wallets.join(by_seq, wallets["seq"] == by_seq["_target"], "left")
     return joined.withColumn(
@@ -371,7 +378,7 @@ def record_donations(donations: DataFrame, wallets: DataFrame, requests: DataFra
     no wallet or its balance is null; identical requests are all recorded.
     """
     records = requests.where(F.col("action") == "record")
-    funders = party_wallets(wallets).select(F.col("urn").alias("_fw"), F.col("balance").alias("_fb"))
+    funders = party_wallets(wallets, ["balance"]).select(F.col("urn").alias("_fw"), F.col("balance").alias("_fb"))
     joined = records.join(funders, records["funded_by"] == funders["_fw"], "left")
     status = (
         F.when(F.col("value").isNull() | (F.col("value") < 0), F.lit("invalid_value"))
