@@ -1,10 +1,11 @@
 """Run one job from the command line.
 
-    python -m aidledger JOB FOLDER [--show N] [--out PATH] [--master URL]
+    python -m aidledger JOB FOLDER [--show N] [--out PATH] [--master URL] [--format F]
 
 JOB is the name of a function in `aidledger.plans.reports` or
-`aidledger.plans.upkeep`; FOLDER holds the stored tables.  The result is
-shown (`--show`) or written as Parquet to `--out`.
+`aidledger.plans.upkeep`; FOLDER holds the stored tables as
+`<table>.<format>` (parquet, json lines or csv).  The result is shown
+(`--show`) or written as Parquet to `--out`.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import sys
 
 from aidledger.plans import reports, upkeep
 from aidledger.session import build_session
+from aidledger.sources.tables import INPUT_FORMAT_CONF
 
 
 def _job(name: str):
@@ -27,13 +29,14 @@ def _job(name: str):
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m aidledger", description="Run one aid-ledger job.")
     parser.add_argument("job")
-    parser.add_argument("folder", help="folder holding <table>.parquet files")
+    parser.add_argument("folder", help="folder holding <table>.<format> files")
     parser.add_argument("--show", type=int, default=20, help="rows to print (0 to skip)")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--master", help="Spark master, e.g. local[8]; default from spark-submit")
+    parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"], help="format of the stored tables")
     args = parser.parse_args(argv)
 
-    spark = build_session(app=f"aidledger-{args.job}", master=args.master)
+    spark = build_session(app=f"aidledger-{args.job}", master=args.master, conf={INPUT_FORMAT_CONF: args.format})
     result = _job(args.job)(spark, args.folder)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)

@@ -15,6 +15,7 @@ from aidledger.operators import wallets as ops
 from aidledger.plans.outputs import Run
 from aidledger.session import new_run_id, output_root
 from aidledger.sources import Tables, publish_versions, read_ledger, read_table, read_wallets, write_ledger
+from aidledger.sources.tables import INPUT_FORMAT_CONF
 
 
 def tables_root(spark: SparkSession) -> str:
@@ -40,13 +41,14 @@ def _apply(spark: SparkSession, job: str, result: ops.Upkeep) -> DataFrame:
 # Loads --------------------------------------------------------------------
 
 
-def ingest_ledger(spark: SparkSession, base: str, fmt: str = "parquet") -> DataFrame:
+def ingest_ledger(spark: SparkSession, base: str, fmt: str | None = None) -> DataFrame:
     """Load the transaction export into the typed ledger table.
 
     Nothing is dropped or changed except a missing admin cost, which becomes
     0.00.  The table is written clustered by date (see `write_ledger`), and
     the null counts staff check first are recorded beside it.
     """
+    fmt = fmt or spark.conf.get(INPUT_FORMAT_CONF, "parquet")
     run = Run(spark, "ingest_ledger")
     path = write_ledger(read_ledger(spark, f"{base}/ledger.{fmt}", fmt, fill_admin_cost=True), run.path("ledger"))
     ledger = read_ledger(spark, path)
@@ -58,14 +60,16 @@ def ingest_ledger(spark: SparkSession, base: str, fmt: str = "parquet") -> DataF
     return ledger
 
 
-def ingest_wallets(spark: SparkSession, base: str, fmt: str = "parquet") -> DataFrame:
+def ingest_wallets(spark: SparkSession, base: str, fmt: str | None = None) -> DataFrame:
     """Load the wallet export (three document shapes) into one typed snapshot."""
+    fmt = fmt or spark.conf.get(INPUT_FORMAT_CONF, "parquet")
     run = Run(spark, "ingest_wallets")
     return run.table(read_wallets(spark, f"{base}/wallets.{fmt}", fmt), "wallets")
 
 
-def ingest_donations(spark: SparkSession, base: str, fmt: str = "parquet") -> DataFrame:
+def ingest_donations(spark: SparkSession, base: str, fmt: str | None = None) -> DataFrame:
     """Load recorded donations into the typed donations table."""
+    fmt = fmt or spark.conf.get(INPUT_FORMAT_CONF, "parquet")
     run = Run(spark, "ingest_donations")
     return run.table(read_table(spark, f"{base}/donations.{fmt}", "donations", fmt), "donations")
 

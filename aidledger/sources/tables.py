@@ -105,13 +105,21 @@ def read_referral_feed(spark: SparkSession, path: str, fmt: str = "parquet") ->
     return read_table(spark, path, "referral_feed", fmt)
 
 
+INPUT_FORMAT_CONF = "spark.aidledger.inputFormat"
+
+
 class Tables:
-    """Lazy access to the tables stored as `<base>/<name>.<fmt>`."""
+    """Lazy access to the tables stored as `<base>/<name>.<fmt>`.
+
+    The format defaults to the session setting `spark.aidledger.inputFormat`
+    (parquet when unset), so every job can run over JSON-lines or CSV
+    exports as well.
+    """
 
-    def __init__(self, spark: SparkSession, base: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, base: str, fmt: str | None = None):
         self.spark = spark
         self.base = base.rstrip("/")
-        self.fmt = fmt
+        self.fmt = fmt or spark.conf.get(INPUT_FORMAT_CONF, "parquet")
 
     def path(self, name: str) -> str:
         return f"{self.base}/{name}.{self.fmt}"

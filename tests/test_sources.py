@@ -105,3 +105,20 @@ def test_date_partitioned_ledger_prunes_and_round_trips(spark, sf_small):
     plan = ranged._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(date" in plan
     assert ranged.count() == transactions_between(original, "2022-01-01", "2022-03-31").count()
+
+
+def test_jobs_run_over_json_exports(spark, sf_small):
+    from aidledger.plans import reports
+    from aidledger.sources.tables import INPUT_FORMAT_CONF
+    from tests.helpers import multiset
+
+    folder = tempfile.mkdtemp(prefix="json-tables-")
+    for table in ("ledger", "voucher_feed", "provider_feed", "referral_feed"):
+        spark.read.parquet(f"{sf_small}/{table}.parquet").write.json(f"{folder}/{table}.json")
+    expected = multiset(reports.net_balance(spark, sf_small).collect())
+    spark.conf.set(INPUT_FORMAT_CONF, "json")
+    try:
+        got = multiset(reports.net_balance(spark, folder).collect())
+    finally:
+        spark.conf.unset(INPUT_FORMAT_CONF)
+    assert got == expected
