@@ -162,18 +162,20 @@ def match_kth(
     are first cut to the keys some request names.
     """
     keys = list(keys)
-    wanted = requests.select(*[F.col(k).alias(f"_w_{k}") for k in keys]).distinct()
-    named = rows.join(wanted, null_safe_keys(rows, wanted, [(k, f"_w_{k}") for k in keys]), "left_semi")
-    numbered_rows = row_number_by(named.select(*keys, *row_columns), keys, ["seq"], out="_k").select(
-        *[F.col(k).alias(f"_r_{k}") for k in keys],
-        F.col("_k").alias("_r_k"),
+    wanted_names = [f"_want_key{i}" for i in range(len(keys))]
+    row_names = [f"_row_key{i}" for i in range(len(keys))]
+    wanted = requests.select(*[F.col(k).alias(w) for k, w in zip(keys, wanted_names)]).distinct()
+    named = rows.join(wanted, null_safe_keys(rows, wanted, list(zip(keys, wanted_names))), "left_semi")
+    numbered_rows = row_number_by(named.select(*keys, *row_columns), keys, ["seq"], out="_kth").select(
+        *[F.col(k).alias(r) for k, r in zip(keys, row_names)],
+        F.col("_kth").alias("_row_kth"),
         *[F.col(c).alias(f"removed_{c}") for c in row_columns],
     )
-    numbered_reqs = row_number_by(requests, keys, ["seq"], out="_k")
-    cond = null_safe_keys(numbered_reqs, numbered_rows, [(k, f"_r_{k}") for k in keys]) & (
-        numbered_reqs["_k"] == numbered_rows["_r_k"]
+    numbered_reqs = row_number_by(requests, keys, ["seq"], out="_kth")
+    cond = null_safe_keys(numbered_reqs, numbered_rows, list(zip(keys, row_names))) & (
+        numbered_reqs["_kth"] == numbered_rows["_row_kth"]
     )
-    return numbered_reqs.join(numbered_rows, cond, "left").drop(*[f"_r_{k}" for k in keys], "_r_k", "_k")
+    return numbered_reqs.join(numbered_rows, cond, "left").drop(*row_names, "_row_kth", "_kth")
 
 
 def reverse_allocations(

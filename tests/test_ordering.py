@@ -67,3 +67,28 @@ def test_running_sum_plan_has_no_single_task_window(spark):
     df = spark.range(100).select(F.col("id").alias("seq"), F.lit("s").alias("k"), (F.col("id") % 3).alias("v"))
     plan = running_sum(df, "v", ["seq"], ["k"], num_slices=4)._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_match_kth_pairs_like_brute_force(spark, seed):
+    from aidledger.operators.wallets import match_kth
+
+    rnd = random.Random(seed)
+    keys = ["a", "b", None]
+    requests = [(s, rnd.choice(keys), rnd.choice([1, None])) for s in rnd.sample(range(1, 400), 60)]
+    rows = [(s, rnd.choice(keys), rnd.choice([1, None]), rnd.randint(1, 9)) for s in rnd.sample(range(1, 400), 80)]
+    req_df = spark.createDataFrame(requests, "seq long, k string, j int")
+    row_df = spark.createDataFrame(rows, "seq long, k string, j int, v int")
+    got = {r.seq: (r.removed_seq, r.removed_v) for r in match_kth(req_df, row_df, ["k", "j"], ["seq", "v"]).collect()}
+
+    expected = {}
+    by_key_rows: dict = {}
+    for seq, k, j, v in sorted(rows):
+        by_key_rows.setdefault((k, j), []).append((seq, v))
+    taken: dict = {}
+    for seq, k, j in sorted(requests):
+        n = taken.get((k, j), 0)
+        candidates = by_key_rows.get((k, j), [])
+        expected[seq] = candidates[n] if n < len(candidates) else (None, None)
+        taken[(k, j)] = n + 1
+    assert got == expected
