@@ -268,6 +268,17 @@ def tagged_flows(spark: SparkSession, base: str) -> DataFrame:
     return analytics.tagged_flows(t.ledger(), _funding(t))
 
 
+def cumulative_outflows(spark: SparkSession, base: str) -> DataFrame:
+    """Money sent out by funders to date: one end-of-day point per date over
+    the funders' ledger outflows, in whole pounds truncated per row."""
+    return analytics.daily_cumulative(analytics.funder_outflows(Tables(spark, base).ledger()))
+
+
+def spend_by_month_recipient(spark: SparkSession, base: str) -> DataFrame:
+    """Store spend by month of the year, split by recipient (years pooled)."""
+    return analytics.spend_by_month(_spend(Tables(spark, base)), "recipient")
+
+
 def spend_by_type(spark: SparkSession, base: str) -> DataFrame:
     """Bar-chart table: total store spend by voucher type (null type its own bar)."""
     return analytics.spend_by(_spend(Tables(spark, base)), "type")
