@@ -79,8 +79,19 @@ def store_account(
 
     Rows with no date or no value drop; a send is negated after truncation.
     """
+    account = running_sum(account_entries(ledger, stores, start, end), "value", ["date", "seq", "_dir_rank"], ["store"])
+    return account.drop("_dir_rank")
+
+
+def account_entries(
+    ledger: DataFrame,
+    stores: Sequence[str] = config.ACCOUNT_STORES,
+    start: str = config.REPORT_START,
+    end: str = config.ACCOUNT_END,
+) -> DataFrame:
+    """The signed whole-pound rows of each store account, before the running total."""
     moves = store_movements(transactions_between(ledger, start, end).where(F.col("value").isNotNull()), stores)
-    pounds = moves.select(
+    return moves.select(
         "store",
         "seq",
         "direction",
@@ -91,15 +102,14 @@ def store_account(
         "txn_type",
         (whole_pounds("value") * F.col("_sign")).alias("value"),
     )
-    account = running_sum(pounds, "value", ["date", "seq", "_dir_rank"], ["store"])
-    return account.drop("_dir_rank")
 
 
 def final_total(account: DataFrame) -> DataFrame:
     """Closing figure of each store account.
 
     The last running total equals the sum of the account's values, so this
-    is one aggregate with map-side combine rather than a sort.
+    is one aggregate with map-side combine over the account rows (with or
+    without their running total) rather than a sort.
     """
     return account.groupBy("store").agg(
         F.count(F.lit(1)).alias("n_rows"), F.sum("value").cast("long").alias("final_total")

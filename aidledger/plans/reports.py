@@ -44,7 +44,7 @@ def store_movements(spark: SparkSession, base: str) -> DataFrame:
 
 def final_total(spark: SparkSession, base: str) -> DataFrame:
     """Closing figure and row count of each store account."""
-    return statements.final_total(statements.store_account(Tables(spark, base).ledger()))
+    return statements.final_total(statements.account_entries(Tables(spark, base).ledger()))
 
 
 def all_transactions_report(spark: SparkSession, base: str) -> DataFrame:
