@@ -194,9 +194,8 @@ def staff_audit_report(spark: SparkSession, base: str) -> DataFrame:
         "unknown_stores": (audits.unknown_stores(ledger), ["seq"]),
         "papdale_receipts": (statements.store_receipts(ledger), ["date", "seq"]),
     }
-    written = run.tables({name: df for name, (df, _) in tables.items()})
-    run.csvs({name: (written[name], order if name == "papdale_receipts" else ()) for name, (_, order) in tables.items()})
-    counts = written
+    counts = run.tables({name: df for name, (df, _) in tables.items()})
+    run.csvs({name: (counts[name], order if name == "papdale_receipts" else ()) for name, (_, order) in tables.items()})
     totals = run.table(audits.net_balance(audits.total_income(_funding(t)), audits.total_spend(ledger)), "totals")
     summary = None
     for name, df in counts.items():
