@@ -92,3 +92,12 @@ def test_match_kth_pairs_like_brute_force(spark, seed):
         expected[seq] = candidates[n] if n < len(candidates) else (None, None)
         taken[(k, j)] = n + 1
     assert got == expected
+
+
+def test_one_hot_key_is_cut_into_balanced_slices(spark):
+    from aidledger.operators.ordering import _slices
+
+    df = spark.range(1, 4001).select(F.col("id").alias("seq"), F.lit("Papdale").alias("store"), (F.col("id") % 7).alias("day"))
+    sizes = [r["count"] for r in _slices(df, ["store", "day", "seq"], 8).groupBy("_slice").count().collect()]
+    assert len(sizes) == 8
+    assert max(sizes) <= 2 * 4000 / 8
