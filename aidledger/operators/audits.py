@@ -144,7 +144,7 @@ def total_income(funding: DataFrame) -> DataFrame:
 
 def net_balance(income: DataFrame, spend: DataFrame) -> DataFrame:
     """Income minus spend, rounded half-to-even to pence; one row."""
-    both = income.crossJoin(spend)
+    both = income.select("total_income", spend.select("total_spend").scalar().alias("total_spend"))
     return both.select(
         "total_income",
         "total_spend",

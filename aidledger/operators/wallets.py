@@ -47,17 +47,12 @@ class Upkeep:
     appended: dict[str, DataFrame]
 
 
-def _max_seq(df: DataFrame) -> DataFrame:
-    return df.agg(F.coalesce(F.max("seq"), F.lit(0)).cast("long").alias("_base"))
-
-
 def append_after(existing: DataFrame, rows: DataFrame, order: str = "seq") -> DataFrame:
     """Give `rows` new seq values continuing after the largest seq of `existing`,
-    in `order` order (1-based rank)."""
+    in `order` order (1-based rank).  The largest seq is a scalar subquery."""
+    base = existing.agg(F.coalesce(F.max("seq"), F.lit(0)).cast("long")).scalar()
     ranked = row_number_by(rows, [], [order], out="_rank")
-    return ranked.crossJoin(F.broadcast(_max_seq(existing))).withColumn(
-        "seq", (F.col("_base") + F.col("_rank")).cast("long")
-    ).drop("_rank", "_base")
+    return ranked.withColumn("seq", (base + F.col("_rank")).cast("long")).drop("_rank")
 
 
 def apply_type_deltas(

@@ -197,12 +197,11 @@ def staff_audit_report(spark: SparkSession, base: str) -> DataFrame:
     counts = run.tables({name: df for name, (df, _) in tables.items()})
     run.csvs({name: (counts[name], order if name == "papdale_receipts" else ()) for name, (_, order) in tables.items()})
     totals = run.table(audits.net_balance(audits.total_income(_funding(t)), audits.total_spend(ledger)), "totals")
-    summary = None
-    for name, df in counts.items():
-        one = df.agg(F.count(F.lit(1)).alias(name))
-        summary = one if summary is None else summary.crossJoin(one)
-    return summary.crossJoin(totals).select(
-        *counts.keys(), "total_spend", "total_income", "net_balance"
+    return totals.select(
+        *[df.agg(F.count(F.lit(1))).scalar().alias(name) for name, df in counts.items()],
+        "total_spend",
+        "total_income",
+        "net_balance",
     )
 
 
