@@ -155,18 +155,19 @@ def net_balance(income: DataFrame, spend: DataFrame) -> DataFrame:
 def distinct_values(ledger: DataFrame, columns: Sequence[str] = ("type", "txn_type", "sender")) -> DataFrame:
     """Distinct values per column in first-seen order, null counted as a value.
 
-    Senders are as many as clients, so the position is a running count over
-    range slices rather than a single-task window.
+    One scan emits a (column, value) pair per row and column, and one
+    aggregate keeps the smallest seq of each.  Senders are as many as
+    clients, so the position is a running count over range slices rather
+    than a single-task window.
     """
-    parts = [
-        ledger.groupBy(c).agg(F.min("seq").alias("first_seq")).select(
-            F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"), "first_seq"
-        )
-        for c in columns
-    ]
-    firsts = parts[0]
-    for p in parts[1:]:
-        firsts = firsts.unionByName(p)
+    pairs = F.array(
+        *[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns]
+    )
+    firsts = (
+        ledger.select("seq", F.inline(pairs))
+        .groupBy("column_name", "value")
+        .agg(F.min("seq").alias("first_seq"))
+    )
     ranked = row_number_by(firsts, ["column_name"], ["first_seq"], out="position")
     return ranked.select("column_name", "value", "first_seq", F.col("position").cast("int").alias("position"))
 
