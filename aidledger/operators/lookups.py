@@ -184,3 +184,30 @@ def wallet_conflicts(wallet_requests: DataFrame, wallets: DataFrame) -> DataFram
         F.col("_name").isNotNull(), F.lit("username_taken")
     )
     return flagged.select("seq", "urn", "username", conflict.alias("conflict"))
+
+
+def party_transactions_on_day(ledger: DataFrame, party: str, day: str) -> DataFrame:
+    """What one party sent and received on one date (the single-form lookup).
+
+    Either list may be empty; a self-transfer appears in both.
+    """
+    one = ledger.sparkSession.createDataFrame([(0, party, day)], "seq long, recipient string, date string")
+    request = one.select("seq", "recipient", F.col("date").cast("date").alias("date"))
+    return transactions_on_day(request, ledger).drop("request_seq")
+
+
+def allocation_for(ledger: DataFrame, recipient: str, type_: str, day: str, time: str) -> DataFrame:
+    """The award an undo form points at: the lowest-seq row with these fields."""
+    rows = ledger.where(
+        (F.col("recipient") == recipient)
+        & (F.col("type") == type_)
+        & (F.col("date") == F.lit(day).cast("date"))
+        & (F.col("time") == time)
+    )
+    return first_per_key(rows.withColumn("_one", F.lit(1)), ["_one"]).drop("_one")
+
+
+def funder_donations_on_day(donations: DataFrame, funder: str, day: str, time: str | None = None) -> DataFrame:
+    """A funder's donations on one date, optionally within one HH:MM minute."""
+    rows = donations.where((F.col("funded_by") == funder) & (F.col("date") == F.lit(day).cast("date")))
+    return rows if time is None else rows.where(F.col("time") == time)

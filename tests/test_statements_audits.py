@@ -223,3 +223,14 @@ def test_tagged_flows_drop_null_values(ledger, spark):
     funding = spark.createDataFrame([(10, d("2022-01-01"), m("9.99"), "OICNew")], "seq bigint, date date, value decimal(18,2), funded_by string")
     got = analytics.tagged_flows(ledger, funding).where(F.col("series") == "Funds").collect()
     assert [(r.source_seq, r.value) for r in got] == [(10, 9)]
+
+
+def test_single_form_lookups(ledger, spark):
+    from aidledger.operators import lookups
+
+    got = {(r.role, r.seq) for r in lookups.party_transactions_on_day(ledger, "C1", "2022-01-06").collect()}
+    assert got == {("sent", 2), ("received", 3)}
+    (first,) = lookups.allocation_for(
+        ledger.withColumn("time", F.lit("10:00")), "Papdale", "Electricity", "2022-02-01", "10:00"
+    ).collect()
+    assert first.seq == 4
