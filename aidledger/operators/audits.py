@@ -61,6 +61,19 @@ def date_lists(ledger: DataFrame, key: str = "sender", month_first: bool = False
     )
 
 
+def date_positions(ledger: DataFrame, key: str = "recipient", month_first: bool = False) -> DataFrame:
+    """The long form of a dates list: (key, position, date) for every row.
+
+    Position is the row's 1-based place among its key's rows in seq order,
+    numbered over range slices, so even a store's whole history is spread
+    over many tasks; the list form (`date_lists`) must hold it in one row.
+    """
+    fmt = format_month_first if month_first else format_day_first
+    rows = ledger.where(F.col(key).isNotNull()).select(key, "seq", "date")
+    numbered = row_number_by(rows, [key], ["seq"], out="position")
+    return numbered.select(key, "position", fmt("date").alias("date"))
+
+
 def repeat_clients(ledger: DataFrame, min_count: int = 2, exclude: Sequence[str] = ()) -> DataFrame:
     """Parties issued at least `min_count` coded transactions.
 

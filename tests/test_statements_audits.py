@@ -234,3 +234,11 @@ def test_single_form_lookups(ledger, spark):
         ledger.withColumn("time", F.lit("10:00")), "Papdale", "Electricity", "2022-02-01", "10:00"
     ).collect()
     assert first.seq == 4
+
+
+def test_date_positions_match_the_lists(ledger):
+    lists = {r.sender: r.dates for r in audits.date_lists(ledger).collect()}
+    positions = {}
+    for r in audits.date_positions(ledger, "sender").collect():
+        positions.setdefault(r.sender, {})[r.position] = r.date
+    assert {k: [v[i] for i in sorted(v)] for k, v in positions.items()} == lists
