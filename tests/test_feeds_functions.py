@@ -127,3 +127,32 @@ def test_outer_merge_funding_matches_brute_force(spark, data_root, folder):
         expected[key] = merged(merged(counts[0][key], counts[1][key]), counts[2][key])
     got = collections.Counter(tuple(r) for r in reports.outer_merge_funding(spark, str(data_root / folder)).collect())
     assert got == +expected
+
+
+def test_parse_feed_date_against_python_rules(spark):
+    import datetime
+    import random
+    import re
+
+    rnd = random.Random(11)
+    texts = []
+    for _ in range(400):
+        day, month, year = rnd.randint(0, 35), rnd.randint(0, 14), rnd.randint(1000, 9999)
+        pad = rnd.random() < 0.5
+        text = f"{day:02d}/{month:02d}/{year}" if pad else f"{day}/{month}/{year}"
+        if rnd.random() < 0.2:
+            text = rnd.choice([text + " ", "x" + text, text.replace("/", "-"), text[:-2], f"{day}/{month}/{year % 100}"])
+        texts.append(text)
+
+    def expected(text):
+        if not re.fullmatch(r"[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}", text):
+            return None
+        d_, m_, y_ = (int(p) for p in text.split("/"))
+        try:
+            return datetime.date(y_, m_, d_)
+        except ValueError:
+            return None
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r.x for r in df.select(parse_feed_date("t").alias("x")).collect()]
+    assert got == [expected(t) for t in texts]
