@@ -113,67 +113,83 @@ def client_statements_export(spark: SparkSession, base: str) -> DataFrame:
 
 
 def repeat_clients(spark: SparkSession, base: str) -> DataFrame:
+    """Parties issued at least `min_count` coded transactions."""
     return audits.repeat_clients(Tables(spark, base).ledger())
 
 
 def duplicate_codes(spark: SparkSession, base: str) -> DataFrame:
+    """Non-null codes used on at least `min_count` rows, with their dates (day first)."""
     return audits.duplicate_codes(Tables(spark, base).ledger())
 
 
 def missing_dates(spark: SparkSession, base: str) -> DataFrame:
+    """Undated rows, before any cleanup or dedupe."""
     return audits.missing_dates(Tables(spark, base).ledger())
 
 
 def unknown_stores(spark: SparkSession, base: str) -> DataFrame:
+    """Spend rows whose recipient is still not a known store after name cleanup."""
     return audits.unknown_stores(Tables(spark, base).ledger())
 
 
 def total_spend(spark: SparkSession, base: str) -> DataFrame:
+    """Sum of values plus sum of admin costs over the deduplicated ledger."""
     return audits.total_spend(Tables(spark, base).ledger())
 
 
 def total_income(spark: SparkSession, base: str) -> DataFrame:
+    """Funding received in whole pounds, truncated per row."""
     return audits.total_income(_funding(Tables(spark, base)))
 
 
 def net_balance(spark: SparkSession, base: str) -> DataFrame:
+    """Income minus spend, rounded half-to-even to pence; one row."""
     t = Tables(spark, base)
     return audits.net_balance(audits.total_income(_funding(t)), audits.total_spend(t.ledger()))
 
 
 def issue_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Coded transactions per recipient, for recipients with at least `min_count`."""
     return audits.issue_counts(Tables(spark, base).ledger())
 
 
 def recipient_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Total value per recipient, truncated to whole pounds after summing."""
     return audits.recipient_totals(Tables(spark, base).ledger())
 
 
 def date_lists(spark: SparkSession, base: str) -> DataFrame:
+    """For each non-null `key`, its row count and dates in seq order."""
     return audits.date_lists(Tables(spark, base).ledger(), "sender")
 
 
 def distinct_values(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct values per column in first-seen order, null counted as a value."""
     return audits.distinct_values(Tables(spark, base).ledger())
 
 
 def dedupe_transactions(spark: SparkSession, base: str) -> DataFrame:
+    """The lowest-seq row per code; all null codes count as one code."""
     return audits.dedupe_transactions(Tables(spark, base).ledger())
 
 
 def normalise_ledger(spark: SparkSession, base: str) -> DataFrame:
+    """Fold store, funder and delivery spellings with the fixed alias lists."""
     return audits.normalise_ledger(Tables(spark, base).ledger())
 
 
 def party_flows(spark: SparkSession, base: str) -> DataFrame:
+    """Per party: count and exact value received and sent, net, first and last date."""
     return audits.party_flows(Tables(spark, base).ledger())
 
 
 def used_before_allocated(spark: SparkSession, base: str) -> DataFrame:
+    """Vouchers recorded as collected before they were allocated."""
     return audits.used_before_allocated(Tables(spark, base).voucher_feed())
 
 
 def wallet_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Each party wallet's balance per type against the ledger's net flow for it."""
     t = Tables(spark, base)
     return upkeep_ops.wallet_reconciliation(t.wallets(), t.ledger())
 
@@ -209,59 +225,73 @@ def staff_audit_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def store_spend(spark: SparkSession, base: str) -> DataFrame:
+    """The public spend view: rows received by a store or `Unknown`."""
     return _spend(Tables(spark, base))
 
 
 def client_awards(spark: SparkSession, base: str) -> DataFrame:
+    """Rows whose recipient is not a store; null and `Unknown` recipients stay."""
     return analytics.client_awards(Tables(spark, base).ledger())
 
 
 def funder_outflows(spark: SparkSession, base: str) -> DataFrame:
+    """Rows sent by a funder, in the funding table's shape."""
     return analytics.funder_outflows(Tables(spark, base).ledger())
 
 
 def spend_by(spark: SparkSession, base: str) -> DataFrame:
+    """Bar heights: total value by one column (null is its own bar)."""
     return analytics.spend_by(_spend(Tables(spark, base)), "delivery_method")
 
 
 def spend_by_group(spark: SparkSession, base: str) -> DataFrame:
+    """Grouped bars: total value by `x`, split by `colour` (which may equal `x`)."""
     return analytics.spend_by_group(_spend(Tables(spark, base)), "recipient", "type")
 
 
 def funding_by(spark: SparkSession, base: str) -> DataFrame:
+    """Total funding by funder (aliases not merged) or by date."""
     return analytics.funding_by(_funding(Tables(spark, base)), "funded_by")
 
 
 def spend_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """Total value by month of year (years pooled), split by `colour`."""
     return analytics.spend_by_month(_spend(Tables(spark, base)), "type")
 
 
 def monthly_box_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Quartiles and whiskers of single spend values per month of year."""
     return analytics.monthly_box_stats(_spend(Tables(spark, base)))
 
 
 def monthly_outliers(spark: SparkSession, base: str) -> DataFrame:
+    """Spend rows beyond 1.5 IQR of their month's quartiles (the box plot's points)."""
     return analytics.monthly_outliers(_spend(Tables(spark, base)))
 
 
 def scatter_points(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct (x, y) points with the number of rows at each."""
     return analytics.scatter_points(_spend(Tables(spark, base)), "date", "value")
 
 
 def cumulative_funding(spark: SparkSession, base: str) -> DataFrame:
+    """Funding received to date."""
     return analytics.cumulative_funding(_funding(Tables(spark, base)))
 
 
 def cumulative_awards(spark: SparkSession, base: str) -> DataFrame:
+    """Awards made to date, over client awards."""
     return analytics.cumulative_awards(Tables(spark, base).ledger())
 
 
 def funding_vs_awards(spark: SparkSession, base: str) -> DataFrame:
+    """Both curves in one table; each series accumulates only its own rows."""
     t = Tables(spark, base)
     return analytics.funding_vs_awards(_funding(t), t.ledger())
 
 
 def tagged_flows(spark: SparkSession, base: str) -> DataFrame:
+    """Award and funding movements as labelled (date, whole-pound value) rows."""
     t = Tables(spark, base)
     return analytics.tagged_flows(t.ledger(), _funding(t))
 
@@ -294,10 +324,12 @@ def spend_by_month_year(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_monthly_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate quantiles of spend values per calendar month."""
     return analytics.approx_monthly_quantiles(_spend(Tables(spark, base)))
 
 
 def approx_distinct_recipients(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate distinct award recipients per calendar month (HyperLogLog++)."""
     return analytics.approx_distinct_recipients(Tables(spark, base).ledger())
 
 
@@ -341,43 +373,53 @@ def public_dashboard_refresh(spark: SparkSession, base: str) -> DataFrame:
 
 
 def voucher_funding(spark: SparkSession, base: str) -> DataFrame:
+    """One funding row per voucher, on its allocation date."""
     return feeds.voucher_funding(Tables(spark, base).voucher_feed())
 
 
 def provider_payments(spark: SparkSession, base: str) -> DataFrame:
+    """Client payments of the provider statement, typed."""
     return feeds.provider_payments(Tables(spark, base).provider_feed())
 
 
 def provider_funding(spark: SparkSession, base: str) -> DataFrame:
+    """Provider top-ups ('Shop' lines) as funding from the provider's funder."""
     return feeds.provider_funding(Tables(spark, base).provider_feed())
 
 
 def referral_funding(spark: SparkSession, base: str) -> DataFrame:
+    """One funding row per fuel-bank referral."""
     return feeds.referral_funding(Tables(spark, base).referral_feed())
 
 
 def all_funding(spark: SparkSession, base: str) -> DataFrame:
+    """Voucher, top-up and (optionally) referral funding rows, all kept."""
     return _funding(Tables(spark, base))
 
 
 def voucher_to_ledger(spark: SparkSession, base: str) -> DataFrame:
+    """Two legs per voucher, both on the allocation date: funder -> client (feed seq) and client -> store (code + '_1')."""
     return feeds.voucher_to_ledger(Tables(spark, base).voucher_feed())
 
 
 def provider_to_ledger(spark: SparkSession, base: str) -> DataFrame:
+    """Two legs per provider payment: funder -> client and client -> provider store."""
     return feeds.provider_to_ledger(feeds.provider_payments(Tables(spark, base).provider_feed()))
 
 
 def referral_to_ledger(spark: SparkSession, base: str) -> DataFrame:
+    """The award leg of each referral: fuel bank -> client, electricity."""
     return feeds.referral_to_ledger(Tables(spark, base).referral_feed())
 
 
 def own_funded_ledger(spark: SparkSession, base: str) -> DataFrame:
+    """Voucher legs plus provider legs."""
     t = Tables(spark, base)
     return feeds.own_funded_ledger(t.voucher_feed(), t.provider_feed())
 
 
 def outer_merge_funding(spark: SparkSession, base: str) -> DataFrame:
+    """Stack (date, value, funded_by) rows the way chained full outer merges do."""
     t = Tables(spark, base)
     trip = ["date", "value", "funded_by"]
     return feeds.outer_merge_funding(
@@ -418,49 +460,59 @@ def historic_store_account(spark: SparkSession, base: str) -> DataFrame:
 
 
 def transactions_on_day(spark: SparkSession, base: str) -> DataFrame:
+    """For each undo request, what its client sent and received on its date."""
     t = Tables(spark, base)
     return lookups.transactions_on_day(t.table("reversal_requests"), t.ledger())
 
 
 def find_allocation(spark: SparkSession, base: str) -> DataFrame:
+    """For each undo request, the lowest-seq ledger row equal on `keys` (null equals null)."""
     t = Tables(spark, base)
     return lookups.find_allocation(t.table("reversal_requests"), t.ledger())
 
 
 def find_wallets(spark: SparkSession, base: str) -> DataFrame:
+    """Every wallets row whose urn some request names (each row once)."""
     t = Tables(spark, base)
     return lookups.find_wallets(t.table("settlement_requests"), t.wallets())
 
 
 def find_vouchers(spark: SparkSession, base: str) -> DataFrame:
+    """The lowest-seq voucher for each code named by a removal request."""
     t = Tables(spark, base)
     return lookups.find_vouchers(t.table("voucher_requests"), t.voucher_feed())
 
 
 def donations_on_day(spark: SparkSession, base: str) -> DataFrame:
+    """For each reversal request, every donation of its funder on its date."""
     t = Tables(spark, base)
     return lookups.donations_on_day(t.table("donation_requests"), t.donations())
 
 
 def donation_history(spark: SparkSession, base: str) -> DataFrame:
+    """A funder's donations, newest first (undated last), with their position."""
     return lookups.donation_history(Tables(spark, base).donations(), "Foodbank")
 
 
 def unused_codes(spark: SparkSession, base: str) -> DataFrame:
+    """Requests whose code is null or not yet in the ledger."""
     t = Tables(spark, base)
     return lookups.unused_codes(t.table("allocation_requests"), t.ledger())
 
 
 def attach_balance(spark: SparkSession, base: str) -> DataFrame:
+    """Each request's recipient and house balance for the requested type."""
     t = Tables(spark, base)
     joined = lookups.attach_balance(t.table("allocation_requests"), t.wallets())
     return joined.select("seq", "recipient", "type", "recipient_balance", "house_balance", "has_wallet")
 
 
 def wallet_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each opening request's urn or username is already taken by a wallet."""
     t = Tables(spark, base)
     return lookups.wallet_conflicts(t.table("wallet_requests"), t.wallets())
 
 
 def wallet_balances(spark: SparkSession, base: str) -> DataFrame:
+    """Long form: one row per wallets row and balance field that holds a value."""
     return lookups.wallet_balances(Tables(spark, base).wallets())
