@@ -122,3 +122,24 @@ def test_jobs_run_over_json_exports(spark, sf_small):
     finally:
         spark.conf.unset(INPUT_FORMAT_CONF)
     assert got == expected
+
+
+def test_session_folders_follow_the_settings(spark):
+    from aidledger.session import checkpoint_dir, output_root, run_dir
+
+    assert "/checkpoints/" in checkpoint_dir(spark)
+    assert output_root(spark) == spark.conf.get("spark.aidledger.outputDir").rstrip("/")
+    first, second = run_dir(spark, "job"), run_dir(spark, "job")
+    assert first != second and first.startswith(output_root(spark))
+
+
+def test_export_per_key_writes_one_folder_per_value(spark):
+    from aidledger.sources import export_csv_per_key
+
+    folder = tempfile.mkdtemp(prefix="per-key-")
+    df = spark.createDataFrame([("C1", 2, "b"), ("C1", 1, "a"), ("C2", 1, "c")], "recipient string, seq long, x string")
+    path = export_csv_per_key(df, f"{folder}/out", "recipient", ["seq"])
+    names = sorted(p.name for p in Path(path).iterdir() if p.name.startswith("recipient="))
+    assert names == ["recipient=C1", "recipient=C2"]
+    c1 = spark.read.option("header", True).csv(f"{path}/recipient=C1").collect()
+    assert [r.x for r in c1] == ["a", "b"]
