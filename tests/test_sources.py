@@ -141,5 +141,7 @@ def test_export_per_key_writes_one_folder_per_value(spark):
     path = export_csv_per_key(df, f"{folder}/out", "recipient", ["seq"])
     names = sorted(p.name for p in Path(path).iterdir() if p.name.startswith("recipient="))
     assert names == ["recipient=C1", "recipient=C2"]
-    c1 = spark.read.option("header", True).csv(f"{path}/recipient=C1").collect()
-    assert [r.x for r in c1] == ["a", "b"]
+    # Part files are numbered in sort order; read them in that order.
+    parts = sorted(p for p in Path(f"{path}/recipient=C1").iterdir() if p.name.startswith("part-"))
+    c1 = [line.split(",")[-1] for part in parts for line in part.read_text().splitlines()[1:]]
+    assert c1 == ["a", "b"]
