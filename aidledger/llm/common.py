@@ -12,6 +12,8 @@ from pyspark.sql.types import StructField, StructType
 from aidledger.session import run_dir
 
 HELD_OUT_FOLDS = 5
+# Texts that a Python task holds in decoded form at a time.
+ROWS_AT_ONCE = 1024
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,9 +56,11 @@ def add_columns(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         apply = prepare()
-        for batch in batches:
-            added = apply(batch.column(at).to_pylist())
-            yield pa.RecordBatch.from_arrays([*batch.columns, *added], names=names)
+        for whole in batches:
+            for start in range(0, whole.num_rows, ROWS_AT_ONCE):
+                batch = whole.slice(start, ROWS_AT_ONCE)
+                added = apply(batch.column(at).to_pylist())
+                yield pa.RecordBatch.from_arrays([*batch.columns, *added], names=names)
 
     return source.mapInArrow(run, schema)
 
