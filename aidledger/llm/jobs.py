@@ -12,6 +12,7 @@ from aidledger.llm.bpe import encode_and_decode
 from aidledger.llm.common import held_out, read_table
 from aidledger.llm.quality import score_quality
 from aidledger.llm.shards import read_documents, stored_keys, write_shards
+from aidledger.llm.simhash import group_near_copies
 from aidledger.llm.toxicity import score_toxicity
 from aidledger.session import run_dir
 
@@ -56,3 +57,9 @@ def digests(encoded: DataFrame) -> DataFrame:
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint and near-copy group of every document."""
+    grouped = group_near_copies(read_table(spark, folder, "documents"))
+    return grouped.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
