@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from aidledger.llm.bpe import encode_and_decode
 from aidledger.llm.common import held_out, read_table
+from aidledger.llm.decontamination import find_leaks
 from aidledger.llm.quality import score_quality
 from aidledger.llm.shards import read_documents, stored_keys, write_shards
 from aidledger.llm.simhash import group_near_copies
@@ -63,3 +64,8 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-copy group of every document."""
     grouped = group_near_copies(read_table(spark, folder, "documents"))
     return grouped.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items contained in documents, verbatim or with changed values."""
+    return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
