@@ -11,10 +11,14 @@ from pyspark.sql import functions as F
 from aidledger.llm.bpe import encode_and_decode
 from aidledger.llm.common import held_out, read_table
 from aidledger.llm.decontamination import find_leaks
+from aidledger.llm.extraction import extract_text
 from aidledger.llm.quality import score_quality
 from aidledger.llm.shards import read_documents, stored_keys, write_shards
 from aidledger.llm.simhash import group_near_copies
+from aidledger.llm.topk import top_products
 from aidledger.llm.toxicity import score_toxicity
+from aidledger.llm.urls import judge_urls
+from aidledger.llm.warc import read_archives, write_archives
 from aidledger.session import run_dir
 
 
@@ -51,12 +55,14 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return digests(encode_and_decode(documents, tokenizer_definition("word_bpe_49k.json")))
 
 
-def digests(encoded: DataFrame) -> DataFrame:
+def digests(encoded: DataFrame, *more: str) -> DataFrame:
+    """Number of ids, and SHA-256 of the ids in decimal and of the decoded text; `more` columns are kept."""
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+        *more,
     )
 
 
@@ -69,3 +75,30 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items contained in documents, verbatim or with changed values."""
     return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages into WARC archives and read the archives back."""
+    path = run_dir(spark, "page-archives")
+    files = write_archives(read_table(spark, folder, "pages"), path)
+    records = read_archives(spark, files, path, with_payload=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by its URL."""
+    judged = judge_urls(read_table(spark, folder, "pages").select("page_id", "url"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "ratio")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    return extract_text(read_table(spark, folder, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten largest inner products of every hundredth vector with all others."""
+    return top_products(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)

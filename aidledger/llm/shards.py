@@ -192,7 +192,7 @@ def write_shards(documents: DataFrame, definition: str, path: str, end_id: int =
                         rows.append((doc_id, copy, shard, place, len(ids), name))
                         parts.append(ids.astype("<u4" if wide else "<u2").tobytes())
                         place += len(ids)
-                    out = out or system.open_output_stream(f"{folder}/{name}")
+                    out = out or system.open_output_stream(f"{folder}/{name}", compression=None)
                     out.write(b"".join(parts))
                     types = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.string()]
                     yield pa.RecordBatch.from_arrays(
@@ -230,7 +230,7 @@ def write_index(places: DataFrame, buckets: int, path: str) -> None:
             entries["fingerprint"] = group["fingerprint"].to_numpy().view(np.uint64)
             entries["shard"], entries["place"], entries["length"] = group["shard"], group["place"], group["n_tokens"]
             data = pack_bucket(group["hash"].to_numpy().view(np.uint64), entries)
-            out = out or system.open_output_stream(f"{folder}/{name}")
+            out = out or system.open_output_stream(f"{folder}/{name}", compression=None)
             out.write(data)
             rows.append((bucket, name, at, len(data)))
             at += len(data)
@@ -323,7 +323,9 @@ def read_documents(keys: DataFrame, path: str, with_ids: bool = True) -> DataFra
                 out = batch[["doc_id", "copy", "start", "n_tokens"]].assign(ids_crc32=[zlib.crc32(x.tobytes()) for x in ids])
                 yield out.assign(ids=ids) if with_ids else out
 
-    places = find(keys, path).repartition("file", F.floor(F.col("place") / (READ_AHEAD // 4))).sortWithinPartitions("file", "place")
+    # The places are small but what they point to is not, so the number of tasks follows the payload.
+    files = max(1, keys.sparkSession.read.parquet(f"{path}/shards").count())
+    places = find(keys, path).repartition(files, "file", F.floor(F.col("place") / (READ_AHEAD // 4))).sortWithinPartitions("file", "place")
     return places.select("doc_id", "copy", "start", "n_tokens", "file", "place").mapInPandas(
         read, "doc_id long, copy int, start long, n_tokens long, ids_crc32 long" + ", ids array<long>" * with_ids
     )
