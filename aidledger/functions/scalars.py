@@ -106,7 +106,7 @@ def product_delivery(name: ColumnOrName) -> Column:
     """
     rest = after_first_space(name)
     last = F.regexp_extract(rest, r"(\S+)\s*$", 1)
-    return F.translate(last, "[]'", "")
+    return F.nullif(F.translate(last, "[]'", ""), F.lit(""))
 
 
 def spend_leg_code(c: ColumnOrName, suffix: str = config.SPEND_LEG_SUFFIX) -> Column:

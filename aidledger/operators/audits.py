@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aidledger import config
@@ -140,7 +140,10 @@ def total_spend(ledger: DataFrame) -> DataFrame:
 
     Both legs of a feed voucher count, as in the original report.
     """
-    firsts = first_per_key(ledger.select("seq", "txn_code", "value", "admin_cost"), ["txn_code"])
+    # One min_by per plain column: these stay in a hash aggregate, a struct would force sorting.
+    firsts = ledger.groupBy("txn_code").agg(
+        F.min_by("value", "seq").alias("value"), F.min_by("admin_cost", "seq").alias("admin_cost")
+    )
     return firsts.agg(
         (F.coalesce(F.sum("value"), F.lit(0)) + F.coalesce(F.sum("admin_cost"), F.lit(0)))
         .cast(TOTAL)
@@ -227,3 +230,51 @@ def used_before_allocated(feed: DataFrame) -> DataFrame:
     return parsed.where(days < 0).select(
         "seq", "voucher_code", "date_allocated", "date_collected", days.alias("days_until_used"), "urn", "store"
     )
+
+
+def ranked_dates(ledger: DataFrame, min_count: int = 2) -> DataFrame:
+    """Every date of repeat clients, repeated codes and senders, with the rank of their group.
+
+    A group's rank is 1 plus the number of groups in its list with a larger
+    count; ranks are found over the few distinct counts, not over the groups.
+    """
+    parts = []
+    for name, key, counted, least in (
+        ("repeat_clients", "recipient", F.count("txn_code"), min_count),
+        ("duplicate_codes", "txn_code", F.count(F.lit(1)), min_count),
+        ("senders", "sender", F.count(F.lit(1)), 1),
+    ):
+        rows = ledger.where(F.col(key).isNotNull()).select(F.col(key).alias("item"), "txn_code", "seq", "date")
+        groups = rows.groupBy("item").agg(counted.alias("n")).where(F.col("n") >= least)
+        larger = Window.orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, -1)
+        ranks = groups.groupBy("n").agg(F.count(F.lit(1)).alias("_groups")).select(
+            "n", (1 + F.coalesce(F.sum("_groups").over(larger), F.lit(0))).alias("rank")
+        )
+        kept = rows.join(groups.join(ranks, "n"), "item")
+        numbered = row_number_by(kept, ["item"], ["seq"], out="position")
+        parts.append(numbered.select(F.lit(name).alias("list"), "rank", "item", "n", F.col("position").cast("long").alias("position"), "seq", "date"))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def donation_balance_check(wallets: DataFrame, donations: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Balance of each funder wallet, what it was given, what it sent, and the difference."""
+    funders = (
+        wallets.where(F.col("urn").isNotNull()).groupBy("urn").agg(F.min_by("balance", "seq").alias("balance")).where(F.col("balance").isNotNull())
+    )
+
+    def summed(rows: DataFrame, party: str, total: str, count: str) -> DataFrame:
+        return rows.groupBy(F.col(party).alias("urn")).agg(
+            F.coalesce(F.sum("value"), F.lit(0)).cast(TOTAL).alias(total), F.count(F.lit(1)).alias(count)
+        )
+
+    joined = funders.join(summed(donations, "funded_by", "donated", "n_donations"), "urn", "left").join(
+        summed(ledger, "sender", "sent", "n_sent"), "urn", "left"
+    )
+    filled = joined.withColumns(
+        {c: F.coalesce(c, F.lit(0)).cast(kind) for c, kind in (("donated", TOTAL), ("sent", TOTAL), ("n_donations", "long"), ("n_sent", "long"))}
+    )
+    expected = (F.col("donated") - F.col("sent")).cast(TOTAL)
+    return filled.select(
+        "urn", "balance", "n_donations", "donated", "n_sent", "sent", expected.alias("expected_balance"),
+        (F.col("balance") - expected).cast(TOTAL).alias("difference"),
+    )

@@ -233,3 +233,30 @@ def outer_merge_funding(a: DataFrame, b: DataFrame, c: DataFrame) -> DataFrame:
     size = F.least(F.lit(chunk).cast("long"), F.col("_n") - F.col("_chunk") * chunk)
     spread = chunks.repartition("_chunk", *keys)
     return spread.select(*keys, F.explode(F.sequence(F.lit(1).cast("long"), size))).select(*keys)
+
+
+def feed_rejects(voucher_feed: DataFrame, provider_feed: DataFrame, referral_feed: DataFrame) -> DataFrame:
+    """Feed fields whose date or amount is null or unreadable: feed, seq, field, raw_value."""
+    product = first_word("product_name")
+    credit, balance_line = product == "Shop", product.isin("Starting", "End")
+    always, award = F.lit(True), ~F.coalesce(credit, F.lit(False))
+    checks = (
+        ("voucher_feed", voucher_feed, {"date_allocated": always, "value": always}, "date_allocated"),
+        ("referral_feed", referral_feed, {"date_submitted": always, "award_value": always}, "date_submitted"),
+        (
+            "provider_feed",
+            provider_feed.where(~F.coalesce(balance_line, F.lit(False))),
+            {"payment_date": always, "credit": ~award, "cost": award, "admin_fee": award, "vat": award},
+            "payment_date",
+        ),
+    )
+    parts = []
+    for feed, rows, fields, day in checks:
+        faults = []
+        for field, applies in fields.items():
+            readable = parse_feed_date(first_word(field) if field == "payment_date" else field) if field == day else parse_amount(field)
+            fault = F.struct(F.lit(field).alias("field"), F.col(field).alias("raw_value"))
+            faults.append(F.when(applies & readable.isNull(), fault))
+        listed = rows.select(F.lit(feed).alias("feed"), "seq", F.explode(F.array_compact(F.array(*faults))).alias("_fault"))
+        parts.append(listed.select("feed", "seq", "_fault.field", "_fault.raw_value"))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])

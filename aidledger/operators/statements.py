@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from aidledger import config
 from aidledger.functions import normalise_store, whole_pounds
 from aidledger.operators.ordering import first_per_key, running_sum
-from aidledger.schemas import MONEY, REPORT_COLUMNS
+from aidledger.schemas import LEDGER, MONEY, REPORT_COLUMNS
 
 RECEIVED = "received"
 SENT = "sent"
@@ -116,8 +116,11 @@ def final_total(account: DataFrame) -> DataFrame:
     )
 
 
-def _statement(rows: DataFrame, columns: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
-    kept = rows.where(F.col("value").isNotNull()).select(*columns, whole_pounds("value").alias("amount"))
+def _statement(
+    rows: DataFrame, columns: Sequence[str], partition_by: Sequence[str] = (), in_pounds: bool = True
+) -> DataFrame:
+    amount = whole_pounds("value") if in_pounds else F.col("value")
+    kept = rows.where(F.col("value").isNotNull()).select(*columns, amount.alias("amount"))
     return running_sum(kept, "amount", ["date", "seq"], partition_by)
 
 
@@ -144,36 +147,40 @@ def transaction_type_statement(
 
 
 def recipient_statement(
-    ledger: DataFrame, recipient: str, start: str = config.REPORT_START, end: str = config.REPORT_END
+    ledger: DataFrame,
+    recipient: str,
+    start: str = config.REPORT_START,
+    end: str = config.REPORT_END,
+    in_pounds: bool = True,
 ) -> DataFrame:
-    """Everything one party received, in date order, with a running total."""
+    """Everything one party received, in date order, with a running total (in pence unless `in_pounds`)."""
     rows = transactions_between(ledger.where(F.col("recipient") == recipient), start, end)
-    return _statement(rows, ["seq", *REPORT_COLUMNS])
+    return _statement(rows, LEDGER.fieldNames(), in_pounds=in_pounds)
 
 
 def sender_statement(
-    ledger: DataFrame, sender: str, start: str = config.REPORT_START, end: str = config.REPORT_END
+    ledger: DataFrame,
+    sender: str,
+    start: str = config.REPORT_START,
+    end: str = config.REPORT_END,
+    in_pounds: bool = True,
 ) -> DataFrame:
-    """Everything one party sent, in date order, with a running total."""
+    """Everything one party sent, in date order, with a running total (in pence unless `in_pounds`)."""
     rows = transactions_between(ledger.where(F.col("sender") == sender), start, end)
-    return _statement(rows, ["seq", *REPORT_COLUMNS])
+    return _statement(rows, LEDGER.fieldNames(), in_pounds=in_pounds)
 
 
 def client_statements(
     ledger: DataFrame,
     non_clients: Sequence[str] = (*config.ACCOUNT_STORES, "Charis", "Unknown", config.HOUSE),
-    start: str = config.REPORT_START,
-    end: str = config.ACCOUNT_END,
 ) -> DataFrame:
-    """Every client's recipient statement at once, one running total per client.
+    """Every client's recipient statement at once, whatever the date, one running total per client.
 
     Clients are the non-null recipients that are not stores, `Unknown` or the
     house wallet.  The running total is computed per recipient on range
     slices, so a very active client is spread over many tasks.
     """
-    rows = transactions_between(
-        ledger.where(F.col("recipient").isNotNull() & ~F.col("recipient").isin(list(non_clients))), start, end
-    )
+    rows = ledger.where(F.col("recipient").isNotNull() & ~F.col("recipient").isin(list(non_clients)))
     return _statement(rows, ["seq", *REPORT_COLUMNS], ["recipient"])
 
 

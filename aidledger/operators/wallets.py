@@ -209,7 +209,7 @@ def _funder_shaped() -> Column:
     return F.col("username").isNull() & F.col("balance").isNotNull()
 
 
-def open_wallets(wallets: DataFrame, wallet_requests: DataFrame, max_rounds: int | None = None) -> Upkeep:
+def open_wallets(wallets: DataFrame, wallet_requests: DataFrame) -> Upkeep:
     """Open client and store wallets, keeping URNs and usernames unique.
 
     Checks in order: invalid_urn, invalid_value (a negative opening balance),
@@ -218,7 +218,8 @@ def open_wallets(wallets: DataFrame, wallet_requests: DataFrame, max_rounds: int
     clash only with each other are settled in rounds: the lowest-seq
     undecided request on both its urn and its username is opened, and the
     undecided requests that clash with it are rejected.  Each round opens at
-    least one request, and most batches need one or two rounds.
+    least one request, and most batches need one or two rounds.  Why a request
+    was rejected is decided last, when all opened ones are known.
     """
     opens = wallet_requests.where((F.col("action") == "open") & ~_funder_shaped())
     urns = wallets.select(F.col("urn").alias("_urn")).where(F.col("_urn").isNotNull()).distinct()
@@ -227,55 +228,55 @@ def open_wallets(wallets: DataFrame, wallet_requests: DataFrame, max_rounds: int
     for c in ("electricity", "food", "cash", "misc"):
         negative = negative | F.coalesce(F.col(c) < 0, F.lit(False))
     flagged = opens.join(urns, opens["urn"] == urns["_urn"], "left").join(names, opens["username"] == names["_name"], "left")
-    static = (
-        F.when(F.col("urn").isNull(), F.lit("invalid_urn"))
-        .when(negative, F.lit("invalid_value"))
-        .when(F.col("_urn").isNotNull(), F.lit("urn_exists"))
-        .when(F.col("_name").isNotNull(), F.lit("username_taken"))
+    invalid = F.when(F.col("urn").isNull(), F.lit("invalid_urn")).when(negative, F.lit("invalid_value"))
+    barred = F.col("_invalid").isNotNull() | F.col("_urn").isNotNull() | F.col("_name").isNotNull()
+    # _open: true or false once decided.
+    state = (
+        flagged.withColumn("_invalid", invalid)
+        .select("seq", "urn", "username", "_invalid", F.col("_urn").isNotNull().alias("_held"), F.when(barred, F.lit(False)).alias("_open"))
+        .checkpoint()
     )
-    checked = flagged.withColumn("_static", static).drop("_urn", "_name").checkpoint(eager=False)
-    decisions = [checked.where(F.col("_static").isNotNull()).select("seq", F.col("_static").alias("status"))]
-
-    undecided = checked.where(F.col("_static").isNull()).select("seq", "urn", "username")
-    rounds = 0
-    while not undecided.isEmpty():
-        rounds += 1
-        if max_rounds is not None and rounds > max_rounds:
-            raise RuntimeError(f"wallet openings still clash after {max_rounds} rounds")
+    while not (undecided := state.where(F.col("_open").isNull())).isEmpty():
         first_urn = undecided.groupBy(F.col("urn").alias("_fu_urn")).agg(F.min("seq").alias("_fu"))
         first_name = (
             undecided.where(F.col("username").isNotNull())
             .groupBy(F.col("username").alias("_fn_name"))
             .agg(F.min("seq").alias("_fn"))
         )
-        tagged = undecided.join(first_urn, F.col("urn") == F.col("_fu_urn")).join(
-            first_name, F.col("username") == F.col("_fn_name"), "left"
-        )
-        is_winner = (F.col("seq") == F.col("_fu")) & (F.col("username").isNull() | (F.col("seq") == F.col("_fn")))
-        marked = tagged.withColumn("_win", is_winner).select("seq", "urn", "username", "_win").checkpoint(eager=False)
-        winners = marked.where("_win")
-        won_urns = winners.select(F.col("urn").alias("_wu"))
-        won_names = winners.where(F.col("username").isNotNull()).select(F.col("username").alias("_wn"))
-        rest = marked.where(~F.col("_win")).join(won_urns, F.col("urn") == F.col("_wu"), "left").join(
-            won_names, F.col("username") == F.col("_wn"), "left"
-        )
-        losers = rest.where(F.col("_wu").isNotNull() | F.col("_wn").isNotNull()).select(
-            "seq", F.when(F.col("_wu").isNotNull(), F.lit("urn_exists")).otherwise(F.lit("username_taken")).alias("status")
+        wins = (F.col("seq") == F.col("_fu")) & (F.col("username").isNull() | (F.col("seq") == F.col("_fn")))
+        marked = (
+            state.join(first_urn, F.col("urn") == F.col("_fu_urn"), "left")
+            .join(first_name, F.col("username") == F.col("_fn_name"), "left")
+            .withColumn("_open", F.coalesce("_open", F.when(wins, F.lit(True))))
+            .select(*state.columns)
+            .checkpoint()
         )
-        decisions.append(winners.select("seq", F.lit("opened").alias("status")))
-        decisions.append(losers)
-        undecided = rest.where(F.col("_wu").isNull() & F.col("_wn").isNull()).select("seq", "urn", "username").checkpoint(
-            eager=True
+        won = marked.where("_open")
+        won_urns = won.select(F.col("urn").alias("_wu")).distinct()
+        won_names = won.where(F.col("username").isNotNull()).select(F.col("username").alias("_wn")).distinct()
+        clash = F.col("_wu").isNotNull() | F.col("_wn").isNotNull()
+        state = (
+            marked.join(won_urns, F.col("urn") == F.col("_wu"), "left")
+            .join(won_names, F.col("username") == F.col("_wn"), "left")
+            .withColumn("_open", F.coalesce("_open", F.when(clash, F.lit(False))))
+            .select(*state.columns)
+            .checkpoint()
         )
 
-    statuses = decisions[0]
-    for d in decisions[1:]:
-        statuses = statuses.unionByName(d)
-    status_df = opens.select("seq", "urn", "username").join(statuses, "seq")
-    opened = opens.join(statuses.where(F.col("status") == "opened").select("seq"), "seq", "left_semi")
+    opened_urns = state.where("_open").select(F.col("urn").alias("_opened_urn"), F.col("seq").alias("_opened_seq"))
+    status = (
+        F.when(F.col("_open"), F.lit("opened"))
+        .when(F.col("_invalid").isNotNull(), F.col("_invalid"))
+        .when(F.col("_held") | F.coalesce(F.col("_opened_seq") < F.col("seq"), F.lit(False)), F.lit("urn_exists"))
+        .otherwise(F.lit("username_taken"))
+    )
+    status_df = state.join(opened_urns, F.col("urn") == F.col("_opened_urn"), "left").select(
+        "seq", "urn", "username", status.alias("status")
+    )
+    opened = opens.join(state.where("_open").select("seq"), "seq", "left_semi")
     new_wallets = append_after(wallets, opened.select("seq", *_OPEN_FIELDS)).select(*WALLETS.fieldNames())
     return Upkeep(
-        status=status_df.select("seq", "urn", "username", "status"),
+        status=status_df,
         tables={"wallets": wallets.unionByName(new_wallets)},
         appended={"wallets": new_wallets},
     )

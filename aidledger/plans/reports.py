@@ -109,9 +109,67 @@ def client_statements_export(spark: SparkSession, base: str) -> DataFrame:
     return rows
 
 
+def _party_statement(spark: SparkSession, job: str, rows: DataFrame) -> DataFrame:
+    run = Run(spark, job)
+    written = run.table(rows, "statement")
+    run.csv(written, "statement", ["date", "seq"])
+    run.report({"final_total": written.agg(F.coalesce(F.sum("amount"), F.lit(0))).first()[0]})
+    return written
+
+
+def recipient_statement(
+    spark: SparkSession, base: str, recipient: str = "Papdale", in_pounds: bool = True
+) -> DataFrame:
+    """One party's received transactions with a running total, also written as CSV."""
+    rows = statements.recipient_statement(Tables(spark, base).ledger(), recipient, in_pounds=in_pounds)
+    return _party_statement(spark, "recipient_statement", rows)
+
+
+def sender_statement(spark: SparkSession, base: str, sender: str = "OICNew", in_pounds: bool = True) -> DataFrame:
+    """One party's sent transactions with a running total, also written as CSV."""
+    rows = statements.sender_statement(Tables(spark, base).ledger(), sender, in_pounds=in_pounds)
+    return _party_statement(spark, "sender_statement", rows)
+
+
 # Audits -------------------------------------------------------------------
 
 
+def date_positions(spark: SparkSession, base: str) -> DataFrame:
+    """The dates behind the repeat-client, duplicate-code and sender lists, one row per date.
+
+    Unlike the lists, no row grows with a party's history.  Each list is also
+    written as CSV, highest count first.
+    """
+    run = Run(spark, "date_positions")
+    rows = run.table(audits.ranked_dates(Tables(spark, base).ledger()), "dates")
+    lists = [r[0] for r in rows.select("list").distinct().collect()]
+    run.csvs({name: (rows.where(F.col("list") == name), ["rank", "item", "position"]) for name in lists})
+    return rows
+
+
+def donation_balance_check(spark: SparkSession, base: str) -> DataFrame:
+    """Each funder wallet's balance against its donations minus what it sent."""
+    t = Tables(spark, base)
+    return audits.donation_balance_check(t.wallets(), t.donations(), t.ledger())
+
+
+def feed_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Dates and amounts in the feeds that are missing or cannot be read.
+
+    The rows they stand in are written whole to a quarantine table per feed.
+    """
+    t = Tables(spark, base)
+    run = Run(spark, "feed_rejects")
+    tables = {name: t.table(name) for name in ("voucher_feed", "provider_feed", "referral_feed")}
+    rejects = run.table(feeds.feed_rejects(**tables), "rejects")
+    faulty = {
+        f"{name}_quarantine": rows.join(rejects.where(F.col("feed") == name).select("seq").distinct(), "seq", "left_semi")
+        for name, rows in tables.items()
+    }
+    run.tables(faulty)
+    return rejects
+
+
 def repeat_clients(spark: SparkSession, base: str) -> DataFrame:
     """Parties issued at least `min_count` coded transactions."""
     return audits.repeat_clients(Tables(spark, base).ledger())

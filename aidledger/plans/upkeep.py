@@ -15,6 +15,7 @@ from aidledger.operators import wallets as ops
 from aidledger.plans.outputs import Run
 from aidledger.session import new_run_id, output_root
 from aidledger.sources import Tables, publish_versions, read_ledger, read_table, read_wallets, write_ledger
+from aidledger.sources.sinks import published_tables, published_versions
 from aidledger.sources.tables import INPUT_FORMAT_CONF
 
 
@@ -141,3 +142,53 @@ def remove_vouchers(spark: SparkSession, base: str) -> DataFrame:
     """Remove one voucher per removal request by code."""
     t = Tables(spark, base)
     return _apply(spark, "remove_vouchers", ops.remove_vouchers(t.voucher_feed(), t.table("voucher_requests")))
+
+
+def current_tables(spark: SparkSession, base: str) -> Tables:
+    """The tables as the last full upkeep run left them; those of `base` where there was none."""
+    root = tables_root(spark)
+    for version in reversed(published_versions(spark, root)):
+        paths = published_tables(spark, root, version)
+        if set(paths) == set(UPKEPT):
+            return Tables(spark, base, current=paths)
+    return Tables(spark, base)
+
+
+UPKEPT = ("wallets", "donations", "ledger")
+
+
+def apply_all(spark: SparkSession, t: Tables) -> dict[str, DataFrame]:
+    """Apply every waiting request to the tables of `t`, step by step, and publish the result.
+
+    Each step reads the tables that the step before it left.  Statuses and
+    changed tables are written once per step, so later steps never recompute
+    earlier ones; the final wallets, donations and ledger appear together.
+    """
+    run = Run(spark, "upkeep_run")
+    now = {name: t.table(name) for name in UPKEPT}
+    wallet_requests, donation_requests = t.table("wallet_requests"), t.table("donation_requests")
+    steps = {
+        "close_wallets": lambda: ops.close_wallets(now["wallets"], wallet_requests),
+        "open_wallets": lambda: ops.open_wallets(now["wallets"], wallet_requests),
+        "open_funder_wallets": lambda: ops.open_funder_wallets(now["wallets"], wallet_requests),
+        "record_donations": lambda: ops.record_donations(now["donations"], now["wallets"], donation_requests),
+        "allocate_funds": lambda: ops.allocate_funds(now["ledger"], now["wallets"], t.table("allocation_requests")),
+        "reverse_allocations": lambda: ops.reverse_allocations(now["ledger"], now["wallets"], t.table("reversal_requests")),
+        "settle_wallets": lambda: ops.settle_wallets(now["wallets"], t.table("settlement_requests")),
+        "reverse_donations": lambda: ops.reverse_donations(now["donations"], now["wallets"], donation_requests),
+    }
+    for step, apply in steps.items():
+        result = apply()
+        changed = dict(result.tables)
+        for name, rows in result.appended.items():
+            changed.setdefault(name, now[name].unionByName(rows.select(*now[name].columns)))
+        written = run.tables({f"{step}_{name}": rows for name, rows in {"status": result.status, **changed}.items()})
+        now |= {name: written[f"{step}_{name}"] for name in changed}
+    publish_versions(spark, tables_root(spark), new_run_id(), now)
+    return now
+
+
+def upkeep_run(spark: SparkSession, base: str) -> DataFrame:
+    """Apply all waiting requests to the stored tables; returns the wallets afterwards."""
+    wallets = apply_all(spark, Tables(spark, base))["wallets"]
+    return wallets.select("urn", "username", "electricity", "food", "cash", "misc", "balance")

@@ -255,3 +255,14 @@ RAW_NAMES = {
         "Postcode": "postcode",
     },
 }
+
+
+def stream_schema(table: str) -> T.StructType:
+    """Declared columns plus the raw labels, each with the type of the column it feeds.
+
+    Labels that differ from a column only in letter case need no field of their own.
+    """
+    schema = TABLES[table]
+    known = {name.lower() for name in schema.fieldNames()}
+    raw = [T.StructField(n, schema[column].dataType) for n, column in RAW_NAMES.get(table, {}).items() if n.lower() not in known]
+    return T.StructType([*schema.fields, *raw])

@@ -17,15 +17,39 @@ from aidledger import schemas
 FORMATS = ("parquet", "json", "csv")
 
 
-def _load(spark: SparkSession, path: str, fmt: str) -> DataFrame:
+def json_fields(lines: DataFrame, table: str) -> DataFrame:
+    """JSON lines as text columns, one for each field name that the table's files may use.
+
+    Field names match exactly, nothing is inferred, and a line that is not an
+    object has only nulls.
+    """
+    names = schemas.RAW_NAMES.get(table, {})
+    fields = F.from_json("value", "map<string,string>")
+    parsed = lines.select(fields.alias("_fields"))
+    return parsed.select(
+        *[
+            F.coalesce(*[F.col("_fields")[n] for n in (column, *(raw for raw, c in names.items() if c == column))]).alias(column)
+            for column in schemas.TABLES[table].fieldNames()
+        ]
+    )
+
+
+def _load(spark: SparkSession, path: str, fmt: str, table: str, multi_line: bool = False) -> DataFrame:
+    """All columns of all files, also those that only some files have.
+
+    CSV files are cut into splits, which quoted line breaks do not survive;
+    `multi_line` reads such files whole.
+    """
     if fmt not in FORMATS:
         raise ValueError(f"unsupported format {fmt!r}; use one of {FORMATS}")
-    reader = spark.read
+    if fmt == "json":
+        return json_fields(spark.read.text(path), table)
+    reader = spark.read.format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", True).option("escape", '"').option("multiLine", True)
-    elif fmt == "json":
-        reader = reader.option("primitivesAsString", True)
-    return reader.format(fmt).load(path)
+        reader = reader.option("header", True).option("escape", '"').option("multiLine", multi_line)
+    else:
+        reader = reader.option("mergeSchema", True)
+    return reader.load(path)
 
 
 def conform(raw: DataFrame, schema: T.StructType, raw_names: dict[str, str] | None = None) -> DataFrame:
@@ -58,10 +82,9 @@ def conform(raw: DataFrame, schema: T.StructType, raw_names: dict[str, str] | No
     return raw.select(cols)
 
 
-def read_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
+def read_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet", multi_line: bool = False) -> DataFrame:
     """Read one of the known tables with its declared schema."""
-    schema = schemas.TABLES[table]
-    return conform(_load(spark, path, fmt), schema, schemas.RAW_NAMES.get(table))
+    return conform(_load(spark, path, fmt, table, multi_line), schemas.TABLES[table], schemas.RAW_NAMES.get(table))
 
 
 def read_ledger(spark: SparkSession, path: str, fmt: str = "parquet", fill_admin_cost: bool = False) -> DataFrame:
@@ -113,10 +136,12 @@ class Tables:
 
     The format defaults to the session setting `spark.aidledger.inputFormat`
     (parquet when unset), so every job can run over JSON-lines or CSV
-    exports as well.
+    exports as well.  `current` names tables to read from elsewhere instead:
+    the Parquet folders that an earlier upkeep run published.
     """
 
-    def __init__(self, spark: SparkSession, base: str, fmt: str | None = None):
+    def __init__(self, spark: SparkSession, base: str, fmt: str | None = None, current: dict[str, str] | None = None):
+        self.current = current or {}
         self.spark = spark
         self.base = base.rstrip("/")
         self.fmt = fmt or spark.conf.get(INPUT_FORMAT_CONF, "parquet")
@@ -125,10 +150,12 @@ class Tables:
         return f"{self.base}/{name}.{self.fmt}"
 
     def table(self, name: str) -> DataFrame:
+        if name in self.current:
+            return read_table(self.spark, self.current[name], name)
         return read_table(self.spark, self.path(name), name, self.fmt)
 
     def ledger(self) -> DataFrame:
-        return read_ledger(self.spark, self.path("ledger"), self.fmt)
+        return self.table("ledger")
 
     def wallets(self) -> DataFrame:
         return self.table("wallets")
