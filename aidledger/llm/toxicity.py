@@ -178,7 +178,8 @@ def fit_words(sample: DataFrame, model: np.ndarray, max_features: int, min_docum
             for text, label in zip(batch["text"], batch["label"], strict=True):
                 by_label[label].update({s for w in text_words(text, words, spaced) for s in stems(w)})
         names = list(by_label[0] | by_label[1])
-        yield pd.DataFrame({"stem": names, "clean": [by_label[0][s] for s in names], "toxic": [by_label[1][s] for s in names]})
+        if names:
+            yield pd.DataFrame({"stem": names, "clean": [by_label[0][s] for s in names], "toxic": [by_label[1][s] for s in names]})
 
     sizes = {row["label"]: row["count"] for row in sample.groupBy("label").count().collect()}
     toxic_rate, clean_rate = (F.col("toxic") + 0.5) / (sizes.get(1, 0) + 1), (F.col("clean") + 0.5) / (sizes.get(0, 0) + 1)
