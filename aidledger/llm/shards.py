@@ -34,10 +34,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aidledger.llm.common import ROWS_AT_ONCE
+from aidledger.llm.bpe import BYTE_LETTERS
+from aidledger.llm.common import ROWS_AT_ONCE, Memo
 
 KEYS_PER_BUCKET = 2048
 READ_AHEAD = 8 << 20
+LAST_LATIN = "\u024f"
 PLACE = "doc_id long, copy int, shard int, place long, n_tokens long"
 ENTRY = np.dtype([("fingerprint", "<u8"), ("shard", "<i4"), ("place", "<i8"), ("length", "<i8")])
 
@@ -67,11 +69,12 @@ class PieceEncoder(dict):
     Texts with longer runs of white space go to the tokenizer whole.
     """
 
-    limit = 600_000
+    limit = 1_200_000
 
     def __init__(self, tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
+        self.marks = Memo(self.ids, 10_000)
 
     def ids(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -79,9 +82,23 @@ class PieceEncoder(dict):
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= self.limit:
             self.clear()
-        value = self[piece] = self.ids(" " + piece)
+        value = self[piece] = self.piece_ids(piece)
         return value
 
+    def piece_ids(self, piece: str) -> bytes:
+        """Ids of a piece that follows a space.
+
+        A run of letters is one word to the tokenizer, so it goes straight to the
+        merges, and full stops and commas after it are words of their own.
+        """
+        word = piece.rstrip(".,")
+        if not word.isalpha() or max(word) > LAST_LATIN:
+            return self.ids(" " + piece)
+        if word != piece:
+            return self[word] + self.marks[piece[len(word) :]]
+        letters = "".join([BYTE_LETTERS[b] for b in b" " + word.encode()])
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(letters)]).tobytes()
+
     def encode(self, text: str | None) -> np.ndarray:
         if not text:
             return np.zeros(0, "<u4")
