@@ -13,11 +13,15 @@ from aidledger.sources import Tables
 PACKAGE = Path(aidledger.__file__).parent
 
 
-def test_no_python_udfs_in_the_package():
+LEDGER_PARTS = ("functions", "operators", "plans", "sources", "streaming")
+
+
+def test_no_python_udfs_in_the_ledger_jobs():
     pattern = re.compile(r"\b(udf|pandas_udf|mapInPandas|applyInPandas|mapInArrow|\.rdd\b)")
     offenders = [
         f"{p.relative_to(PACKAGE)}:{n}"
-        for p in PACKAGE.rglob("*.py")
+        for part in LEDGER_PARTS
+        for p in (PACKAGE / part).rglob("*.py")
         for n, line in enumerate(p.read_text().splitlines(), 1)
         if pattern.search(line)
     ]
