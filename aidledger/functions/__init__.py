@@ -4,28 +4,20 @@ from aidledger.functions.scalars import (
     admin_cost,
     after_first_space,
     block_seq,
-    date_parts,
     days_between,
-    days_until_used,
     entry_stamp,
     first_word,
-    format_date,
     format_day_first,
     format_month_first,
     normalise_delivery,
     normalise_funder,
     normalise_product_type,
     normalise_store,
-    normalise_type,
     parse_amount,
-    parse_date,
     parse_feed_date,
     product_delivery,
-    product_type,
     replace_values,
     spend_leg_code,
-    split_date_time,
-    to_money,
     transaction_code,
     whole_pounds,
 )
@@ -34,28 +26,20 @@ __all__ = [
     "admin_cost",
     "after_first_space",
     "block_seq",
-    "date_parts",
     "days_between",
-    "days_until_used",
     "entry_stamp",
     "first_word",
-    "format_date",
     "format_day_first",
     "format_month_first",
     "normalise_delivery",
     "normalise_funder",
     "normalise_product_type",
     "normalise_store",
-    "normalise_type",
     "parse_amount",
-    "parse_date",
     "parse_feed_date",
     "product_delivery",
-    "product_type",
     "replace_values",
     "spend_leg_code",
-    "split_date_time",
-    "to_money",
     "transaction_code",
     "whole_pounds",
 ]

@@ -144,57 +144,3 @@ def entry_stamp(as_of: ColumnOrName | None = None) -> tuple[Column, Column]:
     """Default (date, HH:mm time) for a new record, from `as_of` or now."""
     ts = F.current_timestamp() if as_of is None else _col(as_of)
     return F.to_date(ts), F.date_format(ts, "HH:mm")
-
-
-def parse_date(c: ColumnOrName, strict: bool = False) -> Column:
-    """Day-first `d/M/yyyy` text to a date.
-
-    Feeds use the lenient form (bad text gives null); forms use `strict`,
-    where text that is not a valid date fails the job.
-    """
-    if not strict:
-        return parse_feed_date(c)
-    return F.to_date(_col(c), "d/M/yyyy")
-
-
-def format_date(c: ColumnOrName, style: str = "day_first") -> Column:
-    """Date as text: 'day_first' (dd/MM/yyyy), 'month_first' (MM/dd/yyyy) or
-    'iso' (the date without a time)."""
-    if style == "day_first":
-        return format_day_first(c)
-    if style == "month_first":
-        return format_month_first(c)
-    if style == "iso":
-        return F.date_format(_col(c), "yyyy-MM-dd")
-    raise ValueError(f"unknown date style {style!r}")
-
-
-def date_parts(c: ColumnOrName) -> tuple[Column, Column, Column]:
-    """Year, month and day of a date, as integers."""
-    c = _col(c)
-    return F.year(c), F.month(c), F.dayofmonth(c)
-
-
-def days_until_used(allocated: ColumnOrName, used: ColumnOrName) -> Column:
-    """Signed whole days from allocation to use."""
-    return days_between(allocated, used)
-
-
-def split_date_time(c: ColumnOrName) -> tuple[Column, Column]:
-    """Split 'date time' text at the first space; the time is null without one."""
-    return first_word(c), after_first_space(c)
-
-
-def product_type(c: ColumnOrName) -> Column:
-    """First word of a provider product name."""
-    return first_word(c)
-
-
-def normalise_type(c: ColumnOrName, aliases: Mapping[str, str] = config.PRODUCT_TYPES) -> Column:
-    """Provider product word to voucher type (Tesco -> Food, Paypoint -> Electricity, ...)."""
-    return normalise_product_type(c, aliases)
-
-
-def to_money(c: ColumnOrName) -> Column:
-    """Text or number to an amount in pence precision; anything else is null."""
-    return parse_amount(c)

@@ -65,7 +65,7 @@ def date_positions(ledger: DataFrame, key: str = "recipient", month_first: bool
     """The long form of a dates list: (key, position, date) for every row.
 
     Position is the row's 1-based place among its key's rows in seq order,
-    numbered over range slices, so even a store's whole history is spread
+    numbered block by block, so even a store's whole history is spread
     over many tasks; the list form (`date_lists`) must hold it in one row.
     """
     fmt = format_month_first if month_first else format_day_first
@@ -173,7 +173,7 @@ def distinct_values(ledger: DataFrame, columns: Sequence[str] = ("type", "txn_ty
 
     One scan emits a (column, value) pair per row and column, and one
     aggregate keeps the smallest seq of each.  Senders are as many as
-    clients, so the position is a running count over range slices rather
+    clients, so the position is a running count over blocks rather
     than a single-task window.
     """
     pairs = F.array(
@@ -184,7 +184,7 @@ def distinct_values(ledger: DataFrame, columns: Sequence[str] = ("type", "txn_ty
         .groupBy("column_name", "value")
         .agg(F.min("seq").alias("first_seq"))
     )
-    ranked = row_number_by(firsts, ["column_name"], ["first_seq"], out="position")
+    ranked = row_number_by(firsts, ["column_name"], ["first_seq"], out="position", sequence="first_seq")
     return ranked.select("column_name", "value", "first_seq", F.col("position").cast("int").alias("position"))
 
 

@@ -180,22 +180,6 @@ def harmonised_ledger(voucher_feed: DataFrame, provider_feed: DataFrame, referra
     return legs.withColumns({"txn_type": _null(), "currency": _null()})
 
 
-def full_ledger(voucher_feed: DataFrame, provider_feed: DataFrame, referral_feed: DataFrame) -> DataFrame:
-    """Voucher, provider and referral legs in one ledger (see `harmonised_ledger`)."""
-    return harmonised_ledger(voucher_feed, provider_feed, referral_feed)
-
-
-def outer_merge(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
-    """Full outer join on `on` in which null keys match each other.
-
-    The keys are coalesced into one column each; a key seen m times on one
-    side and n on the other gives m*n rows.  Other columns keep their names
-    (and must differ between the sides).
-    """
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in on], *[c for c in right.columns if c not in on])
-    joined = left.join(r, [left[k].eqNullSafe(r[f"_r_{k}"]) for k in on], "full")
-    rest = [c for c in left.columns if c not in on] + [c for c in right.columns if c not in on]
-    return joined.select(*[F.coalesce(left[k], r[f"_r_{k}"]).alias(k) for k in on], *rest)
 
 
 def outer_merge_funding(a: DataFrame, b: DataFrame, c: DataFrame) -> DataFrame:

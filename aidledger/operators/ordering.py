@@ -3,11 +3,10 @@
 A plain `Window.partitionBy(key).orderBy(...)` sends every row of a key to
 one task, and a window with no partition key sends the whole input to one
 task.  Statements accumulate over two or three stores, or over no key at
-all, so that plan does not scale.  `running_sum` instead range-partitions the
-rows on (key, order): Spark samples the sort keys and cuts the input into
-slices of similar size, however hot a key is.  Each slice accumulates
-locally, the per-slice totals (one row per slice and key) give each slice
-its starting offset, and offset plus local sum is the running total.
+all, so that plan does not scale.  `running_sum` instead cuts each key into
+cells: one per date, split further into blocks of the arrival number.  Rows
+accumulate within their cell, totals per cell give each cell its starting
+offset, and offset plus local sum is the running total.
 """
 
 from __future__ import annotations
@@ -17,90 +16,89 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aidledger.session import checkpoint_dir
+# Arrival numbers per block: bounds the rows that one window sorts.
+BLOCK = 1 << 20
 
-_SLICE = "_slice"
-_LOCAL = "_local_sum"
-_OFFSET = "_slice_offset"
-_TOTAL = "_slice_total"
-_KEY = "_slice_key"
+_VALUE = "_value"
+_KEY = "_key"
+_PERIOD = "_period"
+_BLOCK = "_block"
+_TOTAL = "_cell_total"
+_BEFORE_PERIOD = "_before_period"
+_BEFORE_BLOCK = "_before_block"
 
 
-def _names(cols: Sequence[str]) -> list[str]:
-    return list(cols)
+def _cells(df: DataFrame, order_by: Sequence[str], partition_by: Sequence[str], sequence: str, block: int) -> DataFrame:
+    """Mark each row with its key, its period (the order columns before `sequence`) and its block.
 
+    Key and period are structs: a struct is never null and compares null
+    fields as equal, so nulls form one group and joins on them are plain
+    equi-joins.
+    """
+    periods = order_by[: list(order_by).index(sequence)]
+    return df.withColumns(
+        {
+            _KEY: F.struct(*[F.col(k) for k in partition_by]) if partition_by else F.struct(F.lit(0)),
+            _PERIOD: F.struct(*[F.col(c) for c in periods]) if periods else F.struct(F.lit(0)),
+            _BLOCK: F.coalesce(F.floor(F.col(sequence) / block), F.lit(-1)),
+        }
+    )
 
-def _slices(df: DataFrame, keys: Sequence[str | Column], num_slices: int | None) -> DataFrame:
-    """Range-partition on `keys` and number the slices in key order.
 
-    The slice numbers are only meaningful if every consumer sees the same
-    cut, so the sliced rows are checkpointed: both passes read one fixed RDD
-    (its range bounds are sampled once), and once the first job has run it
-    is written to the shared checkpoint folder and the lineage is cut.  The
-    checkpoint is lazy, which spares a separate counting pass.
-    """
-    checkpoint_dir(df.sparkSession)
-    # Without an explicit count the cut follows spark.sql.shuffle.partitions
-    # and AQE may merge neighbouring small slices, which keeps them in order.
-    ranged = df.repartitionByRange(num_slices, *keys) if num_slices else df.repartitionByRange(*keys)
-    return ranged.withColumn(_SLICE, F.spark_partition_id()).checkpoint(eager=False)
+def _sum_before(total: str, keys: Sequence[str], order: str) -> Column:
+    earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(total).over(earlier), F.lit(0))
 
 
 def running_sum(
     df: DataFrame,
     value: str | Column,
-    order_by: Sequence[str | Column],
+    order_by: Sequence[str],
     partition_by: Sequence[str] = (),
     out: str = "cumulative_total",
-    num_slices: int | None = None,
+    sequence: str = "seq",
+    block: int = BLOCK,
 ) -> DataFrame:
     """Append `out` = sum of `value` over all earlier rows of the same
     partition key plus this row, in `order_by` order.
 
-    `order_by` must be a total order within a key (end it with a unique column
-    such as seq).  Null values add nothing.  The work per task is bounded by
-    the slice size, not by the size of the largest key.
+    `order_by` must be a total order within a key and contain `sequence`, a
+    (nearly) unique number such as seq.  Null values add nothing.  The rows are
+    shuffled once; no task holds more of them than one block of one date,
+    however hot a key is.  The offsets come from totals: first per period, then
+    per block within a period.
     """
-    keys = _names(partition_by)
     value_col = F.col(value) if isinstance(value, str) else value
-    # The partition key travels as one struct column: a struct is never null
-    # and compares null fields as equal, so nulls form one key and the joins
-    # below are plain equi-joins on the same columns the window is clustered
-    # by (no re-shuffle of the large side).
-    group = [_SLICE, _KEY] if keys else [_SLICE]
-    staged = df.withColumn("_value", value_col)
-    if keys:
-        staged = staged.withColumn(_KEY, F.struct(*[F.col(k) for k in keys]))
-    sliced = _slices(staged, [*keys, *order_by], num_slices)
-
-    within = Window.partitionBy(*group).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = sliced.withColumn(_LOCAL, F.sum("_value").over(within))
-
-    totals = sliced.groupBy(*group).agg(F.sum("_value").alias(_TOTAL))
-    earlier = Window.partitionBy(*group[1:]).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*group, F.coalesce(F.sum(_TOTAL).over(earlier), F.lit(0)).alias(_OFFSET))
-
-    joined = local.join(offsets, group, "inner").select(
+    staged = _cells(df.withColumn(_VALUE, value_col), order_by, partition_by, sequence, block)
+
+    cell = [_KEY, _PERIOD, _BLOCK]
+    blocks = staged.groupBy(*cell).agg(F.sum(_VALUE).alias(_TOTAL))
+    periods = staged.groupBy(_KEY, _PERIOD).agg(F.sum(_VALUE).alias(_TOTAL))
+    before_block = blocks.select(*cell, _sum_before(_TOTAL, [_KEY, _PERIOD], _BLOCK).alias(_BEFORE_BLOCK))
+    before_period = periods.select(_KEY, _PERIOD, _sum_before(_TOTAL, [_KEY], _PERIOD).alias(_BEFORE_PERIOD))
+
+    within = Window.partitionBy(*cell).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = staged.withColumn(_TOTAL, F.coalesce(F.sum(_VALUE).over(within), F.lit(0)))
+    return local.join(before_block.join(before_period, [_KEY, _PERIOD]), cell).select(
         *[F.col(f"`{c}`") for c in df.columns],
-        (F.coalesce(F.col(_LOCAL), F.lit(0)) + F.col(_OFFSET)).alias(out),
+        (F.col(_TOTAL) + F.col(_BEFORE_BLOCK) + F.col(_BEFORE_PERIOD)).alias(out),
     )
-    return joined
 
 
 def row_number_by(
     df: DataFrame,
     partition_by: Sequence[str],
-    order_by: Sequence[str | Column],
+    order_by: Sequence[str],
     out: str = "rank",
-    num_slices: int | None = None,
+    sequence: str = "seq",
+    block: int = BLOCK,
 ) -> DataFrame:
     """1-based position of each row within its key in `order_by` order.
 
     The same as `row_number()` over a window, computed as a running count so
     that a key holding most of the rows is still spread over many tasks.
     """
-    counted = running_sum(df, F.lit(1).cast("long"), order_by, partition_by, out, num_slices)
-    return counted
+    return running_sum(df, F.lit(1).cast("long"), order_by, partition_by, out, sequence, block)
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order_col: str = "seq") -> DataFrame:
@@ -113,29 +111,3 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order_col: str = "seq") ->
     best = F.min_by(F.struct(*[F.col(f"`{c}`") for c in others]), F.col(order_col))
     picked = df.groupBy(*keys).agg(best.alias("_first"))
     return picked.select(*[F.col(f"`{c}`") for c in keys], "_first.*").select(*df.columns)
-
-
-def sort_by_date(df: DataFrame) -> DataFrame:
-    """Ascending date with undated rows last, ties in arrival (seq) order."""
-    return df.orderBy(F.col("date").asc_nulls_last(), F.col("seq").asc())
-
-
-def sort_by_count(df: DataFrame, count: str, key: str) -> DataFrame:
-    """Highest count first, ties broken by key."""
-    return df.orderBy(F.col(count).desc(), F.col(key).asc())
-
-
-def running_total(
-    df: DataFrame,
-    value: str | Column,
-    order_by: Sequence[str | Column],
-    partition_by: Sequence[str] = (),
-    out: str = "cumulative_total",
-) -> DataFrame:
-    """Row-by-row cumulative sum of a statement; see `running_sum`."""
-    return running_sum(df, value, order_by, partition_by, out)
-
-
-def first_match(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The row a find-one picks for each key: the lowest seq."""
-    return first_per_key(df, keys, "seq")

@@ -177,8 +177,8 @@ def client_statements(
     """Every client's recipient statement at once, whatever the date, one running total per client.
 
     Clients are the non-null recipients that are not stores, `Unknown` or the
-    house wallet.  The running total is computed per recipient on range
-    slices, so a very active client is spread over many tasks.
+    house wallet.  The running total is computed per recipient in
+    blocks, so a very active client is spread over many tasks.
     """
     rows = ledger.where(F.col("recipient").isNotNull() & ~F.col("recipient").isin(list(non_clients)))
     return _statement(rows, ["seq", *REPORT_COLUMNS], ["recipient"])
@@ -223,19 +223,3 @@ def store_receipts(
     firsts = first_per_key(cleaned, ["txn_code"])
     rows = transactions_between(firsts.where(F.col("recipient") == store), start, end)
     return _statement(rows, ["seq", "date", "txn_code", "sender", "type", "value"])
-
-
-def filter_values(df: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
-    """Rows whose `column` exactly equals one of `values` (case-sensitive).
-
-    An empty list selects nothing.
-    """
-    values = list(values)
-    if not values:
-        return df.where(F.lit(False))
-    return df.where(F.col(column).isin(values))
-
-
-def drop_missing(df: DataFrame, columns: Sequence[str] = ("value",)) -> DataFrame:
-    """Rows with a value in every one of `columns`."""
-    return df.dropna(subset=list(columns))

@@ -153,7 +153,7 @@ def match_kth(
     """Pair the k-th request of a key (by seq) with the k-th row of that key.
 
     Keys compare null-safely.  Both sides are numbered with running counts
-    over range slices, so a hot key is still spread over many tasks.  Rows
+    block by block, so a hot key is still spread over many tasks.  Rows
     are first cut to the keys some request names.
     """
     keys = list(keys)

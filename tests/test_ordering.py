@@ -1,4 +1,4 @@
-"""Running sums and numbering over range slices against a brute-force version."""
+"""Running sums and numbering over blocks against a brute-force version."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from aidledger.operators.ordering import first_per_key, row_number_by, running_sum
+from aidledger.operators.ordering import _cells, first_per_key, row_number_by, running_sum
 
 
 def _skewed_rows(n: int = 3000, seed: int = 7):
@@ -28,18 +28,18 @@ def _brute(rows):
     return out
 
 
-@pytest.mark.parametrize("slices", [1, 3, 16])
-def test_running_sum_matches_brute_force(spark, slices):
+@pytest.mark.parametrize("block", [1, 50, 1000, 1 << 20])
+def test_running_sum_matches_brute_force(spark, block):
     rows = _skewed_rows()
     df = spark.createDataFrame(rows, "seq long, k string, day int, v long")
-    got = running_sum(df, "v", ["day", "seq"], ["k"], num_slices=slices)
+    got = running_sum(df, "v", ["day", "seq"], ["k"], block=block)
     assert {r.seq: r.cumulative_total for r in got.collect()} == _brute(rows)
 
 
 def test_running_sum_without_key(spark):
     rows = [(i, None, i % 5, i) for i in range(1, 200)]
     df = spark.createDataFrame(rows, "seq long, k string, day int, v long")
-    got = {r.seq: r.cumulative_total for r in running_sum(df, "v", ["day", "seq"], num_slices=4).collect()}
+    got = {r.seq: r.cumulative_total for r in running_sum(df, "v", ["day", "seq"], block=16).collect()}
     expect, total = {}, 0
     for seq, _, day, v in sorted(rows, key=lambda r: (r[2], r[0])):
         total += v
@@ -50,7 +50,7 @@ def test_running_sum_without_key(spark):
 def test_row_number_by_hot_key(spark):
     rows = _skewed_rows(1500)
     df = spark.createDataFrame(rows, "seq long, k string, day int, v long")
-    got = {r.seq: r.rank for r in row_number_by(df, ["k"], ["seq"], num_slices=8).collect()}
+    got = {r.seq: r.rank for r in row_number_by(df, ["k"], ["seq"], block=100).collect()}
     seen: dict = {}
     for seq, key, _, _ in sorted(rows):
         seen[key] = seen.get(key, 0) + 1
@@ -63,10 +63,16 @@ def test_first_per_key_groups_nulls(spark):
     assert got == [(1, "x", 2), (2, None, 3)]
 
 
-def test_running_sum_plan_has_no_single_task_window(spark):
-    df = spark.range(100).select(F.col("id").alias("seq"), F.lit("s").alias("k"), (F.col("id") % 3).alias("v"))
-    plan = running_sum(df, "v", ["seq"], ["k"], num_slices=4)._jdf.queryExecution().executedPlan().toString()
+def test_running_sum_shuffles_the_rows_once_and_stores_nothing(spark):
+    df = spark.range(100).select(F.col("id").alias("seq"), (F.col("id") % 2).alias("k"), (F.col("id") % 3).alias("v"))
+    summed = running_sum(df.withColumn("day", F.col("seq") % 5), "v", ["day", "seq"], ["k"])
+    plan = summed._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan
+    assert "rangepartitioning" not in plan
+    assert "ExistingRDD" not in plan
+    # Only the window over the rows sorts them by seq, after one exchange on the whole cell.
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning(_key" in line]
+    assert sum("_block" in line and "REPARTITION" not in line for line in exchanges) == 2  # the rows, and the totals per cell
 
 
 @pytest.mark.parametrize("seed", [1, 2])
@@ -94,10 +100,9 @@ def test_match_kth_pairs_like_brute_force(spark, seed):
     assert got == expected
 
 
-def test_one_hot_key_is_cut_into_balanced_slices(spark):
-    from aidledger.operators.ordering import _slices
-
-    df = spark.range(1, 4001).select(F.col("id").alias("seq"), F.lit("Papdale").alias("store"), (F.col("id") % 7).alias("day"))
-    sizes = [r["count"] for r in _slices(df, ["store", "day", "seq"], 8).groupBy("_slice").count().collect()]
-    assert len(sizes) == 8
-    assert max(sizes) <= 2 * 4000 / 8
+def test_one_hot_key_on_one_day_is_cut_into_blocks(spark):
+    df = spark.range(1, 4001).select(F.col("id").alias("seq"), F.lit("Papdale").alias("store"), F.lit(3).alias("day"))
+    cells = _cells(df, ["day", "seq"], ["store"], "seq", 500)
+    sizes = [r["count"] for r in cells.groupBy("_key", "_period", "_block").count().collect()]
+    assert len(sizes) >= 8
+    assert max(sizes) <= 500
