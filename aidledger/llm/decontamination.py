@@ -38,21 +38,25 @@ def templates(text: Column) -> tuple[Column, Column]:
     typed = F.regexp_replace(F.regexp_replace(typed, NUMBER_PATTERN, NUMBER), rf"(?<={NUMBER} {{1,2}})(?:{units})\b", UNIT)
     plain = F.regexp_replace(apart, rf"(?<=\p{{N}})[.,:/](?=\p{{N}})", "_")
     cut = r"[^\p{L}\p{N}_]+"
-    return F.split(F.trim(F.regexp_replace(F.lower(plain), cut, " ")), " "), F.split(F.trim(F.regexp_replace(F.lower(typed), cut, " ")), " ")
+    return F.array_remove(F.split(F.lower(plain), cut), ""), F.array_remove(F.split(F.lower(typed), cut), "")
 
 
-def window_hashes(words: Column, width: int) -> Column:
-    """Hash of every run of `width` words; an empty array if there are fewer."""
-    last = F.size(words) - width
-    runs = F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(F.slice(words, i + 1, width)))
-    return F.when(last >= 0, runs).otherwise(F.array().cast("array<bigint>"))
+def hashed_windows(texts: DataFrame, width: int) -> DataFrame:
+    """One row for every run of `width` words of a text, with its place (from 0) and hash.
+
+    The hash is made after the places are laid out, from single words: so it is
+    compiled code, where a function over arrays would be interpreted.
+    """
+    last = F.size("words") - width
+    placed = texts.withColumn("place", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+    return placed.withColumn("hash", F.xxhash64(*[F.get("words", F.col("place") + i) for i in range(width)]))
 
 
 def benchmark_windows(items: DataFrame, width: int) -> DataFrame:
     """Windows of the benchmark of which at least a third of the words are not placeholders."""
-    windows = items.select("item", F.size("template").alias("words"), "template", F.posexplode(window_hashes(F.col("template"), width)).alias("at", "hash"))
-    fixed = F.size(F.filter(F.slice("template", F.col("at") + 1, width), lambda w: ~w.isin(NUMBER, UNIT, NAME)))
-    return windows.where(fixed * 3 >= width).select("item", "at", "hash")
+    windows = hashed_windows(items.select("item", F.col("item_template").alias("words")), width)
+    fixed = F.size(F.filter(F.slice("words", F.col("place") + 1, width), lambda w: ~w.isin(NUMBER, UNIT, NAME)))
+    return windows.where(fixed * 3 >= width).select("item", F.col("place").alias("at"), "hash")
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, width: int = 8, share: float = 0.5) -> DataFrame:
@@ -75,14 +79,13 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, width: int = 8, share
         .select("item_id", F.xxhash64("item_id", "text").alias("item"), plain.alias("item_plain"), template.alias("item_template")),
         "benchmark-items",
     )
-    known = stored(benchmark_windows(items.withColumnRenamed("item_template", "template"), width), "benchmark-windows")
+    known = stored(benchmark_windows(items, width), "benchmark-windows")
     per_item = known.groupBy("item").agg(F.count("*").alias("windows"))
     if known.count() <= BROADCAST_WINDOWS:
         known = F.broadcast(known)
     text_key = F.xxhash64("text").alias("text_hash")
-    # The words form a column of their own: inside the hash expression they would be cut anew for every window.
     words = documents.select("doc_id", text_key, template.alias("words"))
-    hashes = words.select("doc_id", "text_hash", F.posexplode(window_hashes(F.col("words"), width)).alias("place", "hash"))
+    hashes = hashed_windows(words, width).select("doc_id", "text_hash", "place", "hash")
     lined_up = (
         hashes.join(known, "hash")
         .groupBy("doc_id", "text_hash", "item", (F.col("place") - F.col("at")).alias("shift"))
