@@ -2,9 +2,9 @@
 
 Texts become templates: numbers, units after a number, and names (capitalised
 words inside a sentence) turn into typed placeholders.  Windows of template
-words are hashed and joined with those of the benchmark.  Where enough windows
-of one item line up in a document, the values behind the placeholders are
-compared: a re-parameterised copy gives each value of the item one new value
+words are hashed and joined with those of the benchmark.  Where windows of one
+item line up in a document, give or take a few words put in or left out, and
+cover enough of the item, the values behind the placeholders are compared: a re-parameterised copy gives each value of the item one new value
 throughout, a chance resemblance does not.
 
 Everything here is DataFrame operations; no Python runs on the executors.
@@ -12,7 +12,7 @@ Everything here is DataFrame operations; no Python runs on the executors.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aidledger.llm.common import stored
@@ -24,19 +24,26 @@ UNITS = (
     "month months year years meter meters metre metres kilometer kilometers kilometre kilometres gram grams kilogram kilograms "
     "liter liters litre litres mile miles inch inches foot feet pound pounds dollar dollars euro euros cent cents percent degrees"
 )
+# Each word of a name is marked with this letter.
+MARK = "ʘ"
+NAME_WORD = r"(?<=[\p{Ll},;] )\p{Lu}\p{L}*+"
 NUMBER_PATTERN = r"\p{N}+(?:[.,:/]\p{N}+)*"
 # Benchmarks up to this many windows are broadcast; larger ones are joined by shuffle.
 BROADCAST_WINDOWS = 1_000_000
 
 
 def templates(text: Column) -> tuple[Column, Column]:
-    """Words of a text as written (lower case), and the same words with placeholders."""
+    """Words of a text as written (lower case), and the same words with placeholders.
+
+    A name of several words counts as one word in both, its parts marked and joined.
+    """
     units = "|".join(UNITS.split())
     # Digits stand apart, and placeholders are words too, so both lists cut alike.
     apart = F.regexp_replace(F.coalesce(text, F.lit("")), f"({NUMBER_PATTERN})", " $1 ")
-    typed = F.regexp_replace(apart, r"(?<=[\p{Ll},;] )\p{Lu}[\p{L}]*", NAME)
+    typed = F.regexp_replace(apart, f"{NAME_WORD}(?:[ -]{NAME_WORD})*", NAME)
     typed = F.regexp_replace(F.regexp_replace(typed, NUMBER_PATTERN, NUMBER), rf"(?<={NUMBER} {{1,2}})(?:{units})\b", UNIT)
-    plain = F.regexp_replace(apart, rf"(?<=\p{{N}})[.,:/](?=\p{{N}})", "_")
+    names = F.regexp_replace(F.regexp_replace(apart, NAME_WORD, f"{MARK}$0"), rf"({MARK}\p{{L}}+)[ -](?={MARK})", "$1_")
+    plain = F.regexp_replace(names, rf"(?<=\p{{N}})[.,:/](?=\p{{N}})", "_")
     cut = r"[^\p{L}\p{N}_]+"
     return F.array_remove(F.split(F.lower(plain), cut), ""), F.array_remove(F.split(F.lower(typed), cut), "")
 
@@ -53,23 +60,61 @@ def hashed_windows(texts: DataFrame, width: int) -> DataFrame:
 
 
 def benchmark_windows(items: DataFrame, width: int) -> DataFrame:
-    """Windows of the benchmark of which at least a third of the words are not placeholders."""
+    """Windows of the benchmark of which at least a third of the words are not placeholders, and their number per item."""
     windows = hashed_windows(items.select("item", F.col("item_template").alias("words")), width)
     fixed = F.size(F.filter(F.slice("words", F.col("place") + 1, width), lambda w: ~w.isin(NUMBER, UNIT, NAME)))
-    return windows.where(fixed * 3 >= width).select("item", F.col("place").alias("at"), "hash")
+    known = windows.where(fixed * 3 >= width).select("item", F.col("place").alias("at"), "hash")
+    return known.withColumn("windows", F.count("*").over(Window.partitionBy("item")))
+
+
+def line_up(met: DataFrame, width: int) -> DataFrame:
+    """Chains of met windows: one row per document text, item and stretch of the document.
+
+    A word put in or left out moves all later windows by one, so windows whose
+    shifts (place in the document less place in the item) follow each other
+    within `width` words belong together.  Column `shifts` has the shift of each
+    word of the item, null for words in no met window; where windows disagree,
+    the shift that more of them share counts.
+    """
+    keys = ["doc_id", "text_hash", "item", "windows"]
+    by_shift = Window.partitionBy(*keys).orderBy("shift")
+    return (
+        met.groupBy(*keys, (F.col("place") - F.col("at")).alias("shift"))
+        .agg(F.collect_set("at").alias("at"))
+        .withColumn("gap", (F.col("shift") - F.lag("shift").over(by_shift) > width).cast("int"))
+        .withColumn("chain", F.coalesce(F.sum("gap").over(by_shift), F.lit(0)))
+        .groupBy(*keys, "chain")
+        .agg(F.collect_list(F.struct(F.size("at").alias("n"), "shift", "at")).alias("runs"))
+        .withColumn("last", F.array_max(F.flatten("runs.at")) + width - 1)
+        .withColumn("shifts", F.transform(F.sequence(F.lit(0), "last"), lambda i: shift_of("runs", i, width)))
+        .drop("runs", "chain", "last")
+    )
+
+
+def shift_of(runs: str, word: Column, width: int) -> Column:
+    """The shift of one word of an item: that of the largest run with a window over the word."""
+    over = F.filter(runs, lambda r: F.exists(r["at"], lambda a: (a <= word) & (a > word - width)))
+    return F.array_max(over)["shift"]
+
+
+def word_place(words: str, at: Column) -> Column:
+    """Place of a template word among the single words of its text, where a name of several words counts as several."""
+    before = F.concat_ws(" ", F.slice(words, 1, at))
+    return at + F.size(F.split(before, f"_{MARK}")) - 1
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, width: int = 8, share: float = 0.5) -> DataFrame:
     """Benchmark items that documents contain: one row per document text and item.
 
-    An item counts as contained if at least `share` of its windows of `width`
-    template words line up in the document and the values in its placeholders
-    are replaced consistently.  Columns: doc_id, text_hash, item_id, first_word
-    and last_word (place in the document, counted from 0), share, and
-    changed_values (how many values differ from the item's).  Null and empty
-    texts contain nothing, and items of fewer than `width` words are not
-    searched for, as so little text is no evidence.  Repeated rows of a document
-    or an item give one row.
+    An item counts as contained if its windows of `width` template words that
+    line up in the document cover as many words as a run of `share` of all its
+    windows, and the values in its placeholders are replaced consistently.
+    Words put in or left out between them do no harm.  Columns: doc_id,
+    text_hash, item_id, first_word and last_word (place in the document, counted
+    from 0), share (of the item's words, as covered), and changed_values (how
+    many values differ from the item's).  Null and empty texts contain nothing,
+    and items of fewer than `width` words are not searched for, as so little
+    text is no evidence.  Repeated rows of a document or an item give one row.
     """
     plain, template = templates(F.col("text"))
     items = stored(
@@ -80,20 +125,14 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, width: int = 8, share
         "benchmark-items",
     )
     known = stored(benchmark_windows(items, width), "benchmark-windows")
-    per_item = known.groupBy("item").agg(F.count("*").alias("windows"))
     if known.count() <= BROADCAST_WINDOWS:
         known = F.broadcast(known)
     text_key = F.xxhash64("text").alias("text_hash")
     words = documents.select("doc_id", text_key, template.alias("words"))
     hashes = hashed_windows(words, width).select("doc_id", "text_hash", "place", "hash")
-    lined_up = (
-        hashes.join(known, "hash")
-        .groupBy("doc_id", "text_hash", "item", (F.col("place") - F.col("at")).alias("shift"))
-        .agg(F.countDistinct("at").alias("met"), F.min("at").alias("low"), F.max("at").alias("high"))
-        .join(per_item, "item")
-        .where(F.col("met") >= share * F.col("windows"))
-    )
-    candidates = stored(lined_up, "benchmark-candidates")
+    covered = F.size(F.filter("shifts", lambda s: s.isNotNull()))
+    lined_up = line_up(hashes.join(known, "hash"), width).withColumn("covered", covered)
+    candidates = stored(lined_up.where(F.col("covered") >= share * F.col("windows") + width - 1), "benchmark-candidates")
     sources = documents.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("key"), "text")
     met = candidates.select("doc_id", "text_hash").distinct()
     texts = (
@@ -101,10 +140,13 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, width: int = 8, share
         .select("id", "key", plain.alias("doc_plain"))
         .distinct()
     )
-    span = F.sequence(F.col("low"), F.col("high") + width - 1)
-    slots = F.filter(span, lambda i: F.get("item_template", i).isin(NUMBER, UNIT, NAME))
+    places = F.filter(F.transform("shifts", lambda s, i: i + s), lambda p: p.isNotNull())
+    slots = F.filter(
+        F.transform("shifts", lambda s, i: F.struct(i.alias("at"), (i + s).alias("place"))),
+        lambda x: x["place"].isNotNull() & F.get("item_template", x["at"]).isin(NUMBER, UNIT, NAME),
+    )
     pairs = F.array_distinct(
-        F.transform(slots, lambda i: F.struct(F.get("item_plain", i).alias("old"), F.get("doc_plain", i + F.col("shift")).alias("new")))
+        F.transform(slots, lambda x: F.struct(F.get("item_plain", x["at"]).alias("old"), F.get("doc_plain", x["place"]).alias("new")))
     )
     return (
         candidates.join(texts, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_hash")))
@@ -115,9 +157,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, width: int = 8, share
         )
         .groupBy("doc_id", "text_hash", "item_id")
         .agg(
-            F.min(F.col("low") + F.col("shift")).alias("first_word"),
-            F.max(F.col("high") + F.col("shift") + width - 1).alias("last_word"),
-            F.max(F.col("met") / F.col("windows")).alias("share"),
+            F.min(word_place("doc_plain", F.array_min(places))).alias("first_word"),
+            F.max(word_place("doc_plain", F.array_max(places) + 1) - 1).alias("last_word"),
+            F.max(F.col("covered") / F.size("item_template")).alias("share"),
             F.min(F.size(F.filter("pairs", lambda p: p["old"] != p["new"]))).alias("changed_values"),
         )
     )

@@ -78,6 +78,19 @@ def test_changed_values_are_found_only_if_consistent(spark):
     assert find_leaks(documents.limit(0), benchmark).collect() == find_leaks(documents, benchmark.limit(0)).collect() == []
 
 
+def test_copies_with_a_word_put_in_or_left_out_are_found(spark):
+    benchmark = spark.createDataFrame([(1, QUESTION)], "item_id long, text string")
+    texts = [
+        QUESTION.replace("how many", "then how many"),
+        QUESTION.replace("how many hours", "how many"),
+        QUESTION.replace("Maria", "Anna Lena"),
+        "So we ask how many hours does Maria need for the rest of it.",
+    ]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    leaks = {(r.doc_id, r.first_word, r.last_word, r.changed_values) for r in find_leaks(documents, benchmark).collect()}
+    assert leaks == {(0, 0, 20, 0), (1, 0, 18, 0), (2, 0, 21, 1)}
+
+
 def test_top_products_equal_brute_force(spark):
     rng = np.random.default_rng(6)
     vectors = [[float(np.float32(x)) for x in rng.normal(0, 0.2, 8)] for _ in range(300)]
