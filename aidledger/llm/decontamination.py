@@ -1,7 +1,9 @@
 """Find benchmark questions in documents, also when their values were changed.
 
 Texts become templates: numbers, units after a number, and names (capitalised
-words inside a sentence) turn into typed placeholders.  Windows of template
+words other than those that often open a sentence) turn into typed placeholders.
+A second template leaves names as they are and ignores letter case, for copies in
+capitals, title case or small letters.  Windows of template
 words are hashed and joined with those of the benchmark.  Where windows of one
 item line up in a document, give or take a few words put in or left out, and
 cover enough of the item, the values behind the placeholders are compared: a re-parameterised copy gives each value of the item one new value
@@ -24,44 +26,69 @@ UNITS = (
     "month months year years meter meters metre metres kilometer kilometers kilometre kilometres gram grams kilogram kilograms "
     "liter liters litre litres mile miles inch inches foot feet pound pounds dollar dollars euro euros cent cents percent degrees"
 )
+# Words that open sentences in English, French, German and Spanish and are no names.
+OPENERS = (
+    "A An The This That These Those There Here It Its He His She Her They Their We Our You Your I My One Each Every All Some Both "
+    "If When While After Before Since Until Because Although And But Or So Then Now Also Only In On At By For From To With Of Out Under Over "
+    "How What Which Who Whose Where Why Is Are Was Were Do Does Did Can Could Will Would Should Has Have Had Let Find Given Suppose "
+    "Le La Les Un Une Des Du De Il Elle Ils Elles On Ce Cette Ces Si Quand Comme Pour Dans En Et Mais Ou Que Qui Quel Quelle Combien "
+    "Der Die Das Ein Eine Er Sie Es Wir Ihr Wenn Als Nach Vor Mit Von Zu Im Am Und Aber Oder Wie Was Wer Wo Wann Warum Jeder Jede "
+    "El Los Las Una Unos Ella Ellos Cuando Con Por Para Del Al Y Pero O Como Cada Cuánto Cuántos Cuántas Qué Quién Cuál Dónde"
+)
 # Each word of a name is marked with this letter.
 MARK = "ʘ"
-NAME_WORD = r"(?<=[\p{Ll},;] )\p{Lu}\p{L}*+"
+NAME_WORD = rf"(?=\p{{Lu}})(?<!\p{{L}})(?!(?:{'|'.join(OPENERS.split())})(?!\p{{L}}))\p{{L}}++"
 NUMBER_PATTERN = r"\p{N}+(?:[.,:/]\p{N}+)*"
 # Benchmarks up to this many windows are broadcast; larger ones are joined by shuffle.
 BROADCAST_WINDOWS = 1_000_000
 
 
-def templates(text: Column) -> tuple[Column, Column]:
+def templates(text: Column, names: bool) -> tuple[Column, Column]:
     """Words of a text as written (lower case), and the same words with placeholders.
 
-    A name of several words counts as one word in both, its parts marked and joined.
+    With `names`, these get placeholders too, and a name of several words counts
+    as one word in both lists, its parts marked and joined.  Without, letter case
+    makes no difference.
     """
     units = "|".join(UNITS.split())
     # Digits stand apart, and placeholders are words too, so both lists cut alike.
     apart = F.regexp_replace(F.coalesce(text, F.lit("")), f"({NUMBER_PATTERN})", " $1 ")
-    typed = F.regexp_replace(apart, f"{NAME_WORD}(?:[ -]{NAME_WORD})*", NAME)
+    if names:
+        typed = F.regexp_replace(apart, f"{NAME_WORD}(?:[ -]{NAME_WORD})*", NAME)
+        apart = F.regexp_replace(F.regexp_replace(apart, NAME_WORD, f"{MARK}$0"), rf"({MARK}\p{{L}}+)[ -](?={MARK})", "$1_")
+    else:
+        # In capitals, ß is written SS.
+        typed = F.replace(F.lower(apart), F.lit("ß"), F.lit("ss"))
     typed = F.regexp_replace(F.regexp_replace(typed, NUMBER_PATTERN, NUMBER), rf"(?<={NUMBER} {{1,2}})(?:{units})\b", UNIT)
-    names = F.regexp_replace(F.regexp_replace(apart, NAME_WORD, f"{MARK}$0"), rf"({MARK}\p{{L}}+)[ -](?={MARK})", "$1_")
-    plain = F.regexp_replace(names, rf"(?<=\p{{N}})[.,:/](?=\p{{N}})", "_")
+    plain = F.regexp_replace(apart, rf"(?<=\p{{N}})[.,:/](?=\p{{N}})", "_")
     cut = r"[^\p{L}\p{N}_]+"
     return F.array_remove(F.split(F.lower(plain), cut), ""), F.array_remove(F.split(F.lower(typed), cut), "")
 
 
+def by_template(texts: DataFrame, *columns: str | Column) -> DataFrame:
+    """Two rows for each text, by its template with and without names: `names`, the given columns, `plain` and `template`."""
+    rows = []
+    for names in (True, False):
+        plain, template = templates(F.col("text"), names)
+        rows.append(texts.withColumn("names", F.lit(names)).select("names", *columns, plain.alias("plain"), template.alias("template")))
+    return rows[0].unionAll(rows[1])
+
+
 def hashed_windows(texts: DataFrame, width: int) -> DataFrame:
     """One row for every run of `width` words of a text, with its place (from 0) and hash.
 
+    Windows of templates with and without names (column `names`) differ in hash.
     The hash is made after the places are laid out, from single words: so it is
     compiled code, where a function over arrays would be interpreted.
     """
     last = F.size("words") - width
     placed = texts.withColumn("place", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-    return placed.withColumn("hash", F.xxhash64(*[F.get("words", F.col("place") + i) for i in range(width)]))
+    return placed.withColumn("hash", F.xxhash64("names", *[F.get("words", F.col("place") + i) for i in range(width)]))
 
 
 def benchmark_windows(items: DataFrame, width: int) -> DataFrame:
     """Windows of the benchmark of which at least a third of the words are not placeholders, and their number per item."""
-    windows = hashed_windows(items.select("item", F.col("item_template").alias("words")), width)
+    windows = hashed_windows(items.select("item", "names", F.col("item_template").alias("words")), width)
     fixed = F.size(F.filter(F.slice("words", F.col("place") + 1, width), lambda w: ~w.isin(NUMBER, UNIT, NAME)))
     known = windows.where(fixed * 3 >= width).select("item", F.col("place").alias("at"), "hash")
     return known.withColumn("windows", F.count("*").over(Window.partitionBy("item")))
@@ -116,30 +143,21 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, width: int = 8, share
     and items of fewer than `width` words are not searched for, as so little
     text is no evidence.  Repeated rows of a document or an item give one row.
     """
-    plain, template = templates(F.col("text"))
-    items = stored(
-        benchmark.where("item_id is not null and text is not null")
-        .select("item_id", "text")
-        .distinct()
-        .select("item_id", F.xxhash64("item_id", "text").alias("item"), plain.alias("item_plain"), template.alias("item_template")),
-        "benchmark-items",
-    )
+    wanted = benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct()
+    items = stored(by_template(wanted, "item_id", F.xxhash64("item_id", "text", "names").alias("item")), "benchmark-items")
+    items = items.withColumnsRenamed({"plain": "item_plain", "template": "item_template"})
     known = stored(benchmark_windows(items, width), "benchmark-windows")
     if known.count() <= BROADCAST_WINDOWS:
         known = F.broadcast(known)
-    text_key = F.xxhash64("text").alias("text_hash")
-    words = documents.select("doc_id", text_key, template.alias("words"))
+    words = by_template(documents, "doc_id", F.xxhash64("text").alias("text_hash")).withColumnRenamed("template", "words")
     hashes = hashed_windows(words, width).select("doc_id", "text_hash", "place", "hash")
     covered = F.size(F.filter("shifts", lambda s: s.isNotNull()))
     lined_up = line_up(hashes.join(known, "hash"), width).withColumn("covered", covered)
     candidates = stored(lined_up.where(F.col("covered") >= share * F.col("windows") + width - 1), "benchmark-candidates")
     sources = documents.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("key"), "text")
     met = candidates.select("doc_id", "text_hash").distinct()
-    texts = (
-        sources.join(met, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_hash")), "left_semi")
-        .select("id", "key", plain.alias("doc_plain"))
-        .distinct()
-    )
+    own = sources.join(met, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_hash")), "left_semi").distinct()
+    texts = by_template(own, "id", "key").select("id", "key", F.col("names").alias("doc_names"), F.col("plain").alias("doc_plain"))
     places = F.filter(F.transform("shifts", lambda s, i: i + s), lambda p: p.isNotNull())
     slots = F.filter(
         F.transform("shifts", lambda s, i: F.struct(i.alias("at"), (i + s).alias("place"))),
@@ -148,9 +166,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, width: int = 8, share
     pairs = F.array_distinct(
         F.transform(slots, lambda x: F.struct(F.get("item_plain", x["at"]).alias("old"), F.get("doc_plain", x["place"]).alias("new")))
     )
+    found = F.col("covered") / F.size("item_template")
+    changed = F.size(F.filter("pairs", lambda p: p["old"] != p["new"]))
     return (
-        candidates.join(texts, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_hash")))
-        .join(items, "item")
+        candidates.join(items, "item")
+        .join(texts, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_hash")) & (F.col("names") == F.col("doc_names")))
         .withColumn("pairs", pairs)
         .where(
             (F.size(F.array_distinct("pairs.old")) == F.size("pairs")) & (F.size(F.array_distinct("pairs.new")) == F.size("pairs"))
@@ -159,8 +179,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, width: int = 8, share
         .agg(
             F.min(word_place("doc_plain", F.array_min(places))).alias("first_word"),
             F.max(word_place("doc_plain", F.array_max(places) + 1) - 1).alias("last_word"),
-            F.max(F.col("covered") / F.size("item_template")).alias("share"),
-            F.min(F.size(F.filter("pairs", lambda p: p["old"] != p["new"]))).alias("changed_values"),
+            F.max(found).alias("share"),
+            # Of the copy that covers most of the item.
+            F.min(F.struct(-found, changed.alias("changed")))["changed"].alias("changed_values"),
         )
     )
 

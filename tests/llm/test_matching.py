@@ -91,6 +91,16 @@ def test_copies_with_a_word_put_in_or_left_out_are_found(spark):
     assert leaks == {(0, 0, 20, 0), (1, 0, 18, 0), (2, 0, 21, 1)}
 
 
+def test_copies_with_other_names_or_in_other_letter_case_are_found(spark):
+    question = "Tom has 5 apples. Ann gives him 3 apples. Sue takes 2 apples. How many apples does Tom have?"
+    benchmark = spark.createDataFrame([(1, question), (2, QUESTION)], "item_id long, text string")
+    renamed = question.replace("Tom", "Ben").replace("Ann", "Eva").replace("Sue", "Kim")
+    texts = [renamed, question.upper(), question.title(), question.lower(), QUESTION.upper().replace("12", "15"), QUESTION.title()]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    leaks = {(r.doc_id, r.item_id, r.changed_values) for r in find_leaks(documents, benchmark).collect()}
+    assert leaks == {(0, 1, 3), (1, 1, 0), (2, 1, 0), (3, 1, 0), (4, 2, 1), (5, 2, 0)}
+
+
 def test_top_products_equal_brute_force(spark):
     rng = np.random.default_rng(6)
     vectors = [[float(np.float32(x)) for x in rng.normal(0, 0.2, 8)] for _ in range(300)]
