@@ -3,11 +3,13 @@
 Texts become templates: numbers, units after a number, and names (capitalised
 words other than those that often open a sentence) turn into typed placeholders.
 A second template leaves names as they are and ignores letter case, for copies in
-capitals, title case or small letters.  Windows of template
-words are hashed and joined with those of the benchmark.  Where windows of one
-item line up in a document, give or take a few words put in or left out, and
-cover enough of the item, the values behind the placeholders are compared: a re-parameterised copy gives each value of the item one new value
-throughout, a chance resemblance does not.
+capitals, title case or small letters.  Windows of template words are hashed and
+joined with those of the benchmark.  Where windows of one item line up in a
+document, give or take a few words put in or left out, and cover enough of the
+item, the names and units behind the placeholders are compared: a
+re-parameterised copy gives each of them one new value throughout, a chance
+resemblance does not.  Numbers may change one by one, as equal numbers can mean
+different things.
 
 Everything here is DataFrame operations; no Python runs on the executors.
 """
@@ -130,12 +132,26 @@ def word_place(words: str, at: Column) -> Column:
     return at + F.size(F.split(before, f"_{MARK}")) - 1
 
 
+def consistent(pairs: str) -> Column:
+    """Whether names are replaced one to one, and each unit by one other (in singular or plural, as its number demands)."""
+    names = F.filter(pairs, lambda p: p["type"] == NAME)
+    units = F.filter(pairs, lambda p: p["type"] == UNIT)
+    units = F.array_distinct(F.transform(units, lambda p: F.struct(singular(p["old"]).alias("old"), singular(p["new"]).alias("new"))))
+    one_new = [F.size(F.array_distinct(x["old"])) == F.size(x) for x in (names, units)]
+    return one_new[0] & one_new[1] & (F.size(F.array_distinct(names["new"])) == F.size(names))
+
+
+def singular(unit: Column) -> Column:
+    """A unit without its plural ending; feet become foot."""
+    return F.regexp_replace(F.regexp_replace(unit, "^feet$", "foot"), "(?<=..)(?:(?<=ch)es|s)$", "")
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, width: int = 8, share: float = 0.5) -> DataFrame:
     """Benchmark items that documents contain: one row per document text and item.
 
     An item counts as contained if its windows of `width` template words that
     line up in the document cover as many words as a run of `share` of all its
-    windows, and the values in its placeholders are replaced consistently.
+    windows, and its names and units are replaced consistently.
     Words put in or left out between them do no harm.  Columns: doc_id,
     text_hash, item_id, first_word and last_word (place in the document, counted
     from 0), share (of the item's words, as covered), and changed_values (how
@@ -164,7 +180,14 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, width: int = 8, share
         lambda x: x["place"].isNotNull() & F.get("item_template", x["at"]).isin(NUMBER, UNIT, NAME),
     )
     pairs = F.array_distinct(
-        F.transform(slots, lambda x: F.struct(F.get("item_plain", x["at"]).alias("old"), F.get("doc_plain", x["place"]).alias("new")))
+        F.transform(
+            slots,
+            lambda x: F.struct(
+                F.get("item_template", x["at"]).alias("type"),
+                F.get("item_plain", x["at"]).alias("old"),
+                F.get("doc_plain", x["place"]).alias("new"),
+            ),
+        )
     )
     found = F.col("covered") / F.size("item_template")
     changed = F.size(F.filter("pairs", lambda p: p["old"] != p["new"]))
@@ -172,9 +195,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, width: int = 8, share
         candidates.join(items, "item")
         .join(texts, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_hash")) & (F.col("names") == F.col("doc_names")))
         .withColumn("pairs", pairs)
-        .where(
-            (F.size(F.array_distinct("pairs.old")) == F.size("pairs")) & (F.size(F.array_distinct("pairs.new")) == F.size("pairs"))
-        )
+        .withColumn("judged", F.max("names").over(Window.partitionBy("doc_id", "text_hash", "item_id")))
+        # Where names line up, their consistency decides, unless all words of the item are there.
+        .where(consistent("pairs") & (F.col("names") | ~F.col("judged") | (found == 1)))
         .groupBy("doc_id", "text_hash", "item_id")
         .agg(
             F.min(word_place("doc_plain", F.array_min(places))).alias("first_word"),

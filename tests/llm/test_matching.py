@@ -101,6 +101,19 @@ def test_copies_with_other_names_or_in_other_letter_case_are_found(spark):
     assert leaks == {(0, 1, 3), (1, 1, 0), (2, 1, 0), (3, 1, 0), (4, 2, 1), (5, 2, 0)}
 
 
+def test_numbers_may_change_one_by_one(spark):
+    question = "A shop sells pens in boxes of 4 and Maria buys 4 boxes in 1 hour, then 6 more in 2 hours. How many pens does Maria have?"
+    benchmark = spark.createDataFrame([(1, question)], "item_id long, text string")
+    texts = [
+        question.replace("of 4", "of 5").replace("buys 4", "buys 7"),
+        question.replace("then 6", "then 4"),
+        question.replace("1 hour,", "3 hours,"),
+        question.replace("Maria buys", "Petra buys").replace("does Maria", "does Jonas"),
+    ]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in find_leaks(documents, benchmark).collect()} == {0, 1, 2}
+
+
 def test_top_products_equal_brute_force(spark):
     rng = np.random.default_rng(6)
     vectors = [[float(np.float32(x)) for x in rng.normal(0, 0.2, 8)] for _ in range(300)]
