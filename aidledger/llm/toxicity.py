@@ -3,7 +3,7 @@
 A disguised word is read as the output of a noisy channel: each written
 character may stand for itself, for the letter it imitates (`1d10t`), for
 nothing where it only separates letters (`i.d.i.o.t`, `i d i o t`), or for
-nothing where it stretches a letter (`idiooot`).  Those choices form a lattice
+nothing where it repeats a letter (`idiooot`, `iddiot`).  Those choices form a lattice
 over the word, and a Viterbi search picks the likeliest original under a
 character trigram model counted over the whole corpus.  The restored words are
 then scored by a logistic model over words and word beginnings.
@@ -32,7 +32,7 @@ IMITATES = {
 }
 SEPARATORS = " .-_*'~,/\\"
 # Log-probabilities of the channel's choices.
-IMITATED, SEPARATED, STRETCHED = math.log(0.2), math.log(0.6), math.log(0.05)
+IMITATED, SEPARATED, STRETCHED, DOUBLED = math.log(0.2), math.log(0.6), math.log(0.05), math.log(0.01)
 
 # Symbols of the character model: 0 is anything between words.
 LETTERS = "abcdefghijklmnopqrstuvwxyz0123456789" + "".join(chr(c) for c in range(0xDF, 0x100) if c != 0xF7)
@@ -42,7 +42,7 @@ SYMBOLS = len(LETTERS) + 2
 LOOKUP = np.array([SYMBOL.get(chr(c), OTHER_LETTER if chr(c).isalpha() else 0) for c in range(0x3000)], dtype=np.int32)
 CHUNK = 1 << 20
 
-PLAIN = re.compile(r"(?!.*(\w)\1\1)[^\W\d_]+")
+PLAIN = re.compile(r"(?!.*(\w)\1)[^\W\d_]+")
 SPACED = re.compile(r"(?<!\S)(?:\S[ ]){3,}\S(?!\S)")
 WORD = re.compile(r"[^\W_]+")
 EDGE = re.compile(r"^[^\w$@]+|([^\w])\1\1+$|[^\w$@]+$")
@@ -96,8 +96,11 @@ def readings(written: str, i: int) -> list[tuple[str, float]]:
     out = [(char, 0.0)] + [(c, IMITATED) for c in IMITATES.get(char, "")]
     if char in SEPARATORS:
         out.append(("", SEPARATED))
-    elif i and char == written[i - 1] and (written[i - 2 : i - 1] == char or written[i + 1 : i + 2] == char):
-        out.append(("", STRETCHED))
+    elif i and char == written[i - 1]:
+        if written[i - 2 : i - 1] == char or written[i + 1 : i + 2] == char:
+            out.append(("", STRETCHED))
+        elif char.isalpha():
+            out.append(("", DOUBLED))
     return out
 
 
@@ -124,16 +127,30 @@ def restore(written: str, model: np.ndarray) -> str:
     return "".join(reversed(chars))
 
 
+def edge_readings(char: str, next_out: str) -> str:
+    """Letters that a character beside a word may stand for; none in a run of the same character, which is punctuation."""
+    return "" if char == next_out else IMITATES.get(char, "")
+
+
 def restored_words(written: str, model: np.ndarray) -> tuple[str, ...]:
     """The words behind one lower-case token.
 
-    A token of letters without stretched runs has a single path through its
-    lattice, so it restores to itself without a search.
+    Punctuation around a word can be a letter too (`!diot`, `shi+`), which the
+    search cannot tell from a bracket or an exclamation mark, so the words of
+    both readings are given.  A token of letters none of which is repeated has a
+    single path through its lattice, so it restores to itself without a search.
     """
     core = EDGE.sub("", written)
-    if PLAIN.fullmatch(core):
-        return (core,)
-    return tuple(WORD.findall(restore(core, model))) if core else ()
+    if not core:
+        return ()
+    start = written.index(core)
+    end = start + len(core)
+    before = edge_readings(written[max(0, start - 1) : start], written[max(0, start - 2) : max(0, start - 1)])
+    after = edge_readings(written[end : end + 1], written[end + 1 : end + 2])
+    found = {}
+    for text in (a + core + b for a in ("", *before) for b in ("", *after)):
+        found.update(dict.fromkeys((text,) if PLAIN.fullmatch(text) else WORD.findall(restore(text, model))))
+    return tuple(found)
 
 
 def text_words(text: str, words: Memo, spaced: Memo) -> set[str]:

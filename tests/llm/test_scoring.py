@@ -32,6 +32,12 @@ def test_disguised_words_are_restored(model):
     assert restored_words("...", model) == ()
 
 
+def test_letters_at_the_edge_and_doubled_ones_are_restored(model):
+    assert "idle" in restored_words("!dle", model) and "clown" in restored_words("(lown", model)
+    assert restored_words("bloockhead", model) == restored_words("blockkhead", model) == ("blockhead",)
+    assert "blockhead" in restored_words("(blockhead)", model)
+
+
 def test_toxicity_finds_disguised_insults_in_held_out_texts(spark):
     rng = random.Random(1)
     texts = sentences(rng, 150) + sentences(rng, 75, "blockhead") + [None, "", "you bl0ckh3ad", "b l o c k h e a d", "the river"]
