@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -43,7 +43,8 @@ LOOKUP = np.array([SYMBOL.get(chr(c), OTHER_LETTER if chr(c).isalpha() else 0) f
 CHUNK = 1 << 20
 
 PLAIN = re.compile(r"(?!.*(\w)\1)[^\W\d_]+")
-SPACED = re.compile(r"(?<!\S)(?:\S[ ]){3,}\S(?!\S)")
+# Three or more single characters with white space between them, punctuation around them or not.
+SPACED = re.compile(r"(?<!\S)[^\w\s]?(?:\S\s+){2,}\S[^\w\s]*(?!\S)")
 WORD = re.compile(r"[^\W_]+")
 EDGE = re.compile(r"^[^\w$@]+|([^\w])\1\1+$|[^\w$@]+$")
 BEGINNINGS = (4, 5, 6)
@@ -153,11 +154,39 @@ def restored_words(written: str, model: np.ndarray) -> tuple[str, ...]:
     return tuple(found)
 
 
-def text_words(text: str, words: Memo, spaced: Memo) -> set[str]:
-    """Distinct restored words of a text, letters written apart included."""
+class CutWords:
+    """Finds given words that white space cuts into pieces (`stu pid`), however many and long."""
+
+    def __init__(self, words: Iterable[str] = ()):
+        self.words = {w for w in words if len(w) > 2 and not w.endswith("-")}
+        self.beginnings = {w[:n] for w in self.words for n in range(1, len(w))}
+        self.letters = Memo(lambda token: "".join(IMITATES.get(c, c)[0] for c in EDGE.sub("", token) if c.isalnum() or c in IMITATES))
+
+    def runs(self, tokens: list[str]) -> Iterator[str]:
+        """Neighbouring tokens that make up one of the words, with single spaces between them."""
+        if not self.words:
+            return
+        pieces = [self.letters[t] for t in tokens]
+        for start, joined in enumerate(pieces):
+            end = start + 1
+            while joined in self.beginnings and end < len(pieces):
+                joined += pieces[end]
+                end += 1
+                if joined in self.words:
+                    yield " ".join(tokens[start:end])
+
+
+def spaced_runs(lower: str, tokens: list[str], cut: CutWords) -> set[str]:
+    """Pieces of a text in which white space may stand inside words, with single spaces."""
+    return {" ".join(run.split()) for run in SPACED.findall(lower)}.union(cut.runs(tokens))
+
+
+def text_words(text: str, words: Memo, spaced: Memo, cut: CutWords) -> set[str]:
+    """Distinct restored words of a text, those written apart included."""
     lower = text.lower()
-    found = {w for token in set(lower.split()) for w in words[token]}
-    for run in SPACED.findall(lower):
+    tokens = lower.split()
+    found = {w for token in set(tokens) for w in words[token]}
+    for run in spaced_runs(lower, tokens, cut):
         found.update(spaced[run])
     return found
 
@@ -190,10 +219,11 @@ def fit_words(sample: DataFrame, model: np.ndarray, max_features: int, min_docum
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, spaced = memos()
+        cut = CutWords()
         by_label = Counter(), Counter()
         for batch in batches:
             for text, label in zip(batch["text"], batch["label"], strict=True):
-                by_label[label].update({s for w in text_words(text, words, spaced) for s in stems(w)})
+                by_label[label].update({s for w in text_words(text, words, spaced, cut) for s in stems(w)})
         names = list(by_label[0] | by_label[1])
         if names:
             yield pd.DataFrame({"stem": names, "clean": [by_label[0][s] for s in names], "toxic": [by_label[1][s] for s in names]})
@@ -212,8 +242,9 @@ def fit_words(sample: DataFrame, model: np.ndarray, max_features: int, min_docum
 
     def present(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, spaced = memos()
+        cut = CutWords(index)
         for batch in batches:
-            found = [sorted({index[s] for w in text_words(t, words, spaced) for s in stems(w) if s in index}) for t in batch["text"]]
+            found = [sorted({index[s] for w in text_words(t, words, spaced, cut) for s in stems(w) if s in index}) for t in batch["text"]]
             yield pd.DataFrame({"features": found, "label": batch["label"]})
 
     rows = sample.mapInPandas(present, "features array<int>, label int").collect()
@@ -249,13 +280,15 @@ def score_toxicity(
 
         by_token = Memo(lambda token: hits(restored_words(token, model)))
         by_run = Memo(lambda run: hits(WORD.findall(restore(run, model))), 10_000)
+        cut = CutWords(s for s, weight in weights.items() if weight > 0)
 
         def score(texts: list) -> list[pa.Array]:
             scores = []
             for text in texts:
                 lower = (text or "").lower()
-                found = {s for some in map(by_token.__getitem__, set(lower.split())) if some for s in some}
-                found.update(s for run in SPACED.findall(lower) for s in by_run[run])
+                tokens = lower.split()
+                found = {s for some in map(by_token.__getitem__, set(tokens)) if some for s in some}
+                found.update(s for run in spaced_runs(lower, tokens, cut) for s in by_run[run])
                 margin = constant + sum(weights[s] for s in sorted(found))
                 scores.append(1 / (1 + math.exp(-max(-30.0, min(30.0, margin)))))
             return [pa.array(scores, pa.float64()), pa.array([int(s >= 0.5) for s in scores], pa.int32())]

@@ -6,8 +6,9 @@ import random
 
 import pytest
 
+from aidledger.llm.common import Memo
 from aidledger.llm.quality import ByteNetwork, score_quality
-from aidledger.llm.toxicity import count_trigrams, restore, restored_words, score_toxicity, smoothed
+from aidledger.llm.toxicity import WORD, CutWords, count_trigrams, restore, restored_words, score_toxicity, smoothed, text_words
 from aidledger.llm.urls import host_and_path, judge_urls
 
 WORDS = "the river runs past old houses and people walk there every morning with their dogs while birds sing".split()
@@ -38,6 +39,13 @@ def test_letters_at_the_edge_and_doubled_ones_are_restored(model):
     assert "blockhead" in restored_words("(blockhead)", model)
 
 
+def test_words_written_apart_are_restored(model):
+    words, spaced = Memo(lambda w: restored_words(w, model)), Memo(lambda r: WORD.findall(restore(r, model)))
+    # Disguises made up for the test.
+    for text in ("b l o c k h e a d.", "b  l  o  c  k  h  e  a  d", "b\nl\no\nc\nk\nh\ne\na\nd", "you block head!", "a bl0 ckh ead is"):
+        assert "blockhead" in text_words(text, words, spaced, CutWords(["blockhead"])), text
+
+
 def test_toxicity_finds_disguised_insults_in_held_out_texts(spark):
     rng = random.Random(1)
     texts = sentences(rng, 150) + sentences(rng, 75, "blockhead") + [None, "", "you bl0ckh3ad", "b l o c k h e a d", "the river"]
