@@ -114,13 +114,13 @@ def restore(written: str, model: np.ndarray) -> str:
             code = SYMBOL.get(char, OTHER_LETTER if char.isalpha() else 0)
             for (a, b), (score, path) in best.items():
                 if char:
-                    state, value = (b, code), score + channel + float(model[a, b, code])
+                    state, value = (b, code), score + channel + model.item(a, b, code)
                 else:
                     state, value = (a, b), score + channel
                 if state not in step or value > step[state][0]:
                     step[state] = (value, (path, char) if char else path)
         best = step
-    _, path = max(((s + float(model[a, b, 0]), p) for (a, b), (s, p) in best.items()), key=lambda x: x[0])
+    _, path = max(((s + model.item(a, b, 0), p) for (a, b), (s, p) in best.items()), key=lambda x: x[0])
     chars = []
     while path:
         path, char = path
@@ -160,15 +160,23 @@ class CutWords:
     def __init__(self, words: Iterable[str] = ()):
         self.words = {w for w in words if len(w) > 2 and not w.endswith("-")}
         self.beginnings = {w[:n] for w in self.words for n in range(1, len(w))}
-        self.letters = Memo(lambda token: "".join(IMITATES.get(c, c)[0] for c in EDGE.sub("", token) if c.isalnum() or c in IMITATES))
+        self.letters = Memo(self.read)
+
+    @staticmethod
+    def read(token: str) -> str:
+        """The letters of a token, each imitation taken for the first letter it may stand for."""
+        if token.isalpha():
+            return token
+        core = EDGE.sub("", token)
+        return core if core.isalpha() else "".join(IMITATES.get(c, c)[0] for c in core if c.isalnum() or c in IMITATES)
 
     def runs(self, tokens: list[str]) -> Iterator[str]:
         """Neighbouring tokens that make up one of the words, with single spaces between them."""
         if not self.words:
             return
-        pieces = [self.letters[t] for t in tokens]
-        for start, joined in enumerate(pieces):
-            end = start + 1
+        pieces = list(map(self.letters.__getitem__, tokens))
+        for start in [i for i, piece in enumerate(pieces) if piece in self.beginnings]:
+            joined, end = pieces[start], start + 1
             while joined in self.beginnings and end < len(pieces):
                 joined += pieces[end]
                 end += 1
