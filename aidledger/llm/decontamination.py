@@ -40,7 +40,8 @@ OPENERS = (
 # Each word of a name is marked with this letter.
 MARK = "ʘ"
 NAME_WORD = rf"(?=\p{{Lu}})(?<!\p{{L}})(?!(?:{'|'.join(OPENERS.split())})(?!\p{{L}}))\p{{L}}++"
-NUMBER_PATTERN = r"\p{N}+(?:[.,:/]\p{N}+)*"
+# Possessive groups: a repeated group that may give back recurses once per repeat.
+NUMBER_PATTERN = r"\p{N}+(?:[.,:/]\p{N}+)*+"
 # Benchmarks up to this many windows are broadcast; larger ones are joined by shuffle.
 BROADCAST_WINDOWS = 1_000_000
 
@@ -56,7 +57,7 @@ def templates(text: Column, names: bool) -> tuple[Column, Column]:
     # Digits stand apart, and placeholders are words too, so both lists cut alike.
     apart = F.regexp_replace(F.coalesce(text, F.lit("")), f"({NUMBER_PATTERN})", " $1 ")
     if names:
-        typed = F.regexp_replace(apart, f"{NAME_WORD}(?:[ -]{NAME_WORD})*", NAME)
+        typed = F.regexp_replace(apart, f"{NAME_WORD}(?:[ -]{NAME_WORD})*+", NAME)
         apart = F.regexp_replace(F.regexp_replace(apart, NAME_WORD, f"{MARK}$0"), rf"({MARK}\p{{L}}+)[ -](?={MARK})", "$1_")
     else:
         # In capitals, ß is written SS.

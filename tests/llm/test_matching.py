@@ -114,6 +114,13 @@ def test_numbers_may_change_one_by_one(spark):
     assert {r.doc_id for r in find_leaks(documents, benchmark).collect()} == {0, 1, 2}
 
 
+def test_long_runs_of_names_and_numbers(spark):
+    benchmark = spark.createDataFrame([(1, QUESTION)], "item_id long, text string")
+    texts = ["Maria " * 50_000 + QUESTION, ",".join(["12"] * 50_000) + ". " + QUESTION, "Maria " * 50_000]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {(r.doc_id, r.changed_values) for r in find_leaks(documents, benchmark).collect()} == {(0, 0), (1, 0)}
+
+
 def test_top_products_equal_brute_force(spark):
     rng = np.random.default_rng(6)
     vectors = [[float(np.float32(x)) for x in rng.normal(0, 0.2, 8)] for _ in range(300)]
