@@ -53,7 +53,7 @@ class CommonExtension:
     """
 
     def __init__(self, words: np.ndarray):
-        blocks = -(-len(words) // PERIOD)
+        blocks = len(words) // PERIOD + 1
         fill = int(words.max(initial=0)) + 1 + np.arange((blocks + 1) * PERIOD - len(words))
         self.words = np.concatenate([words, fill]).astype(">u4")
         samples = (np.arange(blocks)[:, None] * PERIOD + COVER).ravel()
