@@ -13,8 +13,6 @@ that gets stuck, the tables were too small, and both are made again larger.
 from __future__ import annotations
 
 import base64
-import zlib
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
-from aidledger.llm.common import ROWS_AT_ONCE, Memo, without
+from aidledger.llm.common import ROWS_AT_ONCE, without
 
 # One word in so many ends a part.
 WORDS_PER_PART = 6
@@ -31,6 +29,7 @@ LONGEST_PART = 24
 # Cells of a fingerprint, a multiple of three, and how much a larger one grows.
 CELLS = 48
 GROWTH = 4
+CELLS_AT_ONCE = 1 << 18
 # Low bits of a digest, which follow from the others and so tell a single digest from a sum.
 CHECK_BITS = 24
 CHECK = np.uint64((1 << CHECK_BITS) - 1)
@@ -50,31 +49,39 @@ def digest_of(value: np.ndarray) -> np.ndarray:
     return high | (mixed(high, 9) & CHECK)
 
 
-def parts(text: str | None, ends: Memo) -> list[bytes]:
-    """The parts of a text; white space between words makes no difference."""
-    found = []
-    for line in (text or "").encode("utf-8", "replace").split(b"\n"):
-        words = line.split()
-        start = 0
-        for at, end in enumerate(map(ends.__getitem__, words), 1):
-            if end or at - start == LONGEST_PART:
-                found.append(b" ".join(words[start:at]))
-                start = at
-        if start < len(words):
-            found.append(b" ".join(words[start:]))
-    return found
-
-
-def digests(found: list[bytes]) -> np.ndarray:
-    """A digest of each part; a part that occurs again gets another one each time."""
-    values = list(map(xxhash.xxh64_intdigest, found))
-    if len(set(values)) < len(values):
-        times: Counter = Counter()
-        for at, value in enumerate(values):
-            if times[value]:
-                values[at] = xxhash.xxh64_intdigest(found[at], times[value])
-            times[value] += 1
-    return digest_of(np.array(values, np.uint64))
+def cut_into_parts(texts: list[str | None]) -> tuple[list[bytes], np.ndarray]:
+    """The parts of all texts one after another, and the number of the text of each.
+
+    Whether a word ends a part depends on its last three bytes.
+    """
+    data = b"\n".join([(t or "").encode("utf-8", "replace") for t in texts]) + b"\n"
+    letters = np.frombuffer(b"\n\n" + data, np.uint8)
+    space = (letters == 32) | ((letters >= 9) & (letters <= 13))
+    change = np.flatnonzero(space[1:] != space[:-1]) - 1
+    # Words begin and end in turn; the text number grows by one at every joint.
+    starts, ends = change[::2], change[1::2]
+    joints = np.cumsum([len((t or "").encode("utf-8", "replace")) + 1 for t in texts])
+    last = (letters[ends + 1].astype(np.uint32) << 16) | (letters[ends].astype(np.uint32) << 8) | letters[ends - 1]
+    marked = ((last * np.uint32(0x9E3779B1)) >> np.uint32(12)) % WORDS_PER_PART == 0
+    lines = np.flatnonzero(letters[2:] == 10)
+    marked |= np.searchsorted(lines, ends) != np.r_[np.searchsorted(lines, starts[1:]), len(lines)]
+    number = np.arange(len(ends))
+    before = np.maximum.accumulate(np.r_[-1, np.where(marked, number, -1)])[:-1]
+    closes = np.flatnonzero(marked | ((number - before) % LONGEST_PART == 0))
+    first = starts[np.r_[0, closes[:-1] + 1][: len(closes)]]
+    return [data[x:y] for x, y in zip(first.tolist(), ends[closes].tolist(), strict=True)], np.searchsorted(joints, first, side="right")
+
+
+def digests(found: list[bytes], text: np.ndarray) -> np.ndarray:
+    """A digest of each part; a part that its text has several times gets another one each time."""
+    values = np.fromiter(map(xxhash.xxh64_intdigest, found), np.uint64, len(found))
+    order = np.lexsort((values, text))
+    number = np.arange(len(order))
+    new = np.r_[True, (values[order][1:] != values[order][:-1]) | (text[order][1:] != text[order][:-1])][: len(order)]
+    times = np.zeros(len(order), np.uint64)
+    times[order] = number - np.maximum.accumulate(np.where(new, number, 0))
+    with np.errstate(over="ignore"):
+        return digest_of(mixed(values + times * np.uint64(0x9E3779B97F4A7C15), 5))
 
 
 def places(values: np.ndarray, cells: int) -> np.ndarray:
@@ -94,39 +101,49 @@ def tables(values: np.ndarray, row: np.ndarray, rows: int, cells: int) -> tuple[
 
 def peel(counts: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Take subtracted tables apart: row, side (1: only in the first, -1: only in the second) and
-    digest of all differences found, and whether each table came out empty."""
+    digest of all differences found, and whether each table came out empty.
+
+    Thirds are looked through in turn, as a digest has only one cell in each.
+    """
     rows, cells = counts.shape
-    counts, sums = counts.ravel().copy(), sums.ravel().copy()
-    found = []
-    look = np.arange(len(counts))
-    while len(look):
-        look = look[np.abs(counts[look]) == 1]
+    third = cells // 3
+    counts, sums = counts.ravel(), sums.ravel()
+    grid = np.arange(rows)[:, None] * cells + np.arange(third)
+    # Cells to look at in each third: all at first, then those that changed.
+    waiting = [[(grid + turn * third).ravel()] for turn in range(3)]
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+    turn = 0
+    while any(waiting):
+        look = np.concatenate([*waiting[turn], np.zeros(0, np.int64)])
+        waiting[turn] = []
+        look = np.unique(look[np.abs(counts[look]) == 1])
         side = counts[look]
         with np.errstate(over="ignore"):
             value = np.where(side == 1, sums[look], np.uint64(0) - sums[look])
-        row = look // cells
-        alone = (digest_of(value) == value) & (places(value, cells)[look % cells // (cells // 3), np.arange(len(look))] == look % cells)
-        taken = np.unique(np.rec.fromarrays([row[alone], side[alone], value[alone]], names="row,side,value"))
-        if not len(taken):
-            break
-        found.append(taken)
-        at = (places(taken.value, cells) + taken.row * cells).ravel()
-        np.subtract.at(counts, at, np.tile(taken.side, 3))
-        with np.errstate(over="ignore"):
-            np.subtract.at(sums, at, np.tile(np.where(taken.side == 1, taken.value, np.uint64(0) - taken.value), 3))
-        look = np.unique(at)
+        alone = digest_of(value) == value
+        look, side, value = look[alone], side[alone], value[alone]
+        alone = places(value, cells)[turn] == look % cells
+        row, side, value = look[alone] // cells, side[alone], value[alone]
+        turn = (turn + 1) % 3
+        if len(row):
+            found.append((row, side, value))
+            with np.errstate(over="ignore"):
+                signed = np.where(side == 1, value, np.uint64(0) - value)
+                for cell, changed in zip(places(value, cells) + row * cells, waiting, strict=True):
+                    np.subtract.at(counts, cell, side)
+                    np.subtract.at(sums, cell, signed)
+                    changed.append(cell)
     empty = ~(counts.reshape(rows, cells).any(axis=1) | sums.reshape(rows, cells).any(axis=1))
-    every = np.concatenate(found) if found else np.rec.fromarrays([np.zeros(0, np.int64)] * 2 + [np.zeros(0, np.uint64)], names="row,side,value")
-    return every["row"], every["side"], every["value"], empty
+    return *(np.concatenate(x) for x in zip(*found, strict=True)), empty
 
 
 class Sketched:
     """The digests of a column of texts, from which tables of any size are made."""
 
-    def __init__(self, texts: list[str | None], ends: Memo):
-        own = [digests(parts(text, ends)) for text in texts]
-        self.sizes = np.array([len(d) for d in own], np.int64)
-        self.values = np.concatenate([*own, np.zeros(0, np.uint64)])
+    def __init__(self, texts: list[str | None]):
+        found, text = cut_into_parts(texts)
+        self.values = digests(found, text)
+        self.sizes = np.bincount(text, minlength=len(texts))
         self.starts = np.r_[0, np.cumsum(self.sizes)]
 
     def tables(self, rows: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
@@ -148,8 +165,9 @@ def differences(first: Sketched, second: Sketched, cells: int) -> tuple[list[np.
     while len(rows):
         # Tables of few rows at a time, as they grow where texts have much that differs.
         stuck = []
-        for at in range(0, len(rows), max(1, (1 << 20) // cells)):
-            some = rows[at : at + max(1, (1 << 20) // cells)]
+        at_once = max(1, CELLS_AT_ONCE // cells)
+        for at in range(0, len(rows), at_once):
+            some = rows[at : at + at_once]
             (counts, sums), (less, minus) = first.tables(some, cells), second.tables(some, cells)
             with np.errstate(over="ignore"):
                 row, side, value, empty = peel(counts - less, sums - minus)
@@ -157,8 +175,9 @@ def differences(first: Sketched, second: Sketched, cells: int) -> tuple[list[np.
                 mine = (side == sign) & empty[row]
                 order = np.lexsort((value[mine], row[mine]))
                 cuts = np.searchsorted(row[mine][order], np.arange(len(some) + 1))
+                ordered = value[mine][order]
                 for i in np.flatnonzero(np.diff(cuts)):
-                    only[half][some[i]] = value[mine][order][cuts[i] : cuts[i + 1]]
+                    only[half][some[i]] = ordered[cuts[i] : cuts[i + 1]]
             stuck.append(some[~empty])
         rows = np.concatenate(stuck)
         cells *= GROWTH
@@ -184,11 +203,10 @@ def compare_versions(rows: DataFrame, column: str, others: list[str], cells: int
     schema = StructType(kept.schema.fields + fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ends = Memo(lambda word: zlib.crc32(word) % WORDS_PER_PART == 0)
         for whole in batches:
             for start in range(0, whole.num_rows, ROWS_AT_ONCE):
                 batch = whole.slice(start, ROWS_AT_ONCE)
-                own, *versions = [Sketched(c.to_pylist(), ends) for c in batch.columns[: len(names)]]
+                own, *versions = [Sketched(c.to_pylist()) for c in batch.columns[: len(names)]]
                 out = [pa.array(own.fingerprints(cells), pa.string())]
                 for other in versions:
                     removed, added = differences(own, other, cells)

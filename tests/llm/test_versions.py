@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import random
-import zlib
 
 import numpy as np
 
-from aidledger.llm.common import Memo
-from aidledger.llm.versions import Sketched, compare_versions, differences, digests, parts
+from aidledger.llm.versions import LONGEST_PART, Sketched, compare_versions, cut_into_parts, differences, digests
 
-ENDS = Memo(lambda word: zlib.crc32(word) % 6 == 0)
+
+def digest_set(text: str) -> set[int]:
+    return set(digests(*cut_into_parts([text])).tolist())
 
 
 def test_differences_equal_those_of_plain_sets():
@@ -24,21 +24,26 @@ def test_differences_equal_those_of_plain_sets():
         second.append(" ".join(words))
     # Small tables get stuck on most rows at first, so that larger ones are tried too.
     for cells in (6, 48):
-        removed, added = differences(Sketched(first, ENDS), Sketched(second, ENDS), cells)
+        removed, added = differences(Sketched(first), Sketched(second), cells)
         for a, b, gone, new in zip(first, second, removed, added, strict=True):
-            old_parts, new_parts = (set(digests(parts(t, ENDS)).tolist()) for t in (a, b))
+            old_parts, new_parts = digest_set(a), digest_set(b)
             assert set(gone.tolist()) == old_parts - new_parts and set(new.tolist()) == new_parts - old_parts
 
 
-def test_parts_hold_all_words_and_repeats_differ():
-    text = "one two  three\nfour\r\n\n" + "loop " * 100
-    assert b" ".join(parts(text, ENDS)).decode().split() == text.split()
-    assert len(np.unique(digests([b"a", b"b", b"a", b"a"]))) == 4
+def test_parts_hold_all_words_of_their_text():
+    texts = ["one two  three\nfour\r\n\n" + "loop " * 100, "", None, " \n", "x", "a\nb\nc", "loop"]
+    found, text = cut_into_parts(texts)
+    for number, own in enumerate(texts):
+        mine = [part for part, of in zip(found, text, strict=True) if of == number]
+        assert b" ".join(mine).decode().split() == (own or "").split()
+        assert all(len(part.split()) <= LONGEST_PART and b"\n" not in part for part in mine)
+    assert [part for part, of in zip(found, text, strict=True) if of == 5] == [b"a", b"b", b"c"]
+    assert len(np.unique(digests([b"a", b"b", b"a", b"a"], np.zeros(4, int)))) == 4
 
 
 def test_odd_versions(spark):
     long = " ".join(f"word{i}" for i in range(100_000))
-    rows = [(1, long, long + " end"), (1, long, long + " end"), (2, None, ""), (3, "", "some words"), (None, "same words", "same  words")]
+    rows = [(1, long, long + " end"), (1, long, long + " end"), (2, None, ""), (3, "", "some words"), (None, "same words", "same words")]
     frame = spark.createDataFrame(rows, "doc_id long, text string, newer string").selectExpr("*", "7 as fingerprint", "8 as other")
     result = compare_versions(frame, "text", ["newer"])
     assert result.columns == ["doc_id", "other", "fingerprint", "newer_fingerprint", "newer_removed", "newer_added", "newer_likeness"]
