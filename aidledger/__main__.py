@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    python -m aidledger JOB FOLDER [--show N] [--out PATH] [--master URL] [--format F]
+    python -m aidledger JOB FOLDER [--show N] [--out PATH] [--master URL] [--format F] [--current]
 
 JOB is the name of a function in `aidledger.plans.reports` or
 `aidledger.plans.upkeep`; FOLDER holds the stored tables as
@@ -15,7 +15,7 @@ import sys
 
 from aidledger.plans import reports, upkeep
 from aidledger.session import build_session
-from aidledger.sources.tables import INPUT_FORMAT_CONF
+from aidledger.sources.catalog import CURRENT_CONF, INPUT_FORMAT_CONF
 
 
 def _job(name: str):
@@ -34,9 +34,11 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--master", help="Spark master, e.g. local[8]; default from spark-submit")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"], help="format of the stored tables")
+    parser.add_argument("--current", action="store_true", help="work on the tables that earlier upkeep runs published")
     args = parser.parse_args(argv)
 
-    spark = build_session(app=f"aidledger-{args.job}", master=args.master, conf={INPUT_FORMAT_CONF: args.format})
+    settings = {INPUT_FORMAT_CONF: args.format, CURRENT_CONF: str(args.current).lower()}
+    spark = build_session(app=f"aidledger-{args.job}", master=args.master, conf=settings)
     result = _job(args.job)(spark, args.folder)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)

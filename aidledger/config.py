@@ -23,6 +23,9 @@ OUTFLOW_FUNDERS = ("OICNew", "Foodbank", "OICemergency")
 # Funders offered by the funding statement.
 STATEMENT_FUNDERS = ("OICNew", "Foodbank", "CharisOIC", "FuelBank")
 
+# Parties with a long history, whose totals per date are kept beside the ledger.
+TOTALLED_PARTIES = (HOUSE, "Papdale", "RGU", "Charis", "OICNew", "Foodbank", "OICemergency", "CharisOIC", "FuelBank")
+
 # Voucher types and the wallet column that holds each balance.
 BALANCE_COLUMNS = {"Electricity": "electricity", "Food": "food", "Cash": "cash"}
 

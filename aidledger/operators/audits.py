@@ -237,23 +237,27 @@ def ranked_dates(ledger: DataFrame, min_count: int = 2) -> DataFrame:
 
     A group's rank is 1 plus the number of groups in its list with a larger
     count; ranks are found over the few distinct counts, not over the groups.
+    The three lists are built together: each ledger row gives one row to every
+    list that it belongs to.
     """
-    parts = []
-    for name, key, counted, least in (
-        ("repeat_clients", "recipient", F.count("txn_code"), min_count),
-        ("duplicate_codes", "txn_code", F.count(F.lit(1)), min_count),
-        ("senders", "sender", F.count(F.lit(1)), 1),
-    ):
-        rows = ledger.where(F.col(key).isNotNull()).select(F.col(key).alias("item"), "txn_code", "seq", "date")
-        groups = rows.groupBy("item").agg(counted.alias("n")).where(F.col("n") >= least)
-        larger = Window.orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, -1)
-        ranks = groups.groupBy("n").agg(F.count(F.lit(1)).alias("_groups")).select(
-            "n", (1 + F.coalesce(F.sum("_groups").over(larger), F.lit(0))).alias("rank")
-        )
-        kept = rows.join(groups.join(ranks, "n"), "item")
-        numbered = row_number_by(kept, ["item"], ["seq"], out="position")
-        parts.append(numbered.select(F.lit(name).alias("list"), "rank", "item", "n", F.col("position").cast("long").alias("position"), "seq", "date"))
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    lists = F.array(
+        F.struct(F.lit("repeat_clients").alias("list"), F.col("recipient").alias("item"), F.col("txn_code").isNotNull().cast("long").alias("_counted")),
+        F.struct(F.lit("duplicate_codes").alias("list"), F.col("txn_code").alias("item"), F.lit(1).cast("long").alias("_counted")),
+        F.struct(F.lit("senders").alias("list"), F.col("sender").alias("item"), F.lit(1).cast("long").alias("_counted")),
+    )
+    rows = ledger.select("seq", "date", F.inline(lists)).where(F.col("item").isNotNull())
+    least = F.when(F.col("list") == "senders", 1).otherwise(min_count)
+    # Read by the ranks and twice by the numbering: counted once.
+    groups = rows.groupBy("list", "item").agg(F.sum("_counted").alias("n")).where(F.col("n") >= least).checkpoint()
+    larger = Window.partitionBy("list").orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = groups.groupBy("list", "n").agg(F.count(F.lit(1)).alias("_groups")).select(
+        "list", "n", (1 + F.coalesce(F.sum("_groups").over(larger), F.lit(0))).alias("rank")
+    )
+    kept = rows.drop("_counted").join(groups, ["list", "item"])
+    numbered = row_number_by(kept, ["list", "item"], ["seq"], out="position")
+    return numbered.join(ranks, ["list", "n"]).select(
+        "list", "rank", "item", "n", F.col("position").cast("long").alias("position"), "seq", "date"
+    )
 
 
 def donation_balance_check(wallets: DataFrame, donations: DataFrame, ledger: DataFrame) -> DataFrame:

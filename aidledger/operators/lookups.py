@@ -129,7 +129,8 @@ def donations_on_day(donation_requests: DataFrame, donations: DataFrame) -> Data
 def donation_history(donations: DataFrame, funder: str = "Foodbank") -> DataFrame:
     """A funder's donations, newest first (undated last), with their position."""
     rows = donations.where(F.col("funded_by") == funder)
-    ranked = row_number_by(rows, [], [F.col("date").desc_nulls_last(), F.col("seq").asc()], out="position")
+    newest_first = {"_undated": F.col("date").isNull(), "_age": -F.unix_date("date")}
+    ranked = row_number_by(rows.withColumns(newest_first), [], [*newest_first, "seq"], out="position")
     return ranked.select("position", *donations.columns)
 
 

@@ -24,12 +24,11 @@ _KEY = "_key"
 _PERIOD = "_period"
 _BLOCK = "_block"
 _TOTAL = "_cell_total"
-_BEFORE_PERIOD = "_before_period"
-_BEFORE_BLOCK = "_before_block"
+_BEFORE = "_before"
 
 
 def _cells(df: DataFrame, order_by: Sequence[str], partition_by: Sequence[str], sequence: str, block: int) -> DataFrame:
-    """Mark each row with its key, its period (the order columns before `sequence`) and its block.
+    """Mark each row with its key, its period (the order columns before `sequence`) and its block of arrivals.
 
     Key and period are structs: a struct is never null and compares null
     fields as equal, so nulls form one group and joins on them are plain
@@ -45,11 +44,6 @@ def _cells(df: DataFrame, order_by: Sequence[str], partition_by: Sequence[str],
     )
 
 
-def _sum_before(total: str, keys: Sequence[str], order: str) -> Column:
-    earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(total).over(earlier), F.lit(0))
-
-
 def running_sum(
     df: DataFrame,
     value: str | Column,
@@ -58,6 +52,7 @@ def running_sum(
     out: str = "cumulative_total",
     sequence: str = "seq",
     block: int = BLOCK,
+    summary: DataFrame | None = None,
 ) -> DataFrame:
     """Append `out` = sum of `value` over all earlier rows of the same
     partition key plus this row, in `order_by` order.
@@ -65,23 +60,26 @@ def running_sum(
     `order_by` must be a total order within a key and contain `sequence`, a
     (nearly) unique number such as seq.  Null values add nothing.  The rows are
     shuffled once; no task holds more of them than one block of one date,
-    however hot a key is.  The offsets come from totals: first per period, then
-    per block within a period.
+    however hot a key is.  Each cell starts from the totals of the cells before
+    it.  These come from a first pass over `df`, or from `summary`: fewer rows
+    with the same columns whose values add up to those of `df` in every cell.
+    Then `df` is read only once.
     """
     value_col = F.col(value) if isinstance(value, str) else value
     staged = _cells(df.withColumn(_VALUE, value_col), order_by, partition_by, sequence, block)
 
     cell = [_KEY, _PERIOD, _BLOCK]
-    blocks = staged.groupBy(*cell).agg(F.sum(_VALUE).alias(_TOTAL))
-    periods = staged.groupBy(_KEY, _PERIOD).agg(F.sum(_VALUE).alias(_TOTAL))
-    before_block = blocks.select(*cell, _sum_before(_TOTAL, [_KEY, _PERIOD], _BLOCK).alias(_BEFORE_BLOCK))
-    before_period = periods.select(_KEY, _PERIOD, _sum_before(_TOTAL, [_KEY], _PERIOD).alias(_BEFORE_PERIOD))
+    summed = staged if summary is None else _cells(summary.withColumn(_VALUE, value_col), order_by, partition_by, sequence, block)
+    totals = summed.groupBy(*cell).agg(F.sum(_VALUE).alias(_TOTAL))
+    # One row per date and block, so a key has few of them however many rows it has.
+    earlier = Window.partitionBy(_KEY).orderBy(_PERIOD, _BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    before = totals.select(*cell, F.coalesce(F.sum(_TOTAL).over(earlier), F.lit(0)).alias(_BEFORE))
 
     within = Window.partitionBy(*cell).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = staged.withColumn(_TOTAL, F.coalesce(F.sum(_VALUE).over(within), F.lit(0)))
-    return local.join(before_block.join(before_period, [_KEY, _PERIOD]), cell).select(
+    return local.join(before, cell).select(
         *[F.col(f"`{c}`") for c in df.columns],
-        (F.col(_TOTAL) + F.col(_BEFORE_BLOCK) + F.col(_BEFORE_PERIOD)).alias(out),
+        (F.col(_TOTAL) + F.col(_BEFORE)).alias(out),
     )
 
 
@@ -104,10 +102,10 @@ def row_number_by(
 def first_per_key(df: DataFrame, keys: Sequence[str], order_col: str = "seq") -> DataFrame:
     """The row with the lowest `order_col` for each key; null keys form one group.
 
-    An aggregate with map-side combine: every task reduces its rows to one
-    per key before the shuffle, so a hot key costs one row per task.
+    `order_col` must be unique and never null.  First the lowest number of each key is found
+    by a hash aggregate over two columns, which combines on the map side; then
+    the rows with these numbers are picked.  Wide rows are never sorted or
+    carried through an aggregate.
     """
-    others = [c for c in df.columns if c not in keys]
-    best = F.min_by(F.struct(*[F.col(f"`{c}`") for c in others]), F.col(order_col))
-    picked = df.groupBy(*keys).agg(best.alias("_first"))
-    return picked.select(*[F.col(f"`{c}`") for c in keys], "_first.*").select(*df.columns)
+    lowest = df.groupBy(*[F.col(f"`{k}`") for k in keys]).agg(F.min(order_col).alias("_lowest")).select("_lowest")
+    return df.join(lowest, df[order_col] == lowest["_lowest"], "left_semi")

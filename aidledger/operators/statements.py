@@ -3,6 +3,9 @@
 A statement filters first and accumulates afterwards, so its total starts
 at zero and carries no opening balance.  Totals run in (date, seq) order;
 in a store account a receipt comes before a send of the same row.
+
+Statements take the ledger's stored totals as `totals` where there are any
+(see `aidledger.operators.totals`), and then read their rows only once.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from pyspark.sql import functions as F
 from aidledger import config
 from aidledger.functions import normalise_store, whole_pounds
 from aidledger.operators.ordering import first_per_key, running_sum
+from aidledger.operators.totals import covers, summary_rows
 from aidledger.schemas import LEDGER, MONEY, REPORT_COLUMNS
 
 RECEIVED = "received"
@@ -74,13 +78,21 @@ def store_account(
     stores: Sequence[str] = config.ACCOUNT_STORES,
     start: str = config.REPORT_START,
     end: str = config.ACCOUNT_END,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """Each store's signed account in whole pounds with a running total.
 
     Rows with no date or no value drop; a send is negated after truncation.
     """
-    account = running_sum(account_entries(ledger, stores, start, end), "value", ["date", "seq", "_dir_rank"], ["store"])
-    return account.drop("_dir_rank")
+    summary = None
+    if totals is not None and covers("recipient", stores):
+        received, sent = (
+            summary_rows(transactions_between(totals, start, end), role, stores, "store", amount, "value")
+            for role, amount in (("recipient", F.col("pounds")), ("sender", -F.col("pounds")))
+        )
+        summary = received.unionByName(sent)
+    entries = account_entries(ledger, stores, start, end)
+    return running_sum(entries, "value", ["date", "seq", "_dir_rank"], ["store"], summary=summary).drop("_dir_rank")
 
 
 def account_entries(
@@ -117,11 +129,35 @@ def final_total(account: DataFrame) -> DataFrame:
 
 
 def _statement(
-    rows: DataFrame, columns: Sequence[str], partition_by: Sequence[str] = (), in_pounds: bool = True
+    rows: DataFrame,
+    columns: Sequence[str],
+    partition_by: Sequence[str] = (),
+    in_pounds: bool = True,
+    summary: DataFrame | None = None,
 ) -> DataFrame:
     amount = whole_pounds("value") if in_pounds else F.col("value")
     kept = rows.where(F.col("value").isNotNull()).select(*columns, amount.alias("amount"))
-    return running_sum(kept, "amount", ["date", "seq"], partition_by)
+    return running_sum(kept, "amount", ["date", "seq"], partition_by, summary=summary)
+
+
+def _selected_statement(
+    ledger: DataFrame,
+    role: str,
+    chosen: Sequence[str],
+    columns: Sequence[str],
+    start: str,
+    end: str,
+    totals: DataFrame | None,
+    partition_by: Sequence[str] = (),
+    in_pounds: bool = True,
+) -> DataFrame:
+    """A statement of the rows whose column `role` has one of the chosen values."""
+    rows = transactions_between(ledger.where(F.col(role).isin(list(chosen))), start, end)
+    summary = None
+    if totals is not None and covers(role, chosen):
+        amount = F.col("pounds" if in_pounds else "pence")
+        summary = summary_rows(transactions_between(totals, start, end), role, chosen, role, amount, "amount")
+    return _statement(rows, columns, partition_by, in_pounds, summary)
 
 
 def voucher_type_statement(
@@ -129,10 +165,10 @@ def voucher_type_statement(
     types: Sequence[str] = ("Food",),
     start: str = config.REPORT_START,
     end: str = config.REPORT_END,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """Transactions of the chosen voucher types with ONE running total across them."""
-    rows = transactions_between(ledger.where(F.col("type").isin(list(types))), start, end)
-    return _statement(rows, ["seq", *REPORT_COLUMNS])
+    return _selected_statement(ledger, "type", types, ["seq", *REPORT_COLUMNS], start, end, totals)
 
 
 def transaction_type_statement(
@@ -140,10 +176,10 @@ def transaction_type_statement(
     txn_types: Sequence[str] = ("Spend", "Refund"),
     start: str = config.REPORT_START,
     end: str = config.REPORT_END,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """Transactions of the chosen transaction types with one running total across them."""
-    rows = transactions_between(ledger.where(F.col("txn_type").isin(list(txn_types))), start, end)
-    return _statement(rows, ["seq", *REPORT_COLUMNS])
+    return _selected_statement(ledger, "txn_type", txn_types, ["seq", *REPORT_COLUMNS], start, end, totals)
 
 
 def recipient_statement(
@@ -152,10 +188,10 @@ def recipient_statement(
     start: str = config.REPORT_START,
     end: str = config.REPORT_END,
     in_pounds: bool = True,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """Everything one party received, in date order, with a running total (in pence unless `in_pounds`)."""
-    rows = transactions_between(ledger.where(F.col("recipient") == recipient), start, end)
-    return _statement(rows, LEDGER.fieldNames(), in_pounds=in_pounds)
+    return _selected_statement(ledger, "recipient", [recipient], LEDGER.fieldNames(), start, end, totals, in_pounds=in_pounds)
 
 
 def sender_statement(
@@ -164,10 +200,10 @@ def sender_statement(
     start: str = config.REPORT_START,
     end: str = config.REPORT_END,
     in_pounds: bool = True,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """Everything one party sent, in date order, with a running total (in pence unless `in_pounds`)."""
-    rows = transactions_between(ledger.where(F.col("sender") == sender), start, end)
-    return _statement(rows, LEDGER.fieldNames(), in_pounds=in_pounds)
+    return _selected_statement(ledger, "sender", [sender], LEDGER.fieldNames(), start, end, totals, in_pounds=in_pounds)
 
 
 def client_statements(
@@ -189,10 +225,10 @@ def sender_statements(
     senders: Sequence[str] = config.OUTFLOW_FUNDERS,
     start: str = config.REPORT_START,
     end: str = config.REPORT_END,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """The sender statement of every listed party at once, one running total each."""
-    rows = transactions_between(ledger.where(F.col("sender").isin(list(senders))), start, end)
-    return _statement(rows, ["seq", *REPORT_COLUMNS], ["sender"])
+    return _selected_statement(ledger, "sender", senders, ["seq", *REPORT_COLUMNS], start, end, totals, ["sender"])
 
 
 def funding_statement(

@@ -14,7 +14,7 @@ row with its urn -- ever changes.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,11 +40,14 @@ class Upkeep:
     of each small table the batch changes (wallets, or a table rows were
     removed from); `appended` holds only the new rows of an append-only
     change, so a growing ledger is never rewritten to add a few rows.
+    `removed` lists the rows taken out of a table by seq, with the named
+    column that tells which part of the table they stand in.
     """
 
     status: DataFrame
     tables: dict[str, DataFrame]
     appended: dict[str, DataFrame]
+    removed: dict[str, tuple[DataFrame, str]] = field(default_factory=dict)
 
 
 def append_after(existing: DataFrame, rows: DataFrame, order: str = "seq") -> DataFrame:
@@ -193,12 +196,13 @@ def reverse_allocations(
     deltas = removed.select(F.col("recipient").alias("urn"), "type", (-F.col("removed_value")).alias("delta")).unionByName(
         removed.select(F.lit(house).alias("urn"), "type", F.col("removed_value").alias("delta"))
     )
-    gone = matched.where(F.col("removed_seq").isNotNull()).select(F.col("removed_seq").alias("_gone"))
+    gone = matched.where(F.col("removed_seq").isNotNull()).select(F.col("removed_seq").alias("_gone"), "date")
     next_ledger = ledger.join(gone, ledger["seq"] == gone["_gone"], "left_anti")
     return Upkeep(
         status=status_df,
         tables={"ledger": next_ledger, "wallets": apply_type_deltas(wallets, deltas)},
         appended={},
+        removed={"ledger": (gone.select(F.col("_gone").alias("seq"), "date"), "date")},
     )
 
 
@@ -406,12 +410,13 @@ def reverse_donations(donations: DataFrame, wallets: DataFrame, requests: DataFr
     )
     removed = matched.where(F.col("removed_seq").isNotNull() & F.col("removed_value").isNotNull())
     deltas = removed.select(F.col("funded_by").alias("urn"), (-F.col("removed_value")).alias("delta"))
-    gone = matched.where(F.col("removed_seq").isNotNull()).select(F.col("removed_seq").alias("_gone"))
+    gone = matched.where(F.col("removed_seq").isNotNull()).select(F.col("removed_seq").alias("_gone"), "date")
     next_donations = donations.join(gone, donations["seq"] == gone["_gone"], "left_anti")
     return Upkeep(
         status=status_df,
         tables={"donations": next_donations, "wallets": apply_balance_deltas(wallets, deltas)},
         appended={},
+        removed={"donations": (gone.select(F.col("_gone").alias("seq"), "date"), "date")},
     )
 
 
@@ -438,7 +443,7 @@ def remove_vouchers(feed: DataFrame, requests: DataFrame) -> Upkeep:
     the k-th lowest-seq voucher with that code; null codes match nothing."""
     removes = requests.where(F.col("action") == "remove").select("seq", "voucher_code")
     matched = match_kth(
-        removes.where(F.col("voucher_code").isNotNull()), feed.where(F.col("voucher_code").isNotNull()), ["voucher_code"], ["seq"]
+        removes.where(F.col("voucher_code").isNotNull()), feed.where(F.col("voucher_code").isNotNull()), ["voucher_code"], ["seq", "date_allocated"]
     ).checkpoint(eager=False)
     numbered = removes.join(matched.select("seq", "removed_seq"), "seq", "left")
     status_df = numbered.select(
@@ -447,9 +452,14 @@ def remove_vouchers(feed: DataFrame, requests: DataFrame) -> Upkeep:
         F.when(F.col("removed_seq").isNotNull(), F.lit("removed")).otherwise(F.lit("no_match")).alias("status"),
         "removed_seq",
     )
-    gone = matched.where(F.col("removed_seq").isNotNull()).select(F.col("removed_seq").alias("_gone"))
+    gone = matched.where(F.col("removed_seq").isNotNull()).select(F.col("removed_seq").alias("_gone"), F.col("removed_date_allocated").alias("date_allocated"))
     next_feed = feed.join(gone, feed["seq"] == gone["_gone"], "left_anti")
-    return Upkeep(status=status_df, tables={"voucher_feed": next_feed}, appended={})
+    return Upkeep(
+        status=status_df,
+        tables={"voucher_feed": next_feed},
+        appended={},
+        removed={"voucher_feed": (gone.select(F.col("_gone").alias("seq"), "date_allocated"), "date_allocated")},
+    )
 
 
 def wallet_reconciliation(wallets: DataFrame, ledger: DataFrame) -> DataFrame:

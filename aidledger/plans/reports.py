@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aidledger import config
 from aidledger.operators import analytics, audits, feeds, lookups, statements
 from aidledger.operators import wallets as upkeep_ops
 from aidledger.plans.outputs import Run
@@ -32,7 +33,8 @@ def store_account(spark: SparkSession, base: str) -> DataFrame:
     """Each store's signed account in whole pounds with a running total,
     written as a CSV report ordered by store, date, seq and direction."""
     run = Run(spark, "store_account")
-    account = run.table(statements.store_account(Tables(spark, base).ledger()), "account")
+    t = Tables(spark, base)
+    account = run.table(statements.store_account(t.ledger(), totals=t.statement_totals()), "account")
     run.csv(account, "store_account", ["store", "date", "seq", "direction"])
     return account
 
@@ -58,7 +60,8 @@ def all_transactions_report(spark: SparkSession, base: str) -> DataFrame:
 def voucher_type_statement(spark: SparkSession, base: str) -> DataFrame:
     """Food transactions in range with one running total, exported as CSV."""
     run = Run(spark, "voucher_type_statement")
-    report = run.table(statements.voucher_type_statement(Tables(spark, base).ledger()), "statement")
+    t = Tables(spark, base)
+    report = run.table(statements.voucher_type_statement(t.ledger(), totals=t.statement_totals()), "statement")
     run.csv(report, "voucher_type_statement", ["date", "seq"])
     return report
 
@@ -66,7 +69,8 @@ def voucher_type_statement(spark: SparkSession, base: str) -> DataFrame:
 def transaction_type_statement(spark: SparkSession, base: str) -> DataFrame:
     """Spend and refund transactions in range with one running total, exported as CSV."""
     run = Run(spark, "transaction_type_statement")
-    report = run.table(statements.transaction_type_statement(Tables(spark, base).ledger()), "statement")
+    t = Tables(spark, base)
+    report = run.table(statements.transaction_type_statement(t.ledger(), totals=t.statement_totals()), "statement")
     run.csv(report, "transaction_type_statement", ["date", "seq"])
     return report
 
@@ -75,7 +79,8 @@ def funder_statements(spark: SparkSession, base: str) -> DataFrame:
     """Each funder's sent transactions in the report range, with a running
     total in whole pounds per funder (the sender statement for every funder
     at once)."""
-    return statements.sender_statements(Tables(spark, base).ledger())
+    t = Tables(spark, base)
+    return statements.sender_statements(t.ledger(), totals=t.statement_totals())
 
 
 def funding_statement(spark: SparkSession, base: str) -> DataFrame:
@@ -118,16 +123,30 @@ def _party_statement(spark: SparkSession, job: str, rows: DataFrame) -> DataFram
 
 
 def recipient_statement(
-    spark: SparkSession, base: str, recipient: str = "Papdale", in_pounds: bool = True
+    spark: SparkSession,
+    base: str,
+    recipient: str = "Papdale",
+    start: str = config.REPORT_START,
+    end: str = config.REPORT_END,
+    in_pounds: bool = True,
 ) -> DataFrame:
     """One party's received transactions with a running total, also written as CSV."""
-    rows = statements.recipient_statement(Tables(spark, base).ledger(), recipient, in_pounds=in_pounds)
+    t = Tables(spark, base)
+    rows = statements.recipient_statement(t.ledger(), recipient, start, end, in_pounds, t.statement_totals())
     return _party_statement(spark, "recipient_statement", rows)
 
 
-def sender_statement(spark: SparkSession, base: str, sender: str = "OICNew", in_pounds: bool = True) -> DataFrame:
+def sender_statement(
+    spark: SparkSession,
+    base: str,
+    sender: str = "OICNew",
+    start: str = config.REPORT_START,
+    end: str = config.REPORT_END,
+    in_pounds: bool = True,
+) -> DataFrame:
     """One party's sent transactions with a running total, also written as CSV."""
-    rows = statements.sender_statement(Tables(spark, base).ledger(), sender, in_pounds=in_pounds)
+    t = Tables(spark, base)
+    rows = statements.sender_statement(t.ledger(), sender, start, end, in_pounds, t.statement_totals())
     return _party_statement(spark, "sender_statement", rows)
 
 

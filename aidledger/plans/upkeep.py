@@ -1,41 +1,50 @@
 """Jobs that load exports into typed tables and apply batches of requests.
 
-Each run writes the request statuses once, then publishes the changed
-tables together under a new version (see `aidledger.sources.sinks`), and
-returns the statuses read back from storage.  The versions live under
-`<output root>/tables`, which `aidledger.session.output_root` resolves.
+Each run writes the request statuses once, then publishes the changed tables
+together as the next version (see `aidledger.sources.versions`), and returns the
+statuses read back from storage.  Runs start from the input folder, or from the
+newest version where the session setting `spark.aidledger.current` is true.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aidledger.operators import wallets as ops
+from aidledger.operators.totals import statement_totals, taken_out
 from aidledger.plans.outputs import Run
-from aidledger.session import new_run_id, output_root
-from aidledger.sources import Tables, publish_versions, read_ledger, read_table, read_wallets, write_ledger
-from aidledger.sources.sinks import published_tables, published_versions
-from aidledger.sources.tables import INPUT_FORMAT_CONF
-
-
-def tables_root(spark: SparkSession) -> str:
-    return f"{output_root(spark)}/tables"
-
+from aidledger.sources import Snapshot, Tables, read_ledger, read_table, read_wallets, snapshot, tables_root, write_ledger
+from aidledger.sources.catalog import INPUT_FORMAT_CONF
 
-def publish(spark: SparkSession, result: ops.Upkeep, version: str | None = None) -> dict[str, str]:
-    """Publish a batch's changed tables together under one version."""
-    frames = dict(result.tables)
-    frames.update({f"{name}_appended": df for name, df in result.appended.items()})
-    if not frames:
-        return {}
-    return publish_versions(spark, tables_root(spark), version or new_run_id(), frames)
 
+def change(tables: Snapshot, result: ops.Upkeep) -> None:
+    """Make a batch's changes to the tables: new rows are added, removed rows taken out, small tables written anew.
 
-def _apply(spark: SparkSession, job: str, result: ops.Upkeep) -> DataFrame:
-    run = Run(spark, job)
-    status = run.table(result.status, "status")
-    publish(spark, result)
+    Totals kept beside the ledger follow it.
+    """
+    for name, rows in result.appended.items():
+        tables.append(name, rows)
+        if name == "ledger" and "statement_totals" in tables.tables:
+            added = read_table(tables.spark, tables.tables[name][-1].path, name)
+            tables.append("statement_totals", statement_totals(added))
+    for name, (rows, by) in result.removed.items():
+        if name == "ledger" and "statement_totals" in tables.tables:
+            lost = tables.read(name).join(rows.select("seq"), "seq", "left_semi")
+            tables.append("statement_totals", taken_out(statement_totals(lost)))
+        tables.remove(name, rows, by)
+    for name, rows in result.tables.items():
+        if name not in result.appended and name not in result.removed:
+            tables.replace(name, rows)
+
+
+def _apply(t: Tables, job: str, result: ops.Upkeep) -> DataFrame:
+    status = Run(t.spark, job).table(result.status, "status")
+    changed = t.to_change(*result.tables, *result.appended)
+    change(changed, result)
+    changed.publish()
     return status
 
 
@@ -81,77 +90,75 @@ def ingest_donations(spark: SparkSession, base: str, fmt: str | None = None) ->
 def allocate_funds(spark: SparkSession, base: str) -> DataFrame:
     """Apply award requests: statuses, appended 'Create' rows and moved balances."""
     t = Tables(spark, base)
-    return _apply(spark, "allocate_funds", ops.allocate_funds(t.ledger(), t.wallets(), t.table("allocation_requests")))
+    return _apply(t, "allocate_funds", ops.allocate_funds(t.ledger(), t.wallets(), t.table("allocation_requests")))
 
 
 def reverse_allocations(spark: SparkSession, base: str) -> DataFrame:
     """Undo awards: remove the matched ledger rows and reverse their balance moves."""
     t = Tables(spark, base)
-    return _apply(
-        spark, "reverse_allocations", ops.reverse_allocations(t.ledger(), t.wallets(), t.table("reversal_requests"))
-    )
+    return _apply(t, "reverse_allocations", ops.reverse_allocations(t.ledger(), t.wallets(), t.table("reversal_requests")))
 
 
 def open_wallets(spark: SparkSession, base: str) -> DataFrame:
     """Open client and store wallets with unique URNs and usernames."""
     t = Tables(spark, base)
-    return _apply(spark, "open_wallets", ops.open_wallets(t.wallets(), t.table("wallet_requests")))
+    return _apply(t, "open_wallets", ops.open_wallets(t.wallets(), t.table("wallet_requests")))
 
 
 def open_funder_wallets(spark: SparkSession, base: str) -> DataFrame:
     """Open single-balance funder wallets with unique URNs."""
     t = Tables(spark, base)
-    return _apply(spark, "open_funder_wallets", ops.open_funder_wallets(t.wallets(), t.table("wallet_requests")))
+    return _apply(t, "open_funder_wallets", ops.open_funder_wallets(t.wallets(), t.table("wallet_requests")))
 
 
 def close_wallets(spark: SparkSession, base: str) -> DataFrame:
     """Close wallets by URN, whatever their balance."""
     t = Tables(spark, base)
-    return _apply(spark, "close_wallets", ops.close_wallets(t.wallets(), t.table("wallet_requests")))
+    return _apply(t, "close_wallets", ops.close_wallets(t.wallets(), t.table("wallet_requests")))
 
 
 def settle_wallets(spark: SparkSession, base: str) -> DataFrame:
     """Subtract payments made to parties from one balance type each."""
     t = Tables(spark, base)
-    return _apply(spark, "settle_wallets", ops.settle_wallets(t.wallets(), t.table("settlement_requests")))
+    return _apply(t, "settle_wallets", ops.settle_wallets(t.wallets(), t.table("settlement_requests")))
 
 
 def record_donations(spark: SparkSession, base: str) -> DataFrame:
     """Record donations and raise funder balances."""
     t = Tables(spark, base)
-    return _apply(
-        spark, "record_donations", ops.record_donations(t.donations(), t.wallets(), t.table("donation_requests"))
-    )
+    return _apply(t, "record_donations", ops.record_donations(t.donations(), t.wallets(), t.table("donation_requests")))
 
 
 def reverse_donations(spark: SparkSession, base: str) -> DataFrame:
     """Undo donations by exact match and lower funder balances."""
     t = Tables(spark, base)
-    return _apply(
-        spark, "reverse_donations", ops.reverse_donations(t.donations(), t.wallets(), t.table("donation_requests"))
-    )
+    return _apply(t, "reverse_donations", ops.reverse_donations(t.donations(), t.wallets(), t.table("donation_requests")))
 
 
 def add_vouchers(spark: SparkSession, base: str) -> DataFrame:
     """Append vouchers to the voucher feed with defaults filled."""
     t = Tables(spark, base)
-    return _apply(spark, "add_vouchers", ops.add_vouchers(t.voucher_feed(), t.table("voucher_requests")))
+    return _apply(t, "add_vouchers", ops.add_vouchers(t.voucher_feed(), t.table("voucher_requests")))
 
 
 def remove_vouchers(spark: SparkSession, base: str) -> DataFrame:
     """Remove one voucher per removal request by code."""
     t = Tables(spark, base)
-    return _apply(spark, "remove_vouchers", ops.remove_vouchers(t.voucher_feed(), t.table("voucher_requests")))
+    return _apply(t, "remove_vouchers", ops.remove_vouchers(t.voucher_feed(), t.table("voucher_requests")))
 
 
 def current_tables(spark: SparkSession, base: str) -> Tables:
-    """The tables as the last full upkeep run left them; those of `base` where there was none."""
-    root = tables_root(spark)
-    for version in reversed(published_versions(spark, root)):
-        paths = published_tables(spark, root, version)
-        if set(paths) == set(UPKEPT):
-            return Tables(spark, base, current=paths)
-    return Tables(spark, base)
+    """The tables as earlier runs left them; those of `base` that none has changed."""
+    return Tables(spark, base, published=snapshot(spark, tables_root(spark)))
+
+
+def keep_statement_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Store the ledger's totals in the published version, from where every later run keeps them up to date."""
+    t = current_tables(spark, base)
+    changed = t.to_change("ledger")
+    changed.replace("statement_totals", statement_totals(t.ledger()))
+    changed.publish()
+    return changed.read("statement_totals")
 
 
 UPKEPT = ("wallets", "donations", "ledger")
@@ -161,31 +168,28 @@ def apply_all(spark: SparkSession, t: Tables) -> dict[str, DataFrame]:
     """Apply every waiting request to the tables of `t`, step by step, and publish the result.
 
     Each step reads the tables that the step before it left.  Statuses and
-    changed tables are written once per step, so later steps never recompute
+    changes are written once per step, so later steps never recompute
     earlier ones; the final wallets, donations and ledger appear together.
     """
     run = Run(spark, "upkeep_run")
-    now = {name: t.table(name) for name in UPKEPT}
+    now = t.to_change(*UPKEPT)
     wallet_requests, donation_requests = t.table("wallet_requests"), t.table("donation_requests")
-    steps = {
-        "close_wallets": lambda: ops.close_wallets(now["wallets"], wallet_requests),
-        "open_wallets": lambda: ops.open_wallets(now["wallets"], wallet_requests),
-        "open_funder_wallets": lambda: ops.open_funder_wallets(now["wallets"], wallet_requests),
-        "record_donations": lambda: ops.record_donations(now["donations"], now["wallets"], donation_requests),
-        "allocate_funds": lambda: ops.allocate_funds(now["ledger"], now["wallets"], t.table("allocation_requests")),
-        "reverse_allocations": lambda: ops.reverse_allocations(now["ledger"], now["wallets"], t.table("reversal_requests")),
-        "settle_wallets": lambda: ops.settle_wallets(now["wallets"], t.table("settlement_requests")),
-        "reverse_donations": lambda: ops.reverse_donations(now["donations"], now["wallets"], donation_requests),
+    steps: dict[str, Callable[[], ops.Upkeep]] = {
+        "close_wallets": lambda: ops.close_wallets(now.read("wallets"), wallet_requests),
+        "open_wallets": lambda: ops.open_wallets(now.read("wallets"), wallet_requests),
+        "open_funder_wallets": lambda: ops.open_funder_wallets(now.read("wallets"), wallet_requests),
+        "record_donations": lambda: ops.record_donations(now.read("donations"), now.read("wallets"), donation_requests),
+        "allocate_funds": lambda: ops.allocate_funds(now.read("ledger"), now.read("wallets"), t.table("allocation_requests")),
+        "reverse_allocations": lambda: ops.reverse_allocations(now.read("ledger"), now.read("wallets"), t.table("reversal_requests")),
+        "settle_wallets": lambda: ops.settle_wallets(now.read("wallets"), t.table("settlement_requests")),
+        "reverse_donations": lambda: ops.reverse_donations(now.read("donations"), now.read("wallets"), donation_requests),
     }
     for step, apply in steps.items():
         result = apply()
-        changed = dict(result.tables)
-        for name, rows in result.appended.items():
-            changed.setdefault(name, now[name].unionByName(rows.select(*now[name].columns)))
-        written = run.tables({f"{step}_{name}": rows for name, rows in {"status": result.status, **changed}.items()})
-        now |= {name: written[f"{step}_{name}"] for name in changed}
-    publish_versions(spark, tables_root(spark), new_run_id(), now)
-    return now
+        run.table(result.status, f"{step}_status")
+        change(now, result)
+    now.publish()
+    return {name: now.read(name) for name in UPKEPT}
 
 
 def upkeep_run(spark: SparkSession, base: str) -> DataFrame:

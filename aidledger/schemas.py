@@ -173,6 +173,16 @@ VOUCHER_REQUESTS = _struct(
     *[(f.name, f.dataType) for f in VOUCHER_FEED.fields if f.name != "seq"],
 )
 
+# Sums of ledger rows by role and party (or kind of transaction), date and block of arrivals.
+STATEMENT_TOTALS = _struct(
+    ("role", T.StringType()),
+    ("party", T.StringType()),
+    ("date", T.DateType()),
+    ("seq", T.LongType()),
+    ("pounds", T.LongType()),
+    ("pence", TOTAL),
+)
+
 TABLES = {
     "ledger": LEDGER,
     "wallets": WALLETS,
@@ -186,6 +196,7 @@ TABLES = {
     "settlement_requests": SETTLEMENT_REQUESTS,
     "donation_requests": DONATION_REQUESTS,
     "voucher_requests": VOUCHER_REQUESTS,
+    "statement_totals": STATEMENT_TOTALS,
 }
 
 # Source field names of exports that still carry the application's labels.

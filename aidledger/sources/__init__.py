@@ -1,5 +1,6 @@
 """Table readers and writers."""
 
+from aidledger.sources.catalog import Tables, tables_root
 from aidledger.sources.sinks import (
     csv_ready,
     export_csv,
@@ -13,7 +14,6 @@ from aidledger.sources.sinks import (
     write_table,
 )
 from aidledger.sources.tables import (
-    Tables,
     conform,
     read_donations,
     read_ledger,
@@ -24,8 +24,11 @@ from aidledger.sources.tables import (
     read_wallets,
     wallet_shape,
 )
+from aidledger.sources.versions import Conflict, Snapshot, snapshot
 
 __all__ = [
+    "Conflict",
+    "Snapshot",
     "Tables",
     "conform",
     "csv_ready",
@@ -43,6 +46,8 @@ __all__ = [
     "read_table",
     "read_voucher_feed",
     "read_wallets",
+    "snapshot",
+    "tables_root",
     "wallet_shape",
     "write_ledger",
     "write_table",

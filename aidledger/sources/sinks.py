@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Mapping
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -106,6 +107,42 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def create_file(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small file; false, and nothing written, if it exists already."""
+    fs, hpath = _fs(spark, path)
+    if fs.exists(hpath):
+        return False
+    try:
+        stream = fs.create(hpath, False)
+    except Py4JJavaError as error:
+        if fs.exists(hpath):
+            return False
+        raise error
+    try:
+        stream.write(bytearray(text.encode("utf-8")))
+    finally:
+        stream.close()
+    return True
+
+
+def read_file(spark: SparkSession, path: str) -> str:
+    """Content of a small file."""
+    fs, hpath = _fs(spark, path)
+    stream = fs.open(hpath)
+    try:
+        java = spark.sparkContext._jvm.java.io
+        reader = java.BufferedReader(java.InputStreamReader(stream, "UTF-8"))
+        return "\n".join(iter(reader.readLine, None))
+    finally:
+        stream.close()
+
+
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it does not exist."""
+    fs, hdir = _fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(hdir)] if fs.exists(hdir) else []
+
+
 def version_path(root: str, table: str, version: str) -> str:
     return f"{root.rstrip('/')}/{table}/version={version}"
 
@@ -135,27 +172,13 @@ def publish_versions(spark: SparkSession, root: str, version: str, tables: Mappi
         paths = {name: f"{version_path(root, name, version)}-attempt{attempt}" for name in tables}
     for name, df in tables.items():
         write_table(df, paths[name])
-    fs, hmarker = _fs(spark, marker_path(root, version))
-    stream = fs.create(hmarker, False)
-    try:
-        stream.write(bytearray(json.dumps(paths, sort_keys=True).encode("utf-8")))
-    finally:
-        stream.close()
+    create_file(spark, marker_path(root, version), json.dumps(paths, sort_keys=True))
     return paths
 
 
 def published_tables(spark: SparkSession, root: str, version: str) -> dict[str, str]:
     """Table paths recorded by the marker of a published version."""
-    fs, hmarker = _fs(spark, marker_path(root, version))
-    stream = fs.open(hmarker)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-        )
-        text = "".join(iter(reader.readLine, None))
-    finally:
-        stream.close()
-    return json.loads(text)
+    return json.loads(read_file(spark, marker_path(root, version)))
 
 
 def latest_version(spark: SparkSession, root: str) -> str | None:
@@ -166,8 +189,5 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
 
 def published_versions(spark: SparkSession, root: str) -> list[str]:
     """All published versions under `root`, oldest first."""
-    fs, hdir = _fs(spark, f"{root.rstrip('/')}/{MARKER_DIR}")
-    if not fs.exists(hdir):
-        return []
-    names = [s.getPath().getName() for s in fs.listStatus(hdir)]
+    names = file_names(spark, f"{root.rstrip('/')}/{MARKER_DIR}")
     return sorted(n[: -len(".json")] for n in names if n.endswith(".json"))

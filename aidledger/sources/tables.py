@@ -8,6 +8,11 @@ type becomes null instead of failing the load.
 
 from __future__ import annotations
 
+import json
+from functools import reduce
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,9 +52,36 @@ def _load(spark: SparkSession, path: str, fmt: str, table: str, multi_line: bool
     reader = spark.read.format(fmt)
     if fmt == "csv":
         reader = reader.option("header", True).option("escape", '"').option("multiLine", multi_line)
-    else:
-        reader = reader.option("mergeSchema", True)
-    return reader.load(path)
+        return reader.load(path)
+    return parquet_files(spark, path, schemas.TABLES[table], schemas.RAW_NAMES.get(table))
+
+
+def parquet_files(spark: SparkSession, path: str, schema: T.StructType, raw_names: dict[str, str] | None = None) -> DataFrame:
+    """Parquet files whose fields differ, also in type, as one frame of the declared columns.
+
+    Most tables have one type for each field, and their files are read together.
+    Otherwise the files are halved until each group agrees; groups are converted
+    one by one and then stacked, those of equal types together.
+    """
+    try:
+        return spark.read.option("mergeSchema", True).parquet(path)
+    except (PySparkException, Py4JJavaError) as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+    waiting = [sorted(spark.read.schema(schema).parquet(path).inputFiles())]
+    alike: dict[str, list[str]] = {}
+    while waiting:
+        files = waiting.pop()
+        try:
+            found = spark.read.option("mergeSchema", True).parquet(*files).schema
+        except (PySparkException, Py4JJavaError) as error:
+            if len(files) == 1 or "CANNOT_MERGE" not in str(error):
+                raise
+            waiting += [files[: len(files) // 2], files[len(files) // 2 :]]
+        else:
+            alike.setdefault(found.json(), []).extend(files)
+    groups = [conform(spark.read.schema(T.StructType.fromJson(json.loads(kind))).parquet(*files), schema, raw_names) for kind, files in alike.items()]
+    return reduce(DataFrame.unionByName, groups)
 
 
 def conform(raw: DataFrame, schema: T.StructType, raw_names: dict[str, str] | None = None) -> DataFrame:
@@ -126,48 +158,3 @@ def read_provider_feed(spark: SparkSession, path: str, fmt: str = "parquet") ->
 
 def read_referral_feed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     return read_table(spark, path, "referral_feed", fmt)
-
-
-INPUT_FORMAT_CONF = "spark.aidledger.inputFormat"
-
-
-class Tables:
-    """Lazy access to the tables stored as `<base>/<name>.<fmt>`.
-
-    The format defaults to the session setting `spark.aidledger.inputFormat`
-    (parquet when unset), so every job can run over JSON-lines or CSV
-    exports as well.  `current` names tables to read from elsewhere instead:
-    the Parquet folders that an earlier upkeep run published.
-    """
-
-    def __init__(self, spark: SparkSession, base: str, fmt: str | None = None, current: dict[str, str] | None = None):
-        self.current = current or {}
-        self.spark = spark
-        self.base = base.rstrip("/")
-        self.fmt = fmt or spark.conf.get(INPUT_FORMAT_CONF, "parquet")
-
-    def path(self, name: str) -> str:
-        return f"{self.base}/{name}.{self.fmt}"
-
-    def table(self, name: str) -> DataFrame:
-        if name in self.current:
-            return read_table(self.spark, self.current[name], name)
-        return read_table(self.spark, self.path(name), name, self.fmt)
-
-    def ledger(self) -> DataFrame:
-        return self.table("ledger")
-
-    def wallets(self) -> DataFrame:
-        return self.table("wallets")
-
-    def donations(self) -> DataFrame:
-        return self.table("donations")
-
-    def voucher_feed(self) -> DataFrame:
-        return self.table("voucher_feed")
-
-    def provider_feed(self) -> DataFrame:
-        return self.table("provider_feed")
-
-    def referral_feed(self) -> DataFrame:
-        return self.table("referral_feed")

@@ -109,7 +109,7 @@ def test_date_partitioned_ledger_prunes_and_round_trips(spark, sf_small):
 
 def test_jobs_run_over_json_exports(spark, sf_small):
     from aidledger.plans import reports
-    from aidledger.sources.tables import INPUT_FORMAT_CONF
+    from aidledger.sources.catalog import INPUT_FORMAT_CONF
     from tests.helpers import multiset
 
     folder = tempfile.mkdtemp(prefix="json-tables-")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aidledger.operators import analytics, audits, statements
+from aidledger.operators.lookups import donation_history
 from tests.helpers import d, frame, m
 
 # A nine-row ledger: a repeated code (d), a null date (seq 6), a null code
@@ -242,3 +243,10 @@ def test_date_positions_match_the_lists(ledger):
     for r in audits.date_positions(ledger, "sender").collect():
         positions.setdefault(r.sender, {})[r.position] = r.date
     assert {k: [v[i] for i in sorted(v)] for k, v in positions.items()} == lists
+
+
+def test_donation_history_with_equal_and_missing_dates(spark):
+    rows = [(1, "2024-01-05"), (2, None), (3, "2024-03-01"), (4, "2024-01-05"), (5, None), (6, "1969-12-31")]
+    donations = frame(spark, "donations", [{"seq": s, "date": d(day), "funded_by": "Foodbank"} for s, day in rows] + [{"seq": 9, "funded_by": "Other"}])
+    found = donation_history(donations, "Foodbank").orderBy("position").collect()
+    assert [(r.position, r.seq) for r in found] == [(1, 3), (2, 1), (3, 4), (4, 6), (5, 2), (6, 5)]
