@@ -50,10 +50,13 @@ class Upkeep:
     removed: dict[str, tuple[DataFrame, str]] = field(default_factory=dict)
 
 
-def append_after(existing: DataFrame, rows: DataFrame, order: str = "seq") -> DataFrame:
-    """Give `rows` new seq values continuing after the largest seq of `existing`,
-    in `order` order (1-based rank).  The largest seq is a scalar subquery."""
-    base = existing.agg(F.coalesce(F.max("seq"), F.lit(0)).cast("long")).scalar()
+def append_after(existing: DataFrame | int, rows: DataFrame, order: str = "seq") -> DataFrame:
+    """Give `rows` new seq values continuing after the largest seq of `existing`
+    (or after that number), in `order` order (1-based rank).  The largest seq is a scalar subquery."""
+    if isinstance(existing, int):
+        base = F.lit(existing)
+    else:
+        base = existing.agg(F.coalesce(F.max("seq"), F.lit(0)).cast("long")).scalar()
     ranked = row_number_by(rows, [], [order], out="_rank")
     return ranked.withColumn("seq", (base + F.col("_rank")).cast("long")).drop("_rank")
 
@@ -91,7 +94,7 @@ def apply_balance_deltas(wallets: DataFrame, deltas: DataFrame) -> DataFrame:
 
 
 def allocate_funds(
-    ledger: DataFrame, wallets: DataFrame, requests: DataFrame, house: str = config.HOUSE
+    ledger: DataFrame, wallets: DataFrame, requests: DataFrame, house: str = config.HOUSE, last_seq: int | None = None
 ) -> Upkeep:
     """Validate award requests, append accepted ones as 'Create' rows and move
     each value from the house wallet to the recipient.
@@ -99,6 +102,8 @@ def allocate_funds(
     Checks in order: invalid_value (null or negative), invalid_type, no_wallet
     (recipient or house lacks the balance), duplicate_code (null, already in
     the ledger, or taken by a lower-seq request that passed the other checks).
+    With `last_seq`, the ledger's largest seq, a table of the codes in use will
+    do for `ledger`.
     """
     types = list(config.BALANCE_COLUMNS)
     req = attach_balance(requests, wallets, house)
@@ -123,7 +128,7 @@ def allocate_funds(
 
     accepted = full.where(F.col("status") == "accepted")
     new_rows = append_after(
-        ledger,
+        ledger if last_seq is None else last_seq,
         accepted.select(
             "seq",
             "txn_code",

@@ -183,6 +183,27 @@ STATEMENT_TOTALS = _struct(
     ("pence", TOTAL),
 )
 
+# Totals per recipient as of a batch of a stream.
+RECIPIENT_TOTALS = _struct(
+    ("recipient", T.StringType()),
+    ("n_rows", T.LongType()),
+    ("number_issued", T.LongType()),
+    ("total_value", T.LongType()),
+    ("batch_id", T.LongType()),
+)
+
+# Transaction codes in use, by a hash of the code.
+LEDGER_CODES = _struct(("txn_code", T.StringType()), ("bucket", T.IntegerType()))
+
+ALLOCATION_STATUS = _struct(
+    ("seq", T.LongType()),
+    ("txn_code", T.StringType()),
+    ("recipient", T.StringType()),
+    ("type", T.StringType()),
+    ("value", MONEY),
+    ("status", T.StringType()),
+)
+
 TABLES = {
     "ledger": LEDGER,
     "wallets": WALLETS,
@@ -197,6 +218,9 @@ TABLES = {
     "donation_requests": DONATION_REQUESTS,
     "voucher_requests": VOUCHER_REQUESTS,
     "statement_totals": STATEMENT_TOTALS,
+    "recipient_totals": RECIPIENT_TOTALS,
+    "ledger_codes": LEDGER_CODES,
+    "allocation_status": ALLOCATION_STATUS,
 }
 
 # Source field names of exports that still carry the application's labels.

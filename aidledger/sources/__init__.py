@@ -5,11 +5,6 @@ from aidledger.sources.sinks import (
     csv_ready,
     export_csv,
     export_csv_per_key,
-    is_published,
-    latest_version,
-    publish_versions,
-    published_tables,
-    published_versions,
     write_ledger,
     write_table,
 )
@@ -34,11 +29,6 @@ __all__ = [
     "csv_ready",
     "export_csv",
     "export_csv_per_key",
-    "is_published",
-    "latest_version",
-    "publish_versions",
-    "published_tables",
-    "published_versions",
     "read_donations",
     "read_ledger",
     "read_provider_feed",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aidledger.session import output_root
 from aidledger.sources.tables import read_table
-from aidledger.sources.versions import Part, Snapshot, snapshot
+from aidledger.sources.versions import WHOLE, Part, Snapshot, snapshot
 
 INPUT_FORMAT_CONF = "spark.aidledger.inputFormat"
 CURRENT_CONF = "spark.aidledger.current"
@@ -51,7 +51,7 @@ class Tables:
         published; one from a published version can only follow that version.
         """
         held = self.published or Snapshot(self.spark, tables_root(self.spark), snapshot(self.spark, tables_root(self.spark)).number)
-        tables = {name: held.tables.get(name, [Part(self.path(name), self.fmt)]) for name in {*held.tables, *names}}
+        tables = {name: held.tables.get(name, [Part(self.path(name), self.fmt, level=WHOLE)]) for name in {*held.tables, *names}}
         return Snapshot(self.spark, held.root, held.number, tables, dict(held.notes))
 
     def ledger(self) -> DataFrame:

@@ -1,23 +1,14 @@
-"""Writers: CSV reports, table snapshots and versions published together.
-
-Parquet has no multi-table transactions, so a job that changes two tables
-writes each under a new version folder and publishes a marker file last.
-Readers only trust versions with a marker, and no version is ever rewritten:
-a replayed write of a published version is skipped.
-"""
+"""Writers: CSV reports, tables and small files."""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MARKER_DIR = "_published"
-
 
 def csv_ready(df: DataFrame) -> DataFrame:
     """Render array columns as text so the frame can be written as CSV."""
@@ -90,9 +81,12 @@ def write_ledger(df: DataFrame, path: str, by_date_folders: bool = False, mode:
     return path
 
 
-def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
-    """Write a table snapshot (or append to one with mode='append') as Parquet."""
-    df.write.mode(mode).parquet(path)
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: str | None = None) -> str:
+    """Write a table snapshot (or append to one with mode='append') as Parquet, optionally in one folder per value of a column."""
+    if partition_by:
+        df.repartition(partition_by).write.mode(mode).partitionBy(partition_by).parquet(path)
+    else:
+        df.write.mode(mode).parquet(path)
     return path
 
 
@@ -102,11 +96,6 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
-    return bool(fs.exists(hpath))
-
-
 def create_file(spark: SparkSession, path: str, text: str) -> bool:
     """Write a small file; false, and nothing written, if it exists already."""
     fs, hpath = _fs(spark, path)
@@ -141,53 +130,3 @@ def file_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the files and folders in a folder; none if it does not exist."""
     fs, hdir = _fs(spark, path)
     return [s.getPath().getName() for s in fs.listStatus(hdir)] if fs.exists(hdir) else []
-
-
-def version_path(root: str, table: str, version: str) -> str:
-    return f"{root.rstrip('/')}/{table}/version={version}"
-
-
-def marker_path(root: str, version: str) -> str:
-    return f"{root.rstrip('/')}/{MARKER_DIR}/{version}.json"
-
-
-def is_published(spark: SparkSession, root: str, version: str) -> bool:
-    return path_exists(spark, marker_path(root, version))
-
-
-def publish_versions(spark: SparkSession, root: str, version: str, tables: Mapping[str, DataFrame]) -> dict[str, str]:
-    """Write every table as `root/<table>/version=<version>` and then the marker.
-
-    If the marker already exists the version was published before (a replay)
-    and nothing is written.  A partial earlier attempt without a marker is
-    left in place and the tables are written beside it under a fresh attempt
-    folder, so no folder is ever overwritten or deleted.
-    """
-    paths = {name: version_path(root, name, version) for name in tables}
-    if is_published(spark, root, version):
-        return paths
-    attempt = 0
-    while any(path_exists(spark, p) for p in paths.values()):
-        attempt += 1
-        paths = {name: f"{version_path(root, name, version)}-attempt{attempt}" for name in tables}
-    for name, df in tables.items():
-        write_table(df, paths[name])
-    create_file(spark, marker_path(root, version), json.dumps(paths, sort_keys=True))
-    return paths
-
-
-def published_tables(spark: SparkSession, root: str, version: str) -> dict[str, str]:
-    """Table paths recorded by the marker of a published version."""
-    return json.loads(read_file(spark, marker_path(root, version)))
-
-
-def latest_version(spark: SparkSession, root: str) -> str | None:
-    """Newest published version under `root` (versions sort as text)."""
-    versions = published_versions(spark, root)
-    return versions[-1] if versions else None
-
-
-def published_versions(spark: SparkSession, root: str) -> list[str]:
-    """All published versions under `root`, oldest first."""
-    names = file_names(spark, f"{root.rstrip('/')}/{MARKER_DIR}")
-    return sorted(n[: -len(".json")] for n in names if n.endswith(".json"))

@@ -15,7 +15,9 @@ from __future__ import annotations
 
 import datetime
 import json
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +27,11 @@ from aidledger.sources.sinks import create_file, file_names, read_file, write_ta
 from aidledger.sources.tables import read_table
 
 FOLDER = "_versions"
-# Folders per table, and dates replaced at once, beyond which a table is written anew as a whole.
-MOST_FOLDERS = 24
+# So many folders of one level are merged into one of the next, so their number grows with the logarithm of the appends.
+MERGED_AT_ONCE = 8
+# The level of a table that was written as a whole; it is never merged.
+WHOLE = 99
+# Dates replaced at once beyond which a table is written anew as a whole.
 MOST_VALUES = 5_000
 
 
@@ -34,6 +39,10 @@ class Conflict(RuntimeError):
     """Another run has published since this one read its tables."""
 
 
+# Tables kept in one folder for each value of a column.
+FOLDERS_BY = {"ledger_codes": "bucket"}
+
+
 @dataclass(frozen=True)
 class Part:
     """One folder of a table; rows whose column `by` has one of the `replaced` values no longer count."""
@@ -42,6 +51,7 @@ class Part:
     fmt: str = "parquet"
     by: str | None = None
     replaced: tuple[str | None, ...] = ()
+    level: int = 0
 
     def kept(self, rows: DataFrame) -> DataFrame:
         return rows.where(~among(rows, self.by, self.replaced)) if self.replaced else rows
@@ -66,25 +76,27 @@ class Snapshot:
 
     def read(self, name: str) -> DataFrame:
         """All rows of a table."""
-        frames = [p.kept(read_table(self.spark, p.path, name, p.fmt)) for p in self.tables[name]]
-        rows = frames[0]
-        for more in frames[1:]:
-            rows = rows.unionByName(more)
-        return rows
+        return self._rows(name, self.tables[name])
+
+    def _rows(self, name: str, parts: list[Part]) -> DataFrame:
+        return reduce(DataFrame.unionByName, [p.kept(read_table(self.spark, p.path, name, p.fmt)) for p in parts])
 
-    def _written(self, name: str, rows: DataFrame) -> Part:
-        return Part(write_table(rows, f"{self.root}/{name}/{new_run_id()}"))
+    def _written(self, name: str, rows: DataFrame, level: int = 0) -> Part:
+        return Part(write_table(rows, f"{self.root}/{name}/{new_run_id()}", partition_by=FOLDERS_BY.get(name)), level=level)
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Write a table anew."""
-        self.tables[name] = [self._written(name, rows)]
+        self.tables[name] = [self._written(name, rows, WHOLE)]
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table without reading it; a table of very many folders is written anew instead."""
-        if len(self.tables.get(name, [])) >= MOST_FOLDERS:
-            self.replace(name, self.read(name).unionByName(rows))
-        else:
-            self.tables[name] = [*self.tables.get(name, []), self._written(name, rows)]
+    def append(self, name: str, rows: DataFrame, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Add rows to a table without reading it.
+
+        Now and then the newest small folders become one, less what `merge` leaves out of their rows.
+        """
+        parts = [*self.tables.get(name, []), self._written(name, rows)]
+        while len(newest := parts[-MERGED_AT_ONCE:]) == MERGED_AT_ONCE and newest[0].level == newest[-1].level < WHOLE:
+            parts = [*parts[:-MERGED_AT_ONCE], self._written(name, merge(self._rows(name, newest)), newest[0].level + 1)]
+        self.tables[name] = parts
 
     def remove(self, name: str, removed: DataFrame, by: str) -> None:
         """Take out the rows listed by `seq`; only rows that share a value of column `by` with one of them are written anew.
@@ -96,13 +108,14 @@ class Snapshot:
             return
         rows = self.read(name)
         gone = removed.select(F.col("seq").alias("_gone"))
-        if len(values) > MOST_VALUES or len(self.tables[name]) >= MOST_FOLDERS or any(p.by not in (None, by) for p in self.tables[name]):
+        if len(values) > MOST_VALUES or any(p.by not in (None, by) for p in self.tables[name]):
             self.replace(name, rows.join(gone, rows["seq"] == gone["_gone"], "left_anti"))
             return
         touched = rows.where(among(rows, by, tuple(values)))
-        new = self._written(name, touched.join(gone, touched["seq"] == gone["_gone"], "left_anti"))
-        older = [Part(p.path, p.fmt, by, tuple(sorted({*p.replaced, *values}, key=str))) for p in self.tables[name]]
-        self.tables[name] = [*older, new]
+        left = touched.join(gone, touched["seq"] == gone["_gone"], "left_anti")
+        self.tables[name] = [replace(p, by=by, replaced=tuple(sorted({*p.replaced, *values}, key=str))) for p in self.tables[name]]
+        # The rows to write still come from the folders as they were.
+        self.append(name, left)
 
     def publish(self) -> int:
         """Make the changes the next version; raises Conflict if another run has published since."""

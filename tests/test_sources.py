@@ -1,5 +1,4 @@
-"""Readers for JSON lines and CSV exports with the application's field names,
-and the versioned publishing of changed tables."""
+"""Readers for JSON lines and CSV exports with the application's field names."""
 
 from __future__ import annotations
 
@@ -9,10 +8,6 @@ from pathlib import Path
 
 from aidledger.sources import (
     export_csv,
-    is_published,
-    latest_version,
-    publish_versions,
-    published_tables,
     read_ledger,
     read_provider_feed,
     read_wallets,
@@ -67,30 +62,6 @@ def test_csv_export_round_trip(spark):
     assert [(r.seq, r.dates) for r in back] == [("1", "[b]"), ("2", "[a, null]")]
 
 
-def test_publish_versions_is_replay_safe(spark):
-    root = tempfile.mkdtemp(prefix="versions-")
-    first = spark.createDataFrame([(1,)], "x int")
-    second = spark.createDataFrame([(2,)], "x int")
-    assert latest_version(spark, root) is None
-    paths = publish_versions(spark, root, "000001", {"a": first, "b": first})
-    assert is_published(spark, root, "000001")
-    # A replay of the same version writes nothing new.
-    again = publish_versions(spark, root, "000001", {"a": second, "b": second})
-    assert again == paths
-    assert [r.x for r in spark.read.parquet(published_tables(spark, root, "000001")["a"]).collect()] == [1]
-    publish_versions(spark, root, "000002", {"a": second})
-    assert latest_version(spark, root) == "000002"
-
-
-def test_unpublished_attempt_is_left_in_place(spark):
-    root = tempfile.mkdtemp(prefix="versions-")
-    # A crashed attempt wrote a table but no marker.
-    spark.createDataFrame([(9,)], "x int").write.parquet(f"{root}/a/version=000001")
-    paths = publish_versions(spark, root, "000001", {"a": spark.createDataFrame([(1,)], "x int")})
-    assert paths["a"].endswith("-attempt1")
-    assert [r.x for r in spark.read.parquet(published_tables(spark, root, "000001")["a"]).collect()] == [1]
-
-
 def test_date_partitioned_ledger_prunes_and_round_trips(spark, sf_small):
     from aidledger.operators.statements import transactions_between
     from aidledger.sources import write_ledger
