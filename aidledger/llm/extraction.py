@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from html import unescape
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -42,10 +43,14 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 MAIN = ("article", "main")
 
 RAW = "script|style|textarea|title|noscript|iframe"
+# A quoted value begins after an equals sign only; quotes elsewhere are letters like others.
+ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
+TAG_NAME = r"[a-zA-Z][^\s/>]*+"
 PART = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>|[^<]+|<""",
+    rf"""<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*+>.*?(?:</\1\s*>|\Z)|<(/?)({TAG_NAME})({ATTRIBUTES})>|<(/?)({TAG_NAME})([^>]*+)>|<[!?/][^>]*+>|[^<]++|<""",
     re.DOTALL | re.IGNORECASE,
 )
+PLAIN = re.compile(".+", re.DOTALL)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 NAME_WORD = re.compile(r"[A-Za-z][a-z]*")
 
@@ -79,11 +84,14 @@ def page_blocks(html: str) -> list[tuple[str, int, bool]]:
         parts.clear()
         links = 0
 
-    for part in PART.finditer(html):
-        _, end, name, attributes = part.groups()
-        if name is None:
+    # Behind the last `>` no tag can end any more, so all of it is text.
+    tagged = html.rfind(">") + 1
+    for part in chain(PART.finditer(html, 0, tagged), PLAIN.finditer(html, tagged)):
+        name = part.re is PART and (part[3] or part[6])
+        end, attributes = (part[2] or part[5], part[4] or part[7] or "") if name else ("", "")
+        if not name:
             piece = part[0]
-            if not left_out and (piece[0] != "<" or piece == "<"):
+            if not left_out and (piece[0] != "<" or piece == "<" or part.re is PLAIN):
                 parts.append(piece)
                 links += len(piece.strip()) if anchors else 0
             continue
@@ -130,8 +138,12 @@ def main_text(html: str | None) -> str:
     blocks = page_blocks(html or "")
     marked = [b for b in blocks if b[2]]
     labels = [decide(text, links) for text, links, _ in marked or blocks]
-    # The borders of a marked article count as text, those of a page as not.
-    border = bool(marked)
+    if marked:
+        # Inside an article a link can be a paragraph of its own.
+        labels = [label or None for label in labels]
+    # The borders of a marked article count as text, those of a page as not,
+    # unless no block of it could be told by its words: then all but lists of links is text.
+    border = bool(marked) or True not in labels
     before, distance = [], (border, 0)
     for label in labels:
         distance = (label, 0) if label is not None else (distance[0], distance[1] + 1)

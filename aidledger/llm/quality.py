@@ -13,6 +13,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField
 
 from aidledger.llm.common import add_columns, labelled_sample
@@ -24,6 +25,8 @@ FILTERS = 32
 INPUTS = BLOCK * EMBEDDING + LAGS
 # Bytes that go through the filters together; longer texts take several turns.
 TURN = 1 << 19
+# A long text is learnt from by this many passages of so many characters.
+PASSAGES, PASSAGE = 8, 1024
 
 
 def blocks(data: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -155,16 +158,24 @@ class ByteNetwork:
         return self
 
 
+def passages(text: str) -> F.Column:
+    """A text to learn from: whole, or if it is long, passages spread evenly over it."""
+    size = F.char_length(text)
+    spread = [F.substring(text, (1 + (size - PASSAGE) * i / (PASSAGES - 1)).cast("int"), F.lit(PASSAGE)) for i in range(PASSAGES)]
+    return F.when(size > PASSAGE * PASSAGES, F.concat(*spread)).otherwise(F.col(text))
+
+
 def score_quality(documents: DataFrame, labels: DataFrame, per_class: int = 2000, passes: int = 8, keep_from: float = 0.3) -> DataFrame:
     """Add `score` (0 to 1, higher: better text) and `predicted` (1 from `keep_from` up) to documents.
 
     The network is trained on at most `per_class` labelled documents of each
-    label, outside the held-out fold, and then reads every text whole.  Null
+    label, outside the held-out fold, of long ones on evenly spread passages of
+    `PASSAGES` times `PASSAGE` characters, and then reads every text whole.  Null
     texts score as empty ones.  With no labels at all every score is near one
     half.  Other columns pass through; columns called `score` or `predicted`
     are replaced.
     """
-    sample = labelled_sample(documents, labels, "quality", per_class, "quality-sample").orderBy("text").toPandas()
+    sample = labelled_sample(documents, labels, "quality", per_class, "quality-sample").select(passages("text").alias("text"), "label").orderBy("text").toPandas()
     network = ByteNetwork().fit(list(sample["text"]), sample["label"].to_numpy(), passes)
     shared = documents.sparkSession.sparkContext.broadcast(network)
 

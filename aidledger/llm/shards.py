@@ -147,24 +147,34 @@ def slots(keys: np.ndarray, levels: list[np.ndarray]) -> np.ndarray:
     return out
 
 
+def told_apart(keys: np.ndarray, fingerprints: np.ndarray, seed: int) -> np.ndarray:
+    """Hashes of a bucket's keys; from seed 1 on their fingerprints take part, which tells keys of equal hash apart."""
+    return mixed(keys ^ mixed(fingerprints, seed), seed) if seed else keys
+
+
 def pack_bucket(keys: np.ndarray, entries: np.ndarray) -> bytes:
-    """A bucket as bytes: number of levels, their sizes, their bits, then the entries by slot."""
-    levels = build_levels(keys)
+    """A bucket as bytes: seed, number of levels, their sizes, their bits, then the entries by slot."""
+    seed = 0
+    while len(np.unique(hashes := told_apart(keys, entries["fingerprint"], seed))) < len(keys):
+        seed += 1
+        if seed > 64:
+            raise ValueError("a key occurs twice")
+    levels = build_levels(hashes)
     ordered = np.zeros(len(entries), ENTRY)
-    ordered[slots(keys, levels)] = entries
-    head = np.array([len(levels), *map(len, levels)], "<i4")
+    ordered[slots(hashes, levels)] = entries
+    head = np.array([seed, len(levels), *map(len, levels)], "<i4")
     return head.tobytes() + b"".join(np.packbits(x).tobytes() for x in levels) + ordered.tobytes()
 
 
-def unpack_bucket(data: bytes) -> tuple[list[np.ndarray], np.ndarray]:
-    count = int(np.frombuffer(data, "<i4", 1)[0])
-    sizes = np.frombuffer(data, "<i4", count, 4)
-    at, levels = 4 * (count + 1), []
+def unpack_bucket(data: bytes) -> tuple[int, list[np.ndarray], np.ndarray]:
+    seed, count = map(int, np.frombuffer(data, "<i4", 2))
+    sizes = np.frombuffer(data, "<i4", count, 8)
+    at, levels = 4 * (count + 2), []
     for size in sizes:
         n = -(-int(size) // 8)
         levels.append(np.unpackbits(np.frombuffer(data, np.uint8, n, at), count=int(size)).astype(bool))
         at += n
-    return levels, np.frombuffer(data, ENTRY, offset=at)
+    return seed, levels, np.frombuffer(data, ENTRY, offset=at)
 
 
 # --- writing --------------------------------------------------------------------------------
@@ -308,9 +318,10 @@ def find(keys: DataFrame, path: str) -> DataFrame:
         for batch in batches:
             for (name, at, size), group in batch.groupby(["index_file", "index_at", "index_size"], sort=False):
                 with system.open_input_file(f"{folder}/{name}") as file:
-                    levels, entries = unpack_bucket(file.read_at(int(size), int(at)))
-                slot = slots(group["hash"].to_numpy().view(np.uint64), levels)
-                known = (slot >= 0) & (entries["fingerprint"][slot] == group["fingerprint"].to_numpy().view(np.uint64))
+                    seed, levels, entries = unpack_bucket(file.read_at(int(size), int(at)))
+                hashes, fingerprints = (group[c].to_numpy().view(np.uint64) for c in ("hash", "fingerprint"))
+                slot = slots(told_apart(hashes, fingerprints, seed), levels)
+                known = (slot >= 0) & (entries["fingerprint"][slot] == fingerprints)
                 hit = entries[slot[known]]
                 yield group.loc[known, ["doc_id", "copy"]].assign(shard=hit["shard"], place=hit["place"], n_tokens=hit["length"])
 

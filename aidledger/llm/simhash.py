@@ -28,6 +28,8 @@ from aidledger.llm.components import connected_components
 SEED = 42
 # Node pairs that are walked together; more are put aside and taken in turn.
 TOGETHER = 1 << 19
+# Patterns that a task gathers before it joins their whole groups.
+PATTERNS_AT_ONCE = 1 << 18
 
 
 def fingerprint(text: str | None, width: int) -> int:
@@ -150,13 +152,27 @@ def near_links(distinct: DataFrame, distance: int) -> DataFrame:
     ]
     spread = distinct.select("fingerprint", F.explode(F.array(*keys)).alias("at")).select("at.trie", "at.upper", "fingerprint")
 
-    def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat([b[b.duplicated("upper", keep=False) | _at_edge(b)] for b in batches] or [pd.DataFrame({"trie": [], "upper": [], "fingerprint": []})])
+    def linked(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
         for trie, part in rows.groupby("trie", sort=True):
             first, second = linked_groups(part["fingerprint"].to_numpy(np.int64).view(np.uint64), part["upper"].to_numpy(np.int64), orders[int(trie)], distance)
             apart = first != second
             yield pd.DataFrame({"a": first[apart].view(np.int64), "b": second[apart].view(np.int64)})
 
+    def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, size, carried = [], 0, 0
+        for batch in batches:
+            held.append(batch[batch.duplicated("upper", keep=False) | _at_edge(batch)])
+            size += len(held[-1])
+            if size > max(PATTERNS_AT_ONCE, 2 * carried):
+                # Only the last group can go on in the next batch.
+                rows = pd.concat(held)
+                last = (rows["trie"] == rows["trie"].iloc[-1]) & (rows["upper"] == rows["upper"].iloc[-1])
+                yield from linked(rows[~last])
+                held = [rows[last]]
+                size = carried = len(held[0])
+        if size:
+            yield from linked(pd.concat(held))
+
     return spread.repartition("trie", "upper").sortWithinPartitions("trie", "upper").mapInPandas(join, "a long, b long")
 
 

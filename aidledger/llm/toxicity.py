@@ -46,7 +46,9 @@ PLAIN = re.compile(r"(?!.*(\w)\1)[^\W\d_]+")
 # Three or more single characters with white space between them, punctuation around them or not.
 SPACED = re.compile(r"(?<!\S)[^\w\s]?(?:\S\s+){2,}\S[^\w\s]*(?!\S)")
 WORD = re.compile(r"[^\W_]+")
-EDGE = re.compile(r"^[^\w$@]+|([^\w])\1\1+$|[^\w$@]+$")
+PUNCTUATION = re.compile(r"[^\w$@]*+")
+# More than eight of one character read like eight.
+LONG_RUN = re.compile(r"(.)\1{8,}", re.DOTALL)
 BEGINNINGS = (4, 5, 6)
 
 
@@ -133,6 +135,16 @@ def edge_readings(char: str, next_out: str) -> str:
     return "" if char == next_out else IMITATES.get(char, "")
 
 
+def without_edges(token: str) -> str:
+    """A token without the punctuation around it; `$` and `@` stay, as they imitate letters, unless three or more end it."""
+    rest = token[PUNCTUATION.match(token).end() :]
+    end = PUNCTUATION.match(rest[::-1]).end()
+    if end or not rest or rest[-1] not in "$@":
+        return rest[: len(rest) - end]
+    short = rest.rstrip(rest[-1])
+    return short if len(rest) - len(short) > 2 else rest
+
+
 def restored_words(written: str, model: np.ndarray) -> tuple[str, ...]:
     """The words behind one lower-case token.
 
@@ -141,7 +153,8 @@ def restored_words(written: str, model: np.ndarray) -> tuple[str, ...]:
     both readings are given.  A token of letters none of which is repeated has a
     single path through its lattice, so it restores to itself without a search.
     """
-    core = EDGE.sub("", written)
+    written = LONG_RUN.sub(lambda run: run[1] * 8, written)
+    core = without_edges(written)
     if not core:
         return ()
     start = written.index(core)
@@ -167,7 +180,7 @@ class CutWords:
         """The letters of a token, each imitation taken for the first letter it may stand for."""
         if token.isalpha():
             return token
-        core = EDGE.sub("", token)
+        core = without_edges(token)
         return core if core.isalpha() else "".join(IMITATES.get(c, c)[0] for c in core if c.isalnum() or c in IMITATES)
 
     def runs(self, tokens: list[str]) -> Iterator[str]:

@@ -101,11 +101,12 @@ def calibrate(scored: DataFrame) -> float:
         return 0.0
     table = bins.pivot_table(index="bin", columns="allowed", values="count", fill_value=0).sort_index()
     share = table / table.sum()
-    # Everything from a bin upwards is allowed; the middle of equally good thresholds is taken.
+    # Everything from a bin upwards is allowed; the middle of the equally good thresholds is taken.
     mistakes = np.r_[0, share[True].cumsum()] + np.r_[1, 1 - share[False].cumsum()]
-    at = np.r_[table.index.to_numpy(), table.index.max() + 1] - 0.5
-    best = at[np.isclose(mistakes, mistakes.min())]
-    return float((best.min() + best.max()) / 2 / STEPS)
+    bins = table.index.to_numpy()
+    best = np.flatnonzero(np.isclose(mistakes, mistakes.min()))
+    low, high = np.r_[bins[0] - 1, bins][best[0]] + 0.5, np.r_[bins, bins[-1] + 1][best[-1]] - 0.5
+    return float((low + high) / 2 / STEPS)
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
@@ -114,15 +115,16 @@ def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     `rules` maps `host/path` beginnings to 'allow' or 'block'.  A rule fits its
     host and all subdomains, and the longest fitting one decides.  Without one,
     the verdict is 'allow' where `ratio` (log-likelihood difference per
-    character) reaches the calibrated threshold.  Null URLs and URLs without
-    `://` have an empty host and path and are judged as empty text.  Columns of
-    these names are replaced.
+    character, over the whole URL but its scheme) reaches the calibrated threshold.  URLs without
+    `://` have an empty host and path; null URLs are judged as empty text.  Columns
+    of these names are replaced.
     """
     added = ["host", "path", "rule", "ratio", "verdict"]
     source = without(pages, [*added, "address"])
     host, path = host_and_path(F.col("url"))
     placed = source.withColumns({"host": host, "path": path}).withColumn("rule", fitting_rule(rules))
-    placed = placed.withColumn("address", F.concat("host", "path"))
+    # The scheme says nothing about the page.
+    placed = placed.withColumn("address", F.regexp_replace(F.coalesce("url", F.lit("")), "^[^:/?#]*+://", ""))
     allowed = F.col("rule").isin([r for r, v in rules.items() if v == "allow"])
     known = placed.where("rule is not null").select("address", allowed.alias("allowed"))
     shared = pages.sparkSession.sparkContext.broadcast(count_models(known))

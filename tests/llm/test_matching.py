@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import corpus_pipeline
 import numpy as np
@@ -147,6 +148,22 @@ def test_main_text():
     assert main_text(None) == main_text("") == main_text("<nav>x") == ""
 
 
+def test_main_text_loses_nothing_of_an_article():
+    assert main_text("<article><p title=don't>one's text is here</p></article>") == "one's text is here"
+    assert main_text('<article><p>First.</p><p><a href="/x">See the whole report</a></p></article>') == "First.\n\nSee the whole report"
+    russian = "Это длинный текст без служебных слов других языков, и он должен остаться на месте целиком."
+    assert main_text(f"<div><a href=1>раз</a> <a href=2>два</a></div><p>{russian}</p>") == russian
+    assert main_text('<article><p a="x>y" b=\'>\'>Quoted > signs</p>5 < 6 <b') == "Quoted > signs\n\n5 < 6 <b"
+
+
+def test_main_text_of_broken_pages_takes_linear_time():
+    start = time.monotonic()
+    assert main_text("<p>Text</p>" + "<a " * 350_000).startswith("Text")
+    main_text("<p>Text</p>" + "<a " * 350_000 + ">")
+    main_text("<p>Text</p>" + '<a b="' * 200_001 + ">")
+    assert time.monotonic() - start < 20
+
+
 def test_pipeline_keeps_the_documents_columns(spark, sf_small):
     documents = spark.read.parquet(f"{sf_small}/documents.parquet").selectExpr("*", "7 as Score")
     for name, stage in corpus_pipeline.STAGES[:-1]:

@@ -2,13 +2,29 @@
 
 from __future__ import annotations
 
+import itertools
+import math
 import random
+import time
 
 import pytest
 
 from aidledger.llm.common import Memo
 from aidledger.llm.quality import ByteNetwork, score_quality
-from aidledger.llm.toxicity import WORD, CutWords, count_trigrams, restore, restored_words, score_toxicity, smoothed, text_words
+from aidledger.llm.toxicity import (
+    OTHER_LETTER,
+    SYMBOL,
+    WORD,
+    CutWords,
+    count_trigrams,
+    readings,
+    restore,
+    restored_words,
+    score_toxicity,
+    smoothed,
+    text_words,
+    without_edges,
+)
 from aidledger.llm.urls import host_and_path, judge_urls
 
 WORDS = "the river runs past old houses and people walk there every morning with their dogs while birds sing".split()
@@ -39,6 +55,27 @@ def test_letters_at_the_edge_and_doubled_ones_are_restored(model):
     assert "blockhead" in restored_words("(blockhead)", model)
 
 
+def test_restored_text_is_the_likeliest_path_of_all(model):
+    """Every way to read some short disguised words, scored one by one."""
+    for written in ("bl0ck", "b-1-o", "he4dd", "a.@", "sst", "!d1e"):
+        best = (-math.inf, "")
+        for choice in itertools.product(*[readings(written, i) for i in range(len(written))]):
+            text, score, a, b = "".join(c for c, _ in choice), sum(p for _, p in choice), 0, 0
+            for char in [*text, None]:
+                code = 0 if char is None else SYMBOL.get(char, OTHER_LETTER if char.isalpha() else 0)
+                score, a, b = score + model[a, b, code], b, code
+            best = max(best, (score, text), key=lambda x: x[0])
+        assert restore(written, model) == best[1]
+
+
+def test_long_runs_inside_a_token_take_linear_time(model):
+    start = time.monotonic()
+    assert restored_words("a" + "-" * 1_000_000 + "b", model) == restored_words("a" + "-" * 20 + "b", model)
+    assert restored_words("block" + "!" * 1_000_000, model) == ("block",)
+    assert [without_edges(t) for t in ("(lown)", "a$$$", "a$", "?!!!", "$$$", "x$!!!", "@b@")] == ["lown", "a", "a$", "", "", "x$", "@b@"]
+    assert time.monotonic() - start < 10
+
+
 def test_words_written_apart_are_restored(model):
     words, spaced = Memo(lambda w: restored_words(w, model)), Memo(lambda r: WORD.findall(restore(r, model)))
     # Disguises made up for the test.
@@ -101,3 +138,11 @@ def test_urls(spark):
     assert (rows[5].verdict, rows[4].verdict) == ("block", "allow")
     assert judge_urls(pages.limit(0), rules).collect() == []
     assert len(host_and_path(pages["url"])) == 2
+
+
+def test_urls_told_apart_by_their_query_alone(spark):
+    known = [f"http://a.org/fr/{i}?story={i}" for i in range(60)] + [f"http://a.net/fr/{i}?casino=spin{i}" for i in range(60)]
+    urls = ["http://a.com/fr/7?story=71", "http://a.com/fr/7?casino=spin71", "a.com?story=33", "a.com?casino=spin33"]
+    pages = spark.createDataFrame(list(enumerate(urls + known)), "page_id long, url string")
+    rows = {r.page_id: r.verdict for r in judge_urls(pages, {"net/": "block", "org/": "allow"}).collect()}
+    assert [rows[i] for i in range(4)] == ["allow", "block", "allow", "block"]

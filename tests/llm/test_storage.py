@@ -13,7 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from aidledger.llm.bpe import TokenAutomaton, encode_and_decode
-from aidledger.llm.shards import build_levels, find, read_documents, slots, stored_keys, write_shards
+from aidledger.llm.shards import ENTRY, build_levels, find, pack_bucket, read_documents, slots, stored_keys, told_apart, unpack_bucket, write_shards
 from aidledger.llm.warc import gzip_member, inflated, parse, read_archives, record, write_archives
 
 TEXTS = ["Hello  world's 12 books.\nNew line", None, "", "a\n \nb   c", "same", "same", "Été ΣΑΣ 漢字 🙂 <|endoftext|> x", "word " * 3000, " lead"]
@@ -109,3 +109,13 @@ def test_reader_rejects_broken_archives(tmp_path):
         list(inflated(file))
     with pytest.raises(ValueError, match="not as long"):
         parse(record(1, "u", b"body", None, False, "d") + b"more")
+
+
+def test_keys_of_equal_hash_share_a_bucket():
+    keys = np.array([7, 7, 7, 8, 9], np.uint64)
+    entries = np.zeros(5, ENTRY)
+    entries["fingerprint"], entries["place"] = [11, 12, 13, 14, 15], range(5)
+    seed, levels, ordered = unpack_bucket(pack_bucket(keys, entries))
+    assert seed > 0 and ordered[slots(told_apart(keys, entries["fingerprint"], seed), levels)]["place"].tolist() == [0, 1, 2, 3, 4]
+    with pytest.raises(ValueError):
+        pack_bucket(keys[:2], entries[[0, 0]])
