@@ -107,3 +107,6 @@ ACCOUNT_END = "2025-12-31"
 
 # Transaction type written for new awards.
 CREATE = "Create"
+
+# Currency of awards entered without one.
+CURRENCY = "GBP"

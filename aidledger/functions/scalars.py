@@ -130,14 +130,13 @@ def days_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 
 def transaction_code(key: ColumnOrName | None = None) -> Column:
-    """16-character transaction code.
+    """16 letters and digits.
 
     With a key the code is derived from it, so retrying a request gives the
     same code; without one it is random.
     """
-    if key is None:
-        return F.substring(F.sha2(F.uuid(), 256), 1, 16)
-    return F.substring(F.sha2(_col(key).cast("string"), 256), 1, 16)
+    source = F.uuid() if key is None else _col(key).cast("string")
+    return F.substring(F.translate(F.base64(F.unhex(F.sha2(source, 256))), "+/=", ""), 1, 16)
 
 
 def entry_stamp(as_of: ColumnOrName | None = None) -> tuple[Column, Column]:

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aidledger import config
+from aidledger.functions import entry_stamp, transaction_code
 from aidledger.operators.lookups import (
     attach_balance,
     codes_held,
@@ -155,6 +156,29 @@ def allocate_funds(
     )
 
 
+def complete_award_forms(requests: DataFrame, ledger: DataFrame, entered: Column | None = None) -> DataFrame:
+    """Award forms with the fields that staff left out: date and time of entry (now by default), currency and a new code.
+
+    A new code is none that the ledger, a form or another new code has; should one
+    clash, all are drawn again.
+    """
+    date, time = entry_stamp(entered)
+    turn = 0
+    while True:
+        codes = requests.where(F.col("txn_code").isNull()).select(
+            F.col("seq").alias("_form"), transaction_code(F.concat_ws("-", "seq", F.lit(turn))).alias("_code")
+        )
+        given = requests.select(F.col("txn_code").alias("_held")).where(F.col("_held").isNotNull())
+        repeated = codes.groupBy(F.col("_code").alias("_held")).count().where("count > 1").select("_held")
+        taken = codes_held(ledger, codes.select(F.col("_code").alias("txn_code"))).union(given).union(repeated)
+        if codes.join(taken, F.col("_code") == F.col("_held"), "left_semi").isEmpty():
+            break
+        turn += 1
+    filled = {"date": F.coalesce("date", date), "time": F.coalesce("time", time), "currency": F.coalesce("currency", F.lit(config.CURRENCY))}
+    completed = requests.join(codes, F.col("seq") == F.col("_form"), "left").withColumns({"txn_code": F.coalesce("txn_code", "_code"), **filled})
+    return completed.select(*requests.columns)
+
+
 def match_kth(
     requests: DataFrame, rows: DataFrame, keys: Sequence[str], row_columns: Sequence[str]
 ) -> DataFrame:

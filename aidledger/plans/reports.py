@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aidledger import config
-from aidledger.operators import analytics, audits, feeds, lookups, statements
+from aidledger.operators import analytics, audits, feeds, lookups, publication, reconciliation, statements
 from aidledger.operators import wallets as upkeep_ops
 from aidledger.plans.outputs import Run
 from aidledger.sources import Tables
@@ -533,6 +533,44 @@ def historic_store_account(spark: SparkSession, base: str) -> DataFrame:
     return statements.store_account(legs, stores=("Papdale", "Charis")).drop("txn_type")
 
 
+def _feed_rows(t: Tables) -> DataFrame:
+    return feeds.harmonised_ledger(t.voucher_feed(), t.provider_feed(), t.referral_feed())
+
+
+def full_history_ledger(spark: SparkSession, base: str) -> DataFrame:
+    """The live ledger and all feed entries that it lacks, written as one table for every report."""
+    t = Tables(spark, base)
+    return Run(spark, "full_history_ledger").table(reconciliation.full_history_ledger(t.ledger(), _feed_rows(t)), "ledger")
+
+
+def reconcile_feeds(spark: SparkSession, base: str) -> DataFrame:
+    """Every feed entry beside the ledger row imported from it, with what differs."""
+    t = Tables(spark, base)
+    return reconciliation.reconcile_feeds(t.ledger(), _feed_rows(t))
+
+
+def trace_awards(spark: SparkSession, base: str) -> DataFrame:
+    """Awarded money followed to where clients spent it, and what is still unspent."""
+    return reconciliation.trace_awards(Tables(spark, base).ledger())
+
+
+def funder_report(spark: SparkSession, base: str) -> DataFrame:
+    """The monthly report to each funder, also written as CSV by funder and month."""
+    t = Tables(spark, base)
+    run = Run(spark, "funder_report")
+    report = run.table(publication.funder_report(t.donations(), t.ledger()), "report")
+    run.csv(report, "funder_report", ["funder", "month"])
+    return report
+
+
+def public_spend_release(spark: SparkSession, base: str) -> DataFrame:
+    """Store spend that is safe to share as open data, also written as CSV."""
+    run = Run(spark, "public_spend_release")
+    release = run.table(publication.public_spend_release(Tables(spark, base).ledger()), "release")
+    run.csv(release, "public_spend_release", ["month", "recipient", "type", "area"])
+    return release
+
+
 # Lookups ------------------------------------------------------------------
 
 

@@ -93,6 +93,17 @@ def allocate_funds(spark: SparkSession, base: str) -> DataFrame:
     return _apply(t, "allocate_funds", ops.allocate_funds(t.ledger(), t.wallets(), t.table("allocation_requests")))
 
 
+def submit_award_forms(spark: SparkSession, base: str, entered: str = "2025-12-31 09:30") -> DataFrame:
+    """Complete award forms as entered at a given time, apply them, and return each form with its status."""
+    t = Tables(spark, base)
+    stamp = F.lit(entered).cast("timestamp")
+    forms = Run(spark, "submit_award_forms").table(ops.complete_award_forms(t.table("allocation_requests"), t.ledger(), stamp), "forms")
+    status = _apply(t, "submit_award_forms", ops.allocate_funds(t.ledger(), t.wallets(), forms))
+    return forms.join(status.select("seq", "status"), "seq").select(
+        "seq", "txn_code", "date", "time", "recipient", "type", "value", "currency", "status"
+    )
+
+
 def reverse_allocations(spark: SparkSession, base: str) -> DataFrame:
     """Undo awards: remove the matched ledger rows and reverse their balance moves."""
     t = Tables(spark, base)

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from aidledger.operators import statements
+from aidledger.operators import reconciliation, statements
 from aidledger.operators.totals import statement_totals
 from aidledger.plans import upkeep
 from aidledger.schemas import TABLES
@@ -137,3 +137,30 @@ def test_files_of_different_types_load_together(spark, tmp_path):
         spark.range(1).selectExpr(f"{seq}L as seq", kind).write.mode("append").parquet(path)
     found = {r.seq: (r.value, r.date) for r in read_ledger(spark, path).collect()}
     assert found == {1: (m("7.5"), None), 2: (m("8.25"), None), 3: (m(9), None), 4: (None, None), 5: (None, d("2024-01-01")), 6: (None, d("2024-01-02"))}
+
+
+def test_award_forms_are_completed_with_codes_of_their_own(spark, sf_small):
+    plain = {r.seq: r for r in upkeep.allocate_funds(spark, sf_small).collect()}
+    forms = Tables(spark, sf_small).table("allocation_requests").collect()
+    done = {r.seq: r for r in upkeep.submit_award_forms(spark, sf_small).collect()}
+    ledger_codes = {r.txn_code for r in Tables(spark, sf_small).ledger().select("txn_code").collect()}
+    new = [done[r.seq].txn_code for r in forms if r.txn_code is None]
+    assert new and len(set(new)) == len(new) and all(c.isalnum() and len(c) == 16 for c in new)
+    assert not set(new) & (ledger_codes | {r.txn_code for r in forms})
+    for form in forms:
+        row = done[form.seq]
+        assert (row.date, row.time, row.currency) == (form.date or d("2025-12-31"), form.time or "09:30", form.currency or "GBP")
+        assert row.status == plain[form.seq].status if form.txn_code else row.status != "duplicate_code"
+
+
+def test_feeds_beside_the_ledger(spark):
+    base = {"date": d("2024-01-01"), "sender": "F", "recipient": "C", "type": "Food", "value": m(5)}
+    ledger = frame(spark, "ledger", [{**base, "seq": 1, "txn_code": "a"}, {**base, "seq": 2, "txn_code": "a", "value": m(6), "date": None}, {**base, "seq": 3}, {**base, "seq": 4, "txn_code": "b", "txn_type": "Spend"}])
+    feed = frame(spark, "ledger", [{**base, "seq": 10 + i, "txn_code": c} for i, c in enumerate(["a", "a", "a", None, "b", "A"])])
+    found = {(r.txn_code, r.feed_seq, r.ledger_seq, r.status, tuple(r.differences)) for r in reconciliation.reconcile_feeds(ledger, feed).collect()}
+    assert found == {
+        ("a", 10, 1, "agrees", ()), ("a", 11, 2, "differs", ("date", "value")), ("a", 12, None, "only_feed", ()), (None, 13, None, "only_feed", ()),
+        ("b", 14, None, "only_feed", ()), ("A", 15, None, "only_feed", ()), (None, None, 3, "only_ledger", ()),
+    }
+    history = {(r.source, r.seq) for r in reconciliation.full_history_ledger(ledger, feed).collect()}
+    assert history == {("ledger", i) for i in (1, 2, 3, 4)} | {("feeds", 13), ("feeds", 15)}
