@@ -155,8 +155,8 @@ class WordTokenizer:
         self.special = {t["content"]: t["id"] for t in parts["added_tokens"]}
         self.cut_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.labels = dict(enumerate(self.automaton.labels)) | {i: s for s, i in self.special.items()}
-        self.pieces = Memo(self.encode_piece, 500_000)
-        self.by_word = Memo(self.encode_word, 500_000)
+        self.pieces = Memo(self.encode_piece, 200_000)
+        self.by_word = Memo(self.encode_word, 200_000)
 
     def encode_piece(self, piece: str) -> bytes:
         """Ids (as 32-bit integers) of a text without white space."""
