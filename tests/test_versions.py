@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from aidledger.operators import reconciliation, statements
 from aidledger.operators.totals import statement_totals
+from aidledger.operators.wallets import allocate_funds, complete_award_forms
 from aidledger.plans import upkeep
 from aidledger.schemas import TABLES
 from aidledger.sources import Conflict, Tables, read_ledger, snapshot
@@ -140,17 +141,18 @@ def test_files_of_different_types_load_together(spark, tmp_path):
 
 
 def test_award_forms_are_completed_with_codes_of_their_own(spark, sf_small):
-    plain = {r.seq: r for r in upkeep.allocate_funds(spark, sf_small).collect()}
-    forms = Tables(spark, sf_small).table("allocation_requests").collect()
-    done = {r.seq: r for r in upkeep.submit_award_forms(spark, sf_small).collect()}
-    ledger_codes = {r.txn_code for r in Tables(spark, sf_small).ledger().select("txn_code").collect()}
-    new = [done[r.seq].txn_code for r in forms if r.txn_code is None]
+    t = Tables(spark, sf_small)
+    forms = t.table("allocation_requests").withColumns({c: F.when(F.col("seq") % 5 != i, F.col(c)) for i, c in enumerate(("txn_code", "date", "time", "currency"))})
+    done = complete_award_forms(forms, t.ledger(), F.lit("2025-12-31 09:30").cast("timestamp"))
+    plain, completed = ({r.seq: r.status for r in allocate_funds(t.ledger(), t.wallets(), f).status.collect()} for f in (forms, done))
+    rows, given = {r.seq: r for r in done.collect()}, forms.collect()
+    new = [rows[r.seq].txn_code for r in given if r.txn_code is None]
     assert new and len(set(new)) == len(new) and all(c.isalnum() and len(c) == 16 for c in new)
-    assert not set(new) & (ledger_codes | {r.txn_code for r in forms})
-    for form in forms:
-        row = done[form.seq]
+    assert not set(new) & ({r.txn_code for r in t.ledger().select("txn_code").collect()} | {r.txn_code for r in given})
+    for form in given:
+        row = rows[form.seq]
         assert (row.date, row.time, row.currency) == (form.date or d("2025-12-31"), form.time or "09:30", form.currency or "GBP")
-        assert row.status == plain[form.seq].status if form.txn_code else row.status != "duplicate_code"
+        assert completed[form.seq] == plain[form.seq] if form.txn_code else completed[form.seq] != "duplicate_code"
 
 
 def test_feeds_beside_the_ledger(spark):
