@@ -32,7 +32,7 @@ MERGED_AT_ONCE = 8
 # The level of a table that was written as a whole; it is never merged.
 WHOLE = 99
 # Dates replaced at once beyond which a table is written anew as a whole.
-MOST_VALUES = 5_000
+MOST_VALUES = 200
 
 
 class Conflict(RuntimeError):
