@@ -13,8 +13,9 @@ row with its urn -- ever changes.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,10 +30,14 @@ from aidledger.operators.lookups import (
     party_wallets,
     type_balances,
 )
-from aidledger.operators.ordering import row_number_by
+from aidledger.operators.ordering import row_number_by, running_sum
 from aidledger.schemas import LEDGER, MONEY, TOTAL, VOUCHER_FEED, WALLETS
 
 
+# Balance type of wallets that hold one balance for everything.
+SINGLE = config.WALLET_FIELDS["balance"]
+
+
 @dataclass
 class Upkeep:
     """Outcome of one batch.
@@ -43,12 +48,16 @@ class Upkeep:
     change, so a growing ledger is never rewritten to add a few rows.
     `removed` lists the rows taken out of a table by seq, with the named
     column that tells which part of the table they stand in.
+    `moves` lists every change that a request makes to a balance: its seq, urn,
+    type ('Balance' for a single balance) and delta.  A change that finds no such
+    balance has no effect.
     """
 
     status: DataFrame
     tables: dict[str, DataFrame]
     appended: dict[str, DataFrame]
     removed: dict[str, tuple[DataFrame, str]] = field(default_factory=dict)
+    moves: DataFrame | None = None
 
 
 def append_after(existing: DataFrame | int, rows: DataFrame, order: str = "seq") -> DataFrame:
@@ -94,6 +103,16 @@ def apply_balance_deltas(wallets: DataFrame, deltas: DataFrame) -> DataFrame:
     ).select(*wallets.columns)
 
 
+def _house_moves(rows: DataFrame, house: str) -> DataFrame:
+    """Both sides of each move between a recipient and the house, for types with a balance; one within the house moves nothing."""
+    sides = F.array(
+        F.struct(F.col("recipient").alias("urn"), F.col("delta").alias("moved")),
+        F.struct(F.lit(house).alias("urn"), (-F.col("delta")).alias("moved")),
+    )
+    between = rows.where(F.col("type").isin(list(config.BALANCE_COLUMNS)) & ~F.col("recipient").eqNullSafe(house))
+    return between.select("seq", "type", F.inline(sides)).select("seq", "urn", "type", F.col("moved").alias("delta"))
+
+
 def allocate_funds(
     ledger: DataFrame, wallets: DataFrame, requests: DataFrame, house: str = config.HOUSE, last_seq: int | None = None
 ) -> Upkeep:
@@ -146,13 +165,12 @@ def allocate_funds(
             F.lit(0).cast(MONEY).alias("admin_cost"),
         ),
     ).select(*LEDGER.fieldNames())
-    deltas = accepted.select(F.col("recipient").alias("urn"), "type", F.col("value").alias("delta")).unionByName(
-        accepted.select(F.lit(house).alias("urn"), "type", (-F.col("value")).alias("delta"))
-    )
+    moves = _house_moves(accepted.select("seq", "recipient", "type", F.col("value").alias("delta")), house)
     return Upkeep(
         status=status_df,
-        tables={"wallets": apply_type_deltas(wallets, deltas)},
+        tables={"wallets": apply_type_deltas(wallets, moves)},
         appended={"ledger": new_rows},
+        moves=moves,
     )
 
 
@@ -222,16 +240,15 @@ def reverse_allocations(
         F.col("removed_value").alias("value"),
     )
     removed = matched.where(F.col("removed_seq").isNotNull() & F.col("removed_value").isNotNull())
-    deltas = removed.select(F.col("recipient").alias("urn"), "type", (-F.col("removed_value")).alias("delta")).unionByName(
-        removed.select(F.lit(house).alias("urn"), "type", F.col("removed_value").alias("delta"))
-    )
+    moves = _house_moves(removed.select("seq", "recipient", "type", (-F.col("removed_value")).alias("delta")), house)
     gone = matched.where(F.col("removed_seq").isNotNull()).select(F.col("removed_seq").alias("_gone"), "date")
     next_ledger = ledger.join(gone, ledger["seq"] == gone["_gone"], "left_anti")
     return Upkeep(
         status=status_df,
-        tables={"ledger": next_ledger, "wallets": apply_type_deltas(wallets, deltas)},
+        tables={"ledger": next_ledger, "wallets": apply_type_deltas(wallets, moves)},
         appended={},
         removed={"ledger": (gone.select(F.col("_gone").alias("seq"), "date"), "date")},
+        moves=moves,
     )
 
 
@@ -242,6 +259,39 @@ def _funder_shaped() -> Column:
     return F.col("username").isNull() & F.col("balance").isNotNull()
 
 
+def opening_rounds(requests: DataFrame) -> Iterator[DataFrame]:
+    """Settle openings that clash with each other, round by round.
+
+    Yields `requests` and then, per round, only those that the round before left
+    undecided, with `_open` set where this round decides.  Each round is written
+    once, so what is decided is never carried along.
+    """
+    yield requests
+    while not (undecided := requests.where(F.col("_open").isNull())).isEmpty():
+        first_urn = undecided.groupBy(F.col("urn").alias("_fu_urn")).agg(F.min("seq").alias("_fu"))
+        named = undecided.where(F.col("username").isNotNull())
+        first_name = named.groupBy(F.col("username").alias("_fn_name")).agg(F.min("seq").alias("_fn"))
+        wins = (F.col("seq") == F.col("_fu")) & (F.col("username").isNull() | (F.col("seq") == F.col("_fn")))
+        marked = (
+            undecided.join(first_urn, F.col("urn") == F.col("_fu_urn"))
+            .join(first_name, F.col("username") == F.col("_fn_name"), "left")
+            .withColumn("_open", F.when(wins, F.lit(True)))
+            .select(*requests.columns)
+        )
+        won = marked.where("_open")
+        won_urns = won.select(F.col("urn").alias("_wu"))
+        won_names = won.where(F.col("username").isNotNull()).select(F.col("username").alias("_wn"))
+        clash = F.col("_wu").isNotNull() | F.col("_wn").isNotNull()
+        requests = (
+            marked.join(won_urns, F.col("urn") == F.col("_wu"), "left")
+            .join(won_names, F.col("username") == F.col("_wn"), "left")
+            .withColumn("_open", F.coalesce("_open", F.when(clash, F.lit(False))))
+            .select(*requests.columns)
+            .checkpoint()
+        )
+        yield requests
+
+
 def open_wallets(wallets: DataFrame, wallet_requests: DataFrame) -> Upkeep:
     """Open client and store wallets, keeping URNs and usernames unique.
 
@@ -264,37 +314,12 @@ def open_wallets(wallets: DataFrame, wallet_requests: DataFrame) -> Upkeep:
     invalid = F.when(F.col("urn").isNull(), F.lit("invalid_urn")).when(negative, F.lit("invalid_value"))
     barred = F.col("_invalid").isNotNull() | F.col("_urn").isNotNull() | F.col("_name").isNotNull()
     # _open: true or false once decided.
-    state = (
+    flagged_once = (
         flagged.withColumn("_invalid", invalid)
         .select("seq", "urn", "username", "_invalid", F.col("_urn").isNotNull().alias("_held"), F.when(barred, F.lit(False)).alias("_open"))
         .checkpoint()
     )
-    while not (undecided := state.where(F.col("_open").isNull())).isEmpty():
-        first_urn = undecided.groupBy(F.col("urn").alias("_fu_urn")).agg(F.min("seq").alias("_fu"))
-        first_name = (
-            undecided.where(F.col("username").isNotNull())
-            .groupBy(F.col("username").alias("_fn_name"))
-            .agg(F.min("seq").alias("_fn"))
-        )
-        wins = (F.col("seq") == F.col("_fu")) & (F.col("username").isNull() | (F.col("seq") == F.col("_fn")))
-        marked = (
-            state.join(first_urn, F.col("urn") == F.col("_fu_urn"), "left")
-            .join(first_name, F.col("username") == F.col("_fn_name"), "left")
-            .withColumn("_open", F.coalesce("_open", F.when(wins, F.lit(True))))
-            .select(*state.columns)
-            .checkpoint()
-        )
-        won = marked.where("_open")
-        won_urns = won.select(F.col("urn").alias("_wu")).distinct()
-        won_names = won.where(F.col("username").isNotNull()).select(F.col("username").alias("_wn")).distinct()
-        clash = F.col("_wu").isNotNull() | F.col("_wn").isNotNull()
-        state = (
-            marked.join(won_urns, F.col("urn") == F.col("_wu"), "left")
-            .join(won_names, F.col("username") == F.col("_wn"), "left")
-            .withColumn("_open", F.coalesce("_open", F.when(clash, F.lit(False))))
-            .select(*state.columns)
-            .checkpoint()
-        )
+    state = reduce(DataFrame.unionByName, [r.where(F.col("_open").isNotNull()) for r in opening_rounds(flagged_once)])
 
     opened_urns = state.where("_open").select(F.col("urn").alias("_opened_urn"), F.col("seq").alias("_opened_seq"))
     status = (
@@ -399,7 +424,12 @@ def settle_wallets(wallets: DataFrame, settlements: DataFrame) -> Upkeep:
         "urn", "type", "n", "old_balance", "paid_total", (F.col("old_balance") - F.col("paid_total")).cast(TOTAL).alias("new_balance")
     )
     deltas = grouped.select("urn", "type", (-F.col("paid_total")).alias("delta"))
-    return Upkeep(status=status_df, tables={"wallets": apply_type_deltas(wallets, deltas)}, appended={})
+    return Upkeep(
+        status=status_df,
+        tables={"wallets": apply_type_deltas(wallets, deltas)},
+        appended={},
+        moves=valid.select("seq", "urn", "type", (-F.col("paid")).alias("delta")),
+    )
 
 
 def record_donations(donations: DataFrame, wallets: DataFrame, requests: DataFrame) -> Upkeep:
@@ -419,11 +449,12 @@ def record_donations(donations: DataFrame, wallets: DataFrame, requests: DataFra
     decided = joined.withColumn("status", status).drop("_fw", "_fb").checkpoint(eager=False)
     recorded = decided.where(F.col("status") == "recorded")
     new_rows = append_after(donations, recorded.select(*donations.columns)).select(*donations.columns)
-    deltas = recorded.select(F.col("funded_by").alias("urn"), F.col("value").alias("delta"))
+    moves = recorded.select("seq", F.col("funded_by").alias("urn"), F.lit(SINGLE).alias("type"), F.col("value").alias("delta"))
     return Upkeep(
         status=decided.select("seq", "funded_by", "value", "status"),
-        tables={"wallets": apply_balance_deltas(wallets, deltas)},
+        tables={"wallets": apply_balance_deltas(wallets, moves)},
         appended={"donations": new_rows},
+        moves=moves,
     )
 
 
@@ -438,14 +469,15 @@ def reverse_donations(donations: DataFrame, wallets: DataFrame, requests: DataFr
         "removed_seq",
     )
     removed = matched.where(F.col("removed_seq").isNotNull() & F.col("removed_value").isNotNull())
-    deltas = removed.select(F.col("funded_by").alias("urn"), (-F.col("removed_value")).alias("delta"))
+    moves = removed.select("seq", F.col("funded_by").alias("urn"), F.lit(SINGLE).alias("type"), (-F.col("removed_value")).alias("delta"))
     gone = matched.where(F.col("removed_seq").isNotNull()).select(F.col("removed_seq").alias("_gone"), "date")
     next_donations = donations.join(gone, donations["seq"] == gone["_gone"], "left_anti")
     return Upkeep(
         status=status_df,
-        tables={"donations": next_donations, "wallets": apply_balance_deltas(wallets, deltas)},
+        tables={"donations": next_donations, "wallets": apply_balance_deltas(wallets, moves)},
         appended={},
         removed={"donations": (gone.select(F.col("_gone").alias("seq"), "date"), "date")},
+        moves=moves,
     )
 
 
@@ -491,6 +523,23 @@ def remove_vouchers(feed: DataFrame, requests: DataFrame) -> Upkeep:
     )
 
 
+def wallet_movements(opening: DataFrame, moves: DataFrame) -> DataFrame:
+    """Bank statement of all wallets: each change to a balance with the balance after it.
+
+    `opening` holds the wallets before the first change; `moves` has step, seq,
+    urn, type and delta, and counts in order of step, then seq.  Changes to a
+    balance that its wallet lacks are left out.  The house takes part in every
+    award, so totals are added up block by block.
+    """
+    fields = {label: column for column, label in config.WALLET_FIELDS.items()}
+    held = type_balances(opening, fields).where(F.col("balance").isNotNull()).select("urn", F.col("type").alias("balance_type"), "balance")
+    changes = moves.select("step", "seq", "urn", F.col("type").alias("balance_type"), F.col("delta").cast(MONEY).alias("amount"))
+    found = changes.join(held, ["urn", "balance_type"])
+    added_up = running_sum(found, "amount", ["step", "seq"], ["urn", "balance_type"], out="_moved")
+    after = (F.col("balance") + F.col("_moved")).cast(TOTAL).alias("balance_after")
+    return added_up.select("step", "seq", "urn", "balance_type", "amount", after)
+
+
 def wallet_reconciliation(wallets: DataFrame, ledger: DataFrame) -> DataFrame:
     """Each party wallet's balance per type against the ledger's net flow for it."""
     balances = type_balances(wallets).where(F.col("balance").isNotNull())

@@ -9,6 +9,7 @@ newest version where the session setting `spark.aidledger.current` is true.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -175,12 +176,13 @@ def keep_statement_totals(spark: SparkSession, base: str) -> DataFrame:
 UPKEPT = ("wallets", "donations", "ledger")
 
 
-def apply_all(spark: SparkSession, t: Tables) -> dict[str, DataFrame]:
+def apply_all(spark: SparkSession, t: Tables, movements: bool = False) -> dict[str, DataFrame]:
     """Apply every waiting request to the tables of `t`, step by step, and publish the result.
 
     Each step reads the tables that the step before it left.  Statuses and
     changes are written once per step, so later steps never recompute
     earlier ones; the final wallets, donations and ledger appear together.
+    With `movements`, the result also holds the bank statement of the wallets.
     """
     run = Run(spark, "upkeep_run")
     now = t.to_change(*UPKEPT)
@@ -195,15 +197,28 @@ def apply_all(spark: SparkSession, t: Tables) -> dict[str, DataFrame]:
         "settle_wallets": lambda: ops.settle_wallets(now.read("wallets"), t.table("settlement_requests")),
         "reverse_donations": lambda: ops.reverse_donations(now.read("donations"), now.read("wallets"), donation_requests),
     }
-    for step, apply in steps.items():
+    opening, moves = None, []
+    for number, (step, apply) in enumerate(steps.items(), 1):
         result = apply()
         run.table(result.status, f"{step}_status")
+        if movements and result.moves is not None:
+            opening = now.read("wallets") if opening is None else opening
+            moves.append(run.table(result.moves.select(F.lit(number).alias("step"), "*"), f"{step}_moves"))
         change(now, result)
+    statement = {}
+    if moves:
+        every = reduce(DataFrame.unionByName, moves)
+        statement["movements"] = run.table(ops.wallet_movements(opening, every), "movements")
     now.publish()
-    return {name: now.read(name) for name in UPKEPT}
+    return {name: now.read(name) for name in UPKEPT} | statement
 
 
 def upkeep_run(spark: SparkSession, base: str) -> DataFrame:
     """Apply all waiting requests to the stored tables; returns the wallets afterwards."""
     wallets = apply_all(spark, Tables(spark, base))["wallets"]
     return wallets.select("urn", "username", "electricity", "food", "cash", "misc", "balance")
+
+
+def wallet_movements(spark: SparkSession, base: str) -> DataFrame:
+    """Apply all waiting requests and return the bank statement: each change to a balance, its request and the balance after it."""
+    return apply_all(spark, Tables(spark, base), movements=True)["movements"]
