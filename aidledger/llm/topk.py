@@ -12,13 +12,14 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aidledger.llm.common import stored
 
-BLOCK_VECTORS = 2048
-BLOCK_QUERIES = 2048
+# Memory for the vectors and for the queries that one task compares.
+VECTOR_BYTES = 4 << 20
+QUERY_BYTES = 32 << 20
 
 
 def quantised(vectors: DataFrame, scale: int) -> DataFrame:
@@ -27,8 +28,7 @@ def quantised(vectors: DataFrame, scale: int) -> DataFrame:
         "embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
     )
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
-    # A repeated id counts once, with its smallest vector.
-    return vectors.where(usable).groupBy("vec_id").agg(F.min("embedding").alias("embedding")).select("vec_id", whole.alias("vector"))
+    return vectors.where(usable).select("vec_id", whole.alias("vector")).distinct()
 
 
 def matrix(rows: pd.Series, width: int) -> np.ndarray:
@@ -40,12 +40,16 @@ def matrix(rows: pd.Series, width: int) -> np.ndarray:
 
 
 def best_of_block(query: np.ndarray, own: int, ids: np.ndarray, block: np.ndarray, low: np.ndarray, high: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The k best vectors of a block for one query (ties: smaller id), by MaxScore."""
+    """The k best vectors of a block for one query (ties: smaller id), by MaxScore.
+
+    `ids` ascends; an id that occurs several times counts with its best vector.
+    """
     most = np.maximum(query * low, query * high)
     spread = most - np.minimum(query * low, query * high)
     order = np.argsort(-spread, kind="stable")
-    # A first bar: the k-th best of a few vectors scored in full.
-    some = block[: 8 * k][ids[: 8 * k] != own] @ query
+    # A first bar: the k-th best of a few vectors with different ids, scored in full.
+    few = ids[: 8 * k]
+    some = block[: 8 * k][(np.diff(few, prepend=few[0] - 1) != 0) & (few != own)] @ query
     bar = np.partition(some, -k)[-k] if len(some) >= k else -np.inf
     rest = np.r_[np.cumsum(most[order][::-1])[::-1], 0]
     least = np.r_[0, np.cumsum((most - spread)[order])]
@@ -54,40 +58,48 @@ def best_of_block(query: np.ndarray, own: int, ids: np.ndarray, block: np.ndarra
     scores = block[:, order[:essential]] @ query[order[:essential]]
     alive = np.flatnonzero((scores + rest[essential] >= bar) & (ids != own))
     scores = scores[alive] + block[np.ix_(alive, order[essential:])] @ query[order[essential:]]
-    top = np.lexsort((ids[alive], -scores))[:k]
-    return ids[alive][top], scores[top]
+    top = np.lexsort((ids[alive], -scores))
+    best = top[np.sort(np.unique(ids[alive][top], return_index=True)[1])[:k]]
+    return ids[alive][best], scores[best]
 
 
-def top_products(vectors: DataFrame, is_query, k: int = 10, scale: int = 1024) -> DataFrame:
+def top_products(
+    vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024, vector_bytes: int = VECTOR_BYTES, query_bytes: int = QUERY_BYTES
+) -> DataFrame:
     """The k largest inner products of each query with all other vectors.
 
     `is_query` is a condition on vec_id.  Vectors that are null or hold null or
-    non-finite components take no part; a repeated vec_id counts once.
-    Columns: query_id, rank (from 1), vec_id, score; ties go to the smaller
-    vec_id.  Queries and vectors meet block by block, so no task holds more than
-    one block of each.  Scores are exact up to 2**53.
+    non-finite components take no part.  Where an id has several vectors, the
+    best match counts, and its smallest vector asks.  Columns: query_id, rank
+    (from 1), vec_id, score; ties go to the smaller vec_id.  Queries and vectors
+    meet block by block, so no task holds more than one block of each; the table
+    is dealt out once per block of queries.  Scores are exact up to 2**53.
     """
     whole = stored(quantised(vectors, scale), "vectors")
-    count, width = whole.agg(F.count("*"), F.max(F.size("vector"))).first()
-    queries = whole.where(is_query)
-    blocks, query_blocks = (max(1, -(-n // size)) for n, size in ((count, BLOCK_VECTORS), (queries.count(), BLOCK_QUERIES)))
+    count, width = whole.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(0))).first()
+    queries = whole.where(is_query).groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    blocks, query_blocks = (max(1, -(-n * 8 * width // size)) for n, size in ((count, vector_bytes), (queries.count(), query_bytes)))
 
     def spread(rows: DataFrame, own: str, owns: int, other: str, others: int) -> DataFrame:
-        return rows.withColumns({own: F.pmod(F.xxhash64("vec_id"), F.lit(owns)).cast("int"), other: F.explode(F.sequence(F.lit(0), F.lit(others - 1)))})
+        dealt = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(owns)).cast("int")
+        return rows.withColumns({own: dealt, other: F.explode(F.sequence(F.lit(0), F.lit(others - 1)))})
 
     def search(block: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        out = []
+        found = [(np.empty(0, np.int64),) * 3]
         if len(block) and len(asked):
+            block = block.sort_values("vec_id")
             ids, values = block["vec_id"].to_numpy(), matrix(block["vector"], width)
             low, high = values.min(axis=0), values.max(axis=0)
             for own, query in zip(asked["vec_id"].to_numpy(), matrix(asked["vector"], width), strict=True):
-                found, scores = best_of_block(query, own, ids, values, low, high, k)
-                out.append(pd.DataFrame({"query_id": own, "vec_id": found, "score": scores.astype(np.int64)}))
-        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype=np.int64)
+                best, scores = best_of_block(query, own, ids, values, low, high, k)
+                found.append((np.full(len(best), own), best, scores.astype(np.int64)))
+        return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
 
     sides = [spread(whole, "block", blocks, "queries", query_blocks), spread(queries, "queries", query_blocks, "block", blocks)]
     found = (
         sides[0].groupBy("block", "queries").cogroup(sides[1].groupBy("block", "queries")).applyInPandas(search, "query_id long, vec_id long, score long")
     )
+    # Dealt by query once, for both steps.
+    best = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return best.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

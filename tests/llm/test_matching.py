@@ -135,9 +135,19 @@ def test_top_products_equal_brute_force(spark):
         for rank, v in enumerate([v for v in np.lexsort((np.arange(300), -(whole @ whole[q]))) if v != q][:10])
     }
     assert {tuple(r) for r in top_products(frame, F.col("vec_id") % 100 == 0).collect()} == want
+    # Blocks of 16 vectors and of one query: results of many blocks are merged.
+    assert {tuple(r) for r in top_products(frame, F.col("vec_id") % 100 == 0, vector_bytes=1024, query_bytes=64).collect()} == want
     assert top_products(frame.limit(0), F.col("vec_id") % 100 == 0).collect() == []
 
 
+def test_an_id_with_several_vectors_counts_with_its_best(spark):
+    rows = [(0, [1.0, 0.0])] + [(1, [x / 8, 1.0]) for x in range(8)] + [(2, [0.5, 0.0]), (3, [-1.0, 9.0])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    for size in (32, 1 << 20):
+        found = top_products(frame, F.col("vec_id") == 0, k=2, scale=8, vector_bytes=size).orderBy("rank").collect()
+        assert [tuple(r) for r in found] == [(0, 1, 1, 56), (0, 2, 2, 32)]
+
+
 def test_main_text():
     page = """<html><head><title>T</title><script>var a="</p>";</script></head><body><nav><ul><li><a href=/>Home</a></ul></nav>
     <div class="cookie-notice">We use cookies</div><article><header><h1>A  title</h1></header><p><b>Fish &amp; chips<br>now.<p>Ok</p>
