@@ -77,16 +77,18 @@ class ByteNetwork:
         out = np.full((len(texts), FILTERS), -np.inf, dtype=np.float32)
         group: list[tuple[int, np.ndarray]] = []
         size = 0
+        gap = np.zeros(LAGS - BLOCK, np.uint8)
 
         def flush() -> None:
             if group:
-                data = np.concatenate([d for _, d in group])
+                # Zeros apart, so that no text is compared with the end of the one before it.
+                data = np.concatenate([part for _, d in group for part in (d, gap)])
                 response = self.responses(self.inputs(*blocks(data, np.zeros(LAGS, np.uint8))))
-                ends = np.cumsum([len(d) // BLOCK for _, d in group])
-                starts = np.r_[0, ends[:-1]]
-                # The chunk that would join a text to the next one is left out.
-                bounds = np.stack([starts, ends - 1], axis=1).ravel()
-                best = np.maximum.reduceat(response, bounds[:-1], axis=0)[::2]
+                own = np.array([len(d) // BLOCK for _, d in group])
+                starts = np.cumsum(own + len(gap) // BLOCK) - own - len(gap) // BLOCK
+                # Chunks that reach into the gap are left out.
+                bounds = np.stack([starts, starts + own - 1], axis=1).ravel()
+                best = np.maximum.reduceat(response, bounds, axis=0)[::2]
                 out[[i for i, _ in group]] = best
                 group.clear()
 

@@ -56,6 +56,28 @@ def test_components_of_chains_and_loops(spark):
     } == {i: 0 for i in range(1, 31)} | {101: 100, 200: 100}
 
 
+def test_groups_equal_a_comparison_of_all_pairs(spark):
+    rng = random.Random(8)
+    texts = []
+    for _ in range(12):
+        words = [f"w{rng.randrange(500)}" for _ in range(400)]
+        for _ in range(12):
+            # Each text differs from the one before it by a few words, so groups are chains.
+            for _ in range(rng.randrange(4)):
+                words[rng.randrange(400)] = f"x{rng.randrange(500)}"
+            texts.append(" ".join(words))
+    rng.shuffle(texts)
+    prints = [fingerprint(t, 4) for t in texts]
+    component = list(range(len(texts)))
+    near = [(a, b) for a in component for b in component[:a] if (prints[a] ^ prints[b]).bit_count() <= 4]
+    for a, b in near:
+        low, high = sorted((component[a], component[b]))
+        component = [low if c == high else c for c in component]
+    assert 12 < len(set(component)) < 120
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in group_near_copies(documents).collect()} == dict(enumerate(component))
+
+
 def test_near_copies_and_the_one_that_stays(spark):
     rng = random.Random(3)
     long = " ".join(f"word{rng.randrange(10_000)}" for _ in range(3000))

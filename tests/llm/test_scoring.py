@@ -6,11 +6,13 @@ import itertools
 import math
 import random
 import time
+from collections import Counter
 
+import numpy as np
 import pytest
 
 from aidledger.llm.common import Memo
-from aidledger.llm.quality import ByteNetwork, score_quality
+from aidledger.llm.quality import BLOCK, LAGS, ByteNetwork, score_quality
 from aidledger.llm.toxicity import (
     OTHER_LETTER,
     SYMBOL,
@@ -25,7 +27,7 @@ from aidledger.llm.toxicity import (
     text_words,
     without_edges,
 )
-from aidledger.llm.urls import host_and_path, judge_urls
+from aidledger.llm.urls import ORDERS, WEIGHT, count_models, host_and_path, judge_urls, log_likelihoods
 
 WORDS = "the river runs past old houses and people walk there every morning with their dogs while birds sing".split()
 
@@ -117,6 +119,45 @@ def test_pooling_reads_texts_whole_and_apart():
     assert all((abs(network.pooled([t])[0] - row) < 1e-4).all() for t, row in zip(texts, together, strict=True))
 
 
+def test_pooling_equals_a_plain_convolution():
+    network = ByteNetwork()
+    texts = ["", "one", "the cat, the cat, the cat and the dog", "é" * 30 + "\0\0tail"]
+    for text, pooled in zip(texts, network.pooled(texts), strict=True):
+        data = text.encode()
+        data += bytes((len(data) // BLOCK + 2) * BLOCK - len(data))
+        inputs = []
+        for start in range(0, len(data), BLOCK):
+            places = range(start, start + BLOCK)
+            letters = [x for i in places for x in network.parts["embedding"][data[i]]]
+            same = [sum(i >= lag and data[i] != 0 and data[i] == data[i - lag] for i in places) / BLOCK for lag in range(1, LAGS + 1)]
+            inputs.append(letters + same)
+        chunks = [np.array(a + b) @ network.parts["filters"] for a, b in itertools.pairwise(inputs)]
+        assert np.allclose(np.max(chunks, axis=0), pooled, atol=1e-4)
+
+
+def test_url_model_equals_plain_counts(spark):
+    known = ["a.org/fr/one", "a.org/fr/two", "b.org/fr/é", "", "a.org/fr/one"]
+    counts = count_models(spark.createDataFrame([(u, True) for u in known] + [("x.net/win", False)], "address string, allowed boolean"))
+    seen = Counter()
+
+    def contexts(url):
+        data = bytes(ORDERS) + url.encode() + b"\n"
+        return [[(data[i - order : i], data[i : i + 1]) for order in range(ORDERS)] for i in range(ORDERS, len(data))]
+
+    for before, letter in (pair for url in known for orders in contexts(url) for pair in orders):
+        seen[before, letter] += 1
+        seen[before, None] += 1
+    asked = ["a.org/fr/three", "", "x.net/win", "é"]
+    for url, found in zip(asked, log_likelihoods(asked, counts[1]), strict=True):
+        logs = []
+        for orders in contexts(url):
+            chance = 1 / 256
+            for before, letter in orders:
+                chance = (seen[before, letter] + WEIGHT * chance) / (seen[before, None] + WEIGHT)
+            logs.append(math.log(chance))
+        assert math.isclose(found, sum(logs) / len(logs), rel_tol=1e-9)
+
+
 def test_scores_of_empty_tables(spark):
     documents = spark.createDataFrame([], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
