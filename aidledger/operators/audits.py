@@ -24,7 +24,7 @@ from aidledger.functions import (
     parse_feed_date,
     whole_pounds,
 )
-from aidledger.operators.ordering import first_per_key, row_number_by
+from aidledger.operators.ordering import BLOCK, first_per_key, row_number_by
 from aidledger.schemas import TOTAL
 
 
@@ -237,26 +237,43 @@ def ranked_dates(ledger: DataFrame, min_count: int = 2) -> DataFrame:
 
     A group's rank is 1 plus the number of groups in its list with a larger
     count; ranks are found over the few distinct counts, not over the groups.
-    The three lists are built together: each ledger row gives one row to every
-    list that it belongs to.
+    Most codes are used once, so these leave first.  The other rows are then shuffled
+    once, by group and block of arrivals: counts per block give each block its first position
+    and each group its count.
     """
-    lists = F.array(
-        F.struct(F.lit("repeat_clients").alias("list"), F.col("recipient").alias("item"), F.col("txn_code").isNotNull().cast("long").alias("_counted")),
-        F.struct(F.lit("duplicate_codes").alias("list"), F.col("txn_code").alias("item"), F.lit(1).cast("long").alias("_counted")),
-        F.struct(F.lit("senders").alias("list"), F.col("sender").alias("item"), F.lit(1).cast("long").alias("_counted")),
+
+    def listed(name: str, column: str, counted: Column) -> Column:
+        return F.struct(F.lit(name).alias("list"), F.col(column).alias("item"), counted.cast("long").alias("_counted"))
+
+    parties = F.array(listed("repeat_clients", "recipient", F.col("txn_code").isNotNull()), listed("senders", "sender", F.lit(1)))
+    coded = ledger.where(F.col("txn_code").isNotNull()).select("seq", "date", F.inline(F.array(listed("duplicate_codes", "txn_code", F.lit(1)))))
+    repeated = coded.groupBy("item").count().where(F.col("count") >= min_count).select("item")
+    rows = (
+        ledger.select("seq", "date", F.inline(parties))
+        .where(F.col("item").isNotNull())
+        .unionByName(coded.join(repeated, "item", "left_semi").checkpoint())
+        .withColumn("_block", F.coalesce(F.floor(F.col("seq") / BLOCK), F.lit(-1)))
     )
-    rows = ledger.select("seq", "date", F.inline(lists)).where(F.col("item").isNotNull())
     least = F.when(F.col("list") == "senders", 1).otherwise(min_count)
-    # Read by the ranks and twice by the numbering: counted once.
-    groups = rows.groupBy("list", "item").agg(F.sum("_counted").alias("n")).where(F.col("n") >= least).checkpoint()
+    group, cell = ["list", "item"], ["list", "item", "_block"]
+    earlier = Window.partitionBy(*group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    # Read by the ranks and by the numbering: counted once.
+    cells = (
+        rows.groupBy(*cell)
+        .agg(F.sum("_counted").alias("_counted"), F.count(F.lit(1)).alias("_rows"))
+        .select(*cell, F.sum("_counted").over(Window.partitionBy(*group)).alias("n"), F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+        .where(F.col("n") >= least)
+        .checkpoint()
+    )
     larger = Window.partitionBy("list").orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = groups.groupBy("list", "n").agg(F.count(F.lit(1)).alias("_groups")).select(
+    # Only the first block of a group has nothing before it.
+    ranks = cells.where(F.col("_before") == 0).groupBy("list", "n").agg(F.count(F.lit(1)).alias("_groups")).select(
         "list", "n", (1 + F.coalesce(F.sum("_groups").over(larger), F.lit(0))).alias("rank")
     )
-    kept = rows.drop("_counted").join(groups, ["list", "item"])
-    numbered = row_number_by(kept, ["list", "item"], ["seq"], out="position")
-    return numbered.join(ranks, ["list", "n"]).select(
-        "list", "rank", "item", "n", F.col("position").cast("long").alias("position"), "seq", "date"
+    within = F.row_number().over(Window.partitionBy(*cell).orderBy("seq"))
+    numbered = rows.drop("_counted").withColumn("_within", within).join(cells, cell)
+    return numbered.join(F.broadcast(ranks), ["list", "n"]).select(
+        "list", "rank", "item", "n", (F.col("_before") + F.col("_within")).alias("position"), "seq", "date"
     )
 
 

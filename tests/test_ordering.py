@@ -7,7 +7,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from aidledger.operators.ordering import _cells, first_per_key, row_number_by, running_sum
+from aidledger.operators.audits import ranked_dates
+from aidledger.operators.ordering import BLOCK, _cells, first_per_key, row_number_by, running_sum
+from tests.helpers import frame
 
 
 def _skewed_rows(n: int = 3000, seed: int = 7):
@@ -106,3 +108,17 @@ def test_one_hot_key_on_one_day_is_cut_into_blocks(spark):
     sizes = [r["count"] for r in cells.groupBy("_key", "_period", "_block").count().collect()]
     assert len(sizes) >= 8
     assert max(sizes) <= 500
+
+
+def test_ranked_dates_shuffle_the_rows_once_and_count_over_blocks(spark):
+    # Made-up ledger: a store and a sender with rows in several blocks, and one code used in two of them.
+    seqs = [i * (BLOCK // 2) + 1 for i in range(7)]
+    rows = [{"seq": s, "txn_code": "twice" if i in (1, 5) else f"once{i}", "recipient": "Papdale", "sender": "F" if i % 2 else None} for i, s in enumerate(seqs)]
+    ranked = ranked_dates(frame(spark, "ledger", rows))
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    by_item = [line for line in plan.splitlines() if "Exchange hashpartitioning(list" in line and "item#" in line]
+    assert len(by_item) == 2  # the rows, and the counts per block
+    expected = {("repeat_clients", "Papdale", 7, i + 1, s) for i, s in enumerate(seqs)}
+    expected |= {("senders", "F", 3, i + 1, s) for i, s in enumerate(seqs[1::2])}
+    expected |= {("duplicate_codes", "twice", 2, 1, seqs[1]), ("duplicate_codes", "twice", 2, 2, seqs[5])}
+    assert {(r.list, r.item, r.n, r.position, r.seq) for r in ranked.collect()} == expected
