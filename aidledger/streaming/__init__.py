@@ -4,6 +4,7 @@ from aidledger.streaming.ledger_stream import (
     AllocationState,
     allocation_batches,
     append_to_ledger,
+    current_ledger,
     current_totals,
     ledger_stream,
     recipient_totals_stream,
@@ -15,6 +16,7 @@ __all__ = [
     "AllocationState",
     "allocation_batches",
     "append_to_ledger",
+    "current_ledger",
     "current_totals",
     "ledger_stream",
     "recipient_totals_stream",
